@@ -46,3 +46,22 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql, ordered):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir, sql), ordered=ordered)
+
+
+from tripflow.plans import quality as PQ
+
+QUALITY_CASES = [
+    (PQ.unmatched_upload_rows, PQ.UNMATCHED_UPLOAD_ROWS_SQL),
+    (PQ.upload_batch_summary, PQ.UPLOAD_BATCH_SUMMARY_SQL),
+    (PQ.late_upload_rows, PQ.LATE_UPLOAD_ROWS_SQL),
+    (PQ.duplicate_trip_rows, PQ.DUPLICATE_TRIP_ROWS_SQL),
+    (PQ.merge_key_collisions, PQ.MERGE_KEY_COLLISIONS_SQL),
+    (PQ.quarantine_incomplete_trips, PQ.QUARANTINE_INCOMPLETE_TRIPS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", QUALITY_CASES, ids=[c[0].__name__ for c in QUALITY_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_quality_job_matches_sql(spark, request, which, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), duck(data_dir, sql))
