@@ -13,12 +13,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.operators.dims import bounded_broadcast
+
 
 def unmatched_rows(source: DataFrame, target_keys: DataFrame, keys: list[str]) -> DataFrame:
     """Source rows whose key has no match in ``target_keys`` (a left anti join)."""
     return source.join(target_keys.select(*keys), keys, "left_anti")
 
 
+def scope_to_dates(history: DataFrame, batches: DataFrame, ts_col: str) -> DataFrame:
+    """History rows on the calendar dates of ``batches[ts_col]``.
+
+    Exact for merges whose key contains ``ts_col``: a history row on another
+    date cannot match.  The distinct dates are bounded by the calendar and are
+    broadcast after a size check, so the history is filtered where it is read
+    instead of being shuffled whole.
+    """
+    dates = batches.select(F.to_date(F.col(ts_col)).alias("_scope_date")).distinct()
+    return history.join(bounded_broadcast(dates),
+                        F.to_date(F.col(ts_col)) == F.col("_scope_date"), "left_semi")
+
+
 def flag_first_inserts(history: DataFrame, batches: DataFrame, keys: list[str],
                        batch_col: str = "upload_id") -> DataFrame:
     """Flag each batch row with ``inserted``: whether the ordered merge appends it.
@@ -28,7 +43,8 @@ def flag_first_inserts(history: DataFrame, batches: DataFrame, keys: list[str],
     map-side), the distinct history keys, and the join back to the batch rows.
     """
     first = batches.groupBy(*keys).agg(F.min(batch_col).alias("_first_batch"))
-    seen = history.select(*keys).distinct().withColumn("_in_history", F.lit(True))
+    seen = (scope_to_dates(history.select(*keys), batches, keys[0])
+            .distinct().withColumn("_in_history", F.lit(True)))
     key_state = first.join(seen, keys, "left")
     flagged = batches.join(key_state, keys, "inner")
     return (flagged.withColumn(
