@@ -65,3 +65,24 @@ QUALITY_CASES = [
 def test_quality_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir, sql))
+
+
+from tripflow.plans import loads as PLD
+from tripflow.streaming import jobs as SJ
+
+PIPELINE_CASES = [
+    (PQ.trip_quality_report, PQ.TRIP_QUALITY_REPORT_SQL),
+    (PLD.merge_insert_bronze, PQ.MERGE_INSERT_BRONZE_SQL),
+    (PLD.merge_insert_silver, PQ.MERGE_INSERT_SILVER_SQL),
+    (PLD.trips_incremental_load, PQ.TRIPS_INCREMENTAL_LOAD_SQL),
+    (SJ.stream_hourly_revenue, PQ.STREAM_HOURLY_REVENUE_SQL),
+    (SJ.stream_airport_dropoffs, PQ.STREAM_AIRPORT_DROPOFFS_SQL),
+    (SJ.stream_zone_demand_windows, PQ.STREAM_ZONE_DEMAND_WINDOWS_SQL),
+    (SJ.stream_upload_quality, PQ.STREAM_UPLOAD_QUALITY_SQL),
+    (SJ.trips_stream_ingest, PQ.TRIPS_INCREMENTAL_LOAD_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", PIPELINE_CASES, ids=[c[0].__name__ for c in PIPELINE_CASES])
+def test_pipeline_matches_sql(spark, sf0001, job, sql):
+    assert_same(job(spark, sf0001), duck(sf0001, sql))

@@ -64,8 +64,10 @@ _DURATION = duck_round(
     "(floor(epoch(lpep_dropoff_datetime))::BIGINT - floor(epoch(lpep_pickup_datetime))::BIGINT) / 60", 0)
 _KM = duck_round("(trip_distance * 1609.34) / 1000", 1)
 
-SILVER_CTE_SQL = f"""
-bronze AS ({BRONZE_TRIPS_SQL}),
+def silver_cte(bronze_sql: str) -> str:
+    """DuckDB CTEs ``bronze`` (from ``bronze_sql``) and ``silver`` derived from it."""
+    return f"""
+bronze AS ({bronze_sql}),
 s1 AS (SELECT *, {_DURATION} AS duration_min, {_KM} AS distance_km FROM bronze),
 silver AS (
   SELECT VendorID, lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime,
@@ -81,7 +83,10 @@ silver AS (
          CAST(hour(lpep_pickup_datetime) - hour(lpep_pickup_datetime) % 3 AS INTEGER) AS Pickup_Time_Bin
   FROM s1)"""
 
-GOLD_CTE_SQL = SILVER_CTE_SQL + """,
+
+SILVER_CTE_SQL = silver_cte(BRONZE_TRIPS_SQL)
+
+GOLD_FROM_SILVER_SQL = """,
 gold AS (
   SELECT s.VendorID, CAST(s.pickup_datetime AS DATE) AS pickup_date, s.pickup_time, s.dropoff_time,
          s.duration_min, zp.Zone AS pickup_location, s.pickup_location_id, s.dropoff_location_id,
@@ -91,6 +96,7 @@ gold AS (
   FROM silver s
   LEFT JOIN zone_lookup zp ON s.pickup_location_id = zp.LocationID
   LEFT JOIN zone_lookup zd ON s.dropoff_location_id = zd.LocationID)"""
+GOLD_CTE_SQL = SILVER_CTE_SQL + GOLD_FROM_SILVER_SQL
 
 SILVER_TRIPS_SQL = f"WITH {SILVER_CTE_SQL} SELECT * FROM silver"
 GOLD_TRIPS_SQL = f"WITH {GOLD_CTE_SQL} SELECT * FROM gold"

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import quality as Q
-from tripflow.plans.layers import BRONZE_FILTER_SQL, BRONZE_TRIPS_SQL
+from tripflow.plans.layers import (BRONZE_FILTER_SQL, BRONZE_TRIPS_SQL, GOLD_FROM_SILVER_SQL,
+                                   duck_round, silver_cte)
 from tripflow.schemas import check_trip_schema
 from tripflow.sources.tables import TableStore, read_source
 
@@ -132,3 +133,95 @@ SELECT VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLo
 FROM trips
 WHERE lpep_pickup_datetime IS NULL OR lpep_dropoff_datetime IS NULL OR fare_amount IS NULL
    OR isnan(fare_amount) OR payment_type IS NULL OR trip_type IS NULL OR passenger_count IS NULL"""
+
+# Final bronze after merging every upload in order: the first load plus the inserted rows.
+FINAL_BRONZE_SQL = f"""WITH {_FLAGGED}
+SELECT * FROM b0
+UNION ALL
+SELECT {_ALL_COLS} FROM f WHERE inserted"""
+
+MERGE_INSERT_BRONZE_SQL = FINAL_BRONZE_SQL
+
+STAGE_UPLOAD_BATCH_SQL = f"SELECT {_ALL_COLS} FROM trip_uploads WHERE upload_id = 1 AND {BRONZE_FILTER_SQL}"
+
+MERGE_INSERT_SILVER_SQL = f"""WITH {silver_cte(FINAL_BRONZE_SQL)}
+SELECT VendorID, pickup_datetime, dropoff_datetime, duration_min, pickup_location_id, dropoff_location_id,
+       distance_km, average_speed_kph, fare_amount, price_per_km, tip_amount, total_amount, Pickup_Time_Bin
+FROM silver"""
+
+TRIPS_INCREMENTAL_LOAD_SQL = f"WITH {silver_cte(FINAL_BRONZE_SQL)}{GOLD_FROM_SILVER_SQL} SELECT * FROM gold"
+
+STREAM_HOURLY_REVENUE_SQL = f"""WITH {silver_cte(FINAL_BRONZE_SQL)}
+SELECT CAST(hour(pickup_datetime) AS INTEGER) AS hour_of_day, avg(fare_amount) AS avg_fare,
+       sum(fare_amount) AS total_revenue, count(*) AS trips FROM silver GROUP BY 1"""
+
+STREAM_AIRPORT_DROPOFFS_SQL = f"""WITH {_FLAGGED}
+SELECT DOLocationID, CAST(hour(lpep_pickup_datetime) - hour(lpep_pickup_datetime) % 3 AS INTEGER) AS slot,
+       count(*) AS trips, sum(fare_amount) AS revenue
+FROM f WHERE inserted AND DOLocationID IN (1, 132, 138) GROUP BY 1, 2"""
+
+STREAM_ZONE_DEMAND_WINDOWS_SQL = """
+SELECT time_bucket(INTERVAL 30 MINUTE, lpep_pickup_datetime, TIMESTAMP '2000-01-01 00:00:00') AS window_start,
+       PULocationID, count(*) AS trips
+FROM trip_uploads WHERE PULocationID IS NOT NULL AND lpep_pickup_datetime IS NOT NULL GROUP BY 1, 2"""
+
+_KM_SQL = duck_round("(trip_distance * 1609.34) / 1000", 1)
+_MIN_SQL = duck_round(
+    "(floor(epoch(lpep_dropoff_datetime))::BIGINT - floor(epoch(lpep_pickup_datetime))::BIGINT) / 60", 0)
+
+
+def _quality_sql(where: str) -> str:
+    return f"""WITH raw AS (
+  SELECT 0::BIGINT AS batch, {_ALL_COLS} FROM trips
+  UNION ALL SELECT upload_id, {_ALL_COLS} FROM trip_uploads),
+r AS (
+  SELECT batch, PULocationID, DOLocationID, fare_amount,
+         lpep_pickup_datetime IS NULL AS missing_pickup, lpep_dropoff_datetime IS NULL AS missing_dropoff,
+         (fare_amount IS NULL OR isnan(fare_amount)) AS missing_fare, payment_type IS NULL AS missing_payment_type,
+         trip_type IS NULL AS missing_trip_type, passenger_count IS NULL AS missing_passenger_count,
+         CASE WHEN lpep_pickup_datetime IS NOT NULL AND lpep_dropoff_datetime IS NOT NULL THEN {_MIN_SQL} END AS m,
+         {_KM_SQL} AS km
+  FROM raw),
+q AS (SELECT *, (missing_pickup OR missing_dropoff OR missing_fare OR missing_payment_type
+                 OR missing_trip_type OR missing_passenger_count) AS incomplete,
+             PULocationID IN (SELECT LocationID FROM zone_lookup) AS pu_known,
+             DOLocationID IN (SELECT LocationID FROM zone_lookup) AS do_known FROM r),
+a AS (SELECT batch, count(*) AS n_raw, count(*) FILTER (WHERE NOT incomplete) AS n_ok,
+        count(*) FILTER (WHERE missing_pickup) AS missing_pickup,
+        count(*) FILTER (WHERE missing_dropoff) AS missing_dropoff,
+        count(*) FILTER (WHERE missing_fare) AS missing_fare,
+        count(*) FILTER (WHERE missing_payment_type) AS missing_payment_type,
+        count(*) FILTER (WHERE missing_trip_type) AS missing_trip_type,
+        count(*) FILTER (WHERE missing_passenger_count) AS missing_passenger_count,
+        count(*) FILTER (WHERE incomplete) AS incomplete,
+        count(*) FILTER (WHERE NOT incomplete AND m = 0) AS zero_minutes,
+        count(*) FILTER (WHERE NOT incomplete AND m < 0) AS negative_minutes,
+        count(*) FILTER (WHERE NOT incomplete AND km = 0) AS zero_km,
+        count(*) FILTER (WHERE NOT incomplete AND km > 150) AS over_150_km,
+        count(*) FILTER (WHERE NOT incomplete AND fare_amount < 0) AS negative_fare,
+        count(*) FILTER (WHERE NOT incomplete AND PULocationID IS NULL) AS null_pickup_id,
+        count(*) FILTER (WHERE NOT incomplete AND PULocationID IS NOT NULL AND NOT pu_known) AS unknown_pickup_id,
+        count(*) FILTER (WHERE NOT incomplete AND DOLocationID IS NOT NULL AND NOT do_known) AS unknown_dropoff_id
+      FROM q GROUP BY batch)
+SELECT batch, rule, rows, "of" FROM (
+  SELECT batch, unnest([
+    {{'rule': 'missing_pickup', 'rows': missing_pickup, 'of': n_raw}},
+    {{'rule': 'missing_dropoff', 'rows': missing_dropoff, 'of': n_raw}},
+    {{'rule': 'missing_fare', 'rows': missing_fare, 'of': n_raw}},
+    {{'rule': 'missing_payment_type', 'rows': missing_payment_type, 'of': n_raw}},
+    {{'rule': 'missing_trip_type', 'rows': missing_trip_type, 'of': n_raw}},
+    {{'rule': 'missing_passenger_count', 'rows': missing_passenger_count, 'of': n_raw}},
+    {{'rule': 'incomplete', 'rows': incomplete, 'of': n_raw}},
+    {{'rule': 'zero_minutes', 'rows': zero_minutes, 'of': n_ok}},
+    {{'rule': 'negative_minutes', 'rows': negative_minutes, 'of': n_ok}},
+    {{'rule': 'zero_km', 'rows': zero_km, 'of': n_ok}},
+    {{'rule': 'over_150_km', 'rows': over_150_km, 'of': n_ok}},
+    {{'rule': 'negative_fare', 'rows': negative_fare, 'of': n_ok}},
+    {{'rule': 'null_pickup_id', 'rows': null_pickup_id, 'of': n_ok}},
+    {{'rule': 'unknown_pickup_id', 'rows': unknown_pickup_id, 'of': n_ok}},
+    {{'rule': 'unknown_dropoff_id', 'rows': unknown_dropoff_id, 'of': n_ok}}], recursive := true)
+  FROM a {where})"""
+
+
+TRIP_QUALITY_REPORT_SQL = _quality_sql("")
+STREAM_UPLOAD_QUALITY_SQL = _quality_sql("WHERE batch >= 1")
