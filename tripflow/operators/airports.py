@@ -142,7 +142,7 @@ def pickup_report(counts: DataFrame, catalog: DataFrame, airport_ids=AIRPORT_IDS
     w = Window.partitionBy("Dropoff_ID").orderBy(F.desc("Pickup_Amount"), F.asc("Pickup_ID"))
     top = (counts.where(F.col("Dropoff_ID").isin(list(airport_ids)))
            .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
-    names = bounded_broadcast(catalog.select("Pickup_ID", "Pickup_Zone"))
+    names = catalog.select("Pickup_ID", "Pickup_Zone")
     return (top.join(names, "Pickup_ID", "left")
             .select("Dropoff_ID", F.col("rank").cast("int").alias("rank"), "Pickup_ID",
                     "Pickup_Zone", "Pickup_Amount"))

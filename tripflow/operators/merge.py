@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.dims import bounded_broadcast
 
 
 def unmatched_rows(source: DataFrame, target_keys: DataFrame, keys: list[str]) -> DataFrame:
@@ -25,13 +24,13 @@ def scope_to_dates(history: DataFrame, batches: DataFrame, ts_col: str) -> DataF
     """History rows on the calendar dates of ``batches[ts_col]``.
 
     Exact for merges whose key contains ``ts_col``: a history row on another
-    date cannot match.  The distinct dates are bounded by the calendar and are
-    broadcast after a size check, so the history is filtered where it is read
-    instead of being shuffled whole.
+    date cannot match.  The distinct dates are few (bounded by the calendar),
+    so adaptive execution turns this semi join into a broadcast from their
+    measured size, and the history is filtered where it is read instead of
+    being shuffled whole.
     """
     dates = batches.select(F.to_date(F.col(ts_col)).alias("_scope_date")).distinct()
-    return history.join(bounded_broadcast(dates),
-                        F.to_date(F.col(ts_col)) == F.col("_scope_date"), "left_semi")
+    return history.join(dates, F.to_date(F.col(ts_col)) == F.col("_scope_date"), "left_semi")
 
 
 def flag_first_inserts(history: DataFrame, batches: DataFrame, keys: list[str],

@@ -155,7 +155,7 @@ def late_upload_rows(trips: DataFrame, uploads: DataFrame, days: int = 7) -> Dat
         F.greatest(F.lit(start_newest).cast("timestamp_ntz"), F.max("ins_max").over(before))
         .alias("newest"))
     lag = F.unix_timestamp("newest") - F.unix_timestamp("lpep_pickup_datetime")
-    return (flagged.join(bounded_broadcast(newest), "upload_id")
+    return (flagged.join(newest, "upload_id")
             .where(lag > days * 86400)
             .select("upload_id", "lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID",
                     "fare_amount", F.floor(lag / 86400).cast("int").alias("lag_days"),

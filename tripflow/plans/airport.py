@@ -104,7 +104,7 @@ def choropleth(spark: SparkSession, data_dir: str, cohort: DataFrame, k: int = 4
     attrs = zone_attributes(shp).select("LocationID", "zone")
     cents = shapes.zone_centroids(shp).select("LocationID", "centroid_x", "centroid_y")
     geo = bounded_broadcast(attrs.join(cents, "LocationID", "left"))
-    out = (counts.join(bounded_broadcast(bounds), "Dropoff_ID", "left")
+    out = (counts.join(bounds, "Dropoff_ID", "left")
            .join(flags, ["Dropoff_ID", "Pickup_ID"], "left")
            .join(geo, F.col("Pickup_ID") == F.col("LocationID"), "left"))
     return out.select(
@@ -128,8 +128,7 @@ def zone_overview(spark: SparkSession, data_dir: str, top: DataFrame,
     top_ids = top.where(F.col("LocationID").isNotNull()).select(
         F.col("LocationID").cast("bigint").alias("_tid"), F.lit(True).alias("_top"))
     out = (attrs.join(cents, "LocationID", "left")
-           .join(bounded_broadcast(top_ids), F.col("LocationID").cast("bigint") == F.col("_tid"),
-                 "left"))
+           .join(top_ids, F.col("LocationID").cast("bigint") == F.col("_tid"), "left"))
     return out.select("LocationID", "zone", "borough", "centroid_x", "centroid_y",
                       F.col("LocationID").isin(list(airport_ids)).alias("is_airport"),
                       F.coalesce("_top", F.lit(False)).alias("is_top_revenue"))
