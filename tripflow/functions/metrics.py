@@ -80,3 +80,18 @@ def nan_to_null(value: Column) -> Column:
 def is_missing(value: Column, floating: bool = False) -> Column:
     """NULL, or NaN for floating columns."""
     return (value.isNull() | F.isnan(value)) if floating else value.isNull()
+
+
+def bin_values(value: Column, edges) -> Column:
+    """Label of the left-closed bin '[a, b)' holding ``value``.
+
+    Repeated edges are dropped; values outside the edges (and NULL) get NULL.
+    Labels print the edges as given, so integer edges give '[0, 3)'.
+    """
+    cuts = sorted(set(edges))
+    out = None
+    for lo, hi in zip(cuts, cuts[1:]):
+        cond = (value >= F.lit(lo)) & (value < F.lit(hi))
+        label = F.lit(f"[{lo}, {hi})")
+        out = F.when(cond, label) if out is None else out.when(cond, label)
+    return out if out is not None else F.lit(None).cast("string")

@@ -39,6 +39,38 @@ def airport_slots(spark: SparkSession, airport_ids=AIRPORT_IDS) -> DataFrame:
     return out
 
 
+SLOT_EDGES = (0, 3, 6, 9, 12, 15, 18, 21, 24)
+
+
+def keep_locations(df: DataFrame, col: str, ids) -> DataFrame:
+    """Rows whose ``col`` is one of ``ids``."""
+    return df.where(F.col(col).isin(list(ids)))
+
+
+def exclude_locations(df: DataFrame, col: str, ids) -> DataFrame:
+    """Rows whose ``col`` is not one of ``ids``; NULL ids are kept."""
+    return df.where(F.col(col).isNull() | ~F.col(col).isin(list(ids)))
+
+
+def at_location(df: DataFrame, col: str, location_id: int) -> DataFrame:
+    """Rows of one location."""
+    return df.where(F.col(col) == F.lit(location_id))
+
+
+def plausible_trips(df: DataFrame, min_minutes: float = 5, min_fare: float = 5,
+                    max_km: float = 150) -> DataFrame:
+    """Trips of at least ``min_minutes`` and ``min_fare`` and under ``max_km``; NULL fails."""
+    return df.where((F.col("duration_min") >= min_minutes) & (F.col("fare_amount") >= min_fare)
+                    & (F.col("distance_km") < max_km))
+
+
+def zones_in(points: DataFrame, top: DataFrame, key: str, top_key: str | None = None) -> DataFrame:
+    """Rows of ``points`` whose ``key`` occurs in ``top`` (a left semi join)."""
+    top_key = top_key or key
+    return points.join(top.select(F.col(top_key).alias("_k")), F.col(key) == F.col("_k"),
+                       "left_semi")
+
+
 def airport_cohort(gold: DataFrame, attrs: DataFrame, airport_ids=AIRPORT_IDS,
                    min_minutes: float = 5, min_fare: float = 5, max_km: float = 150) -> DataFrame:
     """Plausible gold trips ending at an airport, with shape zone/borough names and slot label.
@@ -47,10 +79,8 @@ def airport_cohort(gold: DataFrame, attrs: DataFrame, airport_ids=AIRPORT_IDS,
     broadcast joins to the zone attributes (one row per id, so the row count
     never grows).
     """
-    cohort = gold.where(F.col("dropoff_location_id").isin(list(airport_ids))
-                        & (F.col("duration_min") >= min_minutes)
-                        & (F.col("fare_amount") >= min_fare)
-                        & (F.col("distance_km") < max_km))
+    cohort = plausible_trips(keep_locations(gold, "dropoff_location_id", airport_ids),
+                             min_minutes, min_fare, max_km)
     cohort = cohort.withColumnsRenamed({"pickup_location_id": "Pickup_ID",
                                         "dropoff_location_id": "Dropoff_ID"})
     dim = bounded_broadcast(attrs.select("LocationID", "zone", "borough"))
@@ -60,7 +90,7 @@ def airport_cohort(gold: DataFrame, attrs: DataFrame, airport_ids=AIRPORT_IDS,
                     F.col("borough").alias("Dropoff_Borough"))
     cohort = (cohort.join(pu, F.col("Pickup_ID") == F.col("_pu"), "left")
               .join(do, F.col("Dropoff_ID") == F.col("_do"), "left"))
-    label = M.slot_label(M.slot_start(M.hour_from_clock(F.col("pickup_time"))))
+    label = M.bin_values(M.hour_from_clock(F.col("pickup_time")), SLOT_EDGES)
     return cohort.select(
         "VendorID", "pickup_date", "pickup_time", "dropoff_time", "duration_min", "Pickup_ID",
         "Dropoff_ID", "passenger_count", "trip_distance", "distance_km", "average_speed_kph",

@@ -25,6 +25,16 @@ def ranked(df: DataFrame, order: list, k: int | None = None, name: str = "rank")
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
+def first_rows(df: DataFrame, order: list, n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a bounded top-n, never a full sort to the driver)."""
+    return df.orderBy(*order).limit(n)
+
+
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """Distinct values of one column."""
+    return df.select(col).distinct()
+
+
 def trips_by_hour(gold: DataFrame) -> DataFrame:
     """Trips per pickup hour, busiest first (ties by hour)."""
     return (gold.groupBy("hour_of_day").agg(F.count(F.lit(1)).alias("trip_count"))

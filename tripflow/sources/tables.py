@@ -83,3 +83,24 @@ class TableStore:
         df = self.read(layer, name)
         df.createOrReplaceTempView(f"{layer}_{name}")
         return df
+
+
+def query_view(spark: SparkSession, name: str) -> DataFrame:
+    """Read a catalog view or table through SQL, its name bound as a parameter."""
+    return spark.sql("SELECT * FROM IDENTIFIER(:name)", args={"name": name})
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Create or replace the temporary view ``name`` over ``df``; views may stack."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet",
+                    partition_by: list[str] | None = None) -> DataFrame:
+    """Create the catalog table ``name`` or replace all its rows; returns the stored table."""
+    writer = df.write.format(fmt).mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+    return df.sparkSession.read.table(name)
