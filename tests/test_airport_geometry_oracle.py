@@ -18,6 +18,7 @@ CASES = [
     (PA.airport_pickup_report, PA.AIRPORT_PICKUP_REPORT_SQL, False),
     (PA.airport_slot_profile, PA.AIRPORT_SLOT_PROFILE_SQL, True),
     (PA.airport_borough_share, PA.AIRPORT_BOROUGH_SHARE_SQL, False),
+    (PA.airport_departures_by_slot, PA.AIRPORT_DEPARTURES_BY_SLOT_SQL, True),
     (PG.zone_shapes_web_mercator, PG.ZONE_SHAPES_WEB_MERCATOR_SQL, False),
     (PG.shape_lookup_name_check, PG.SHAPE_LOOKUP_NAME_CHECK_SQL, False),
 ]

@@ -38,6 +38,8 @@ CASES = [
     (PR.dropoff_date_summary, PR.DROPOFF_DATE_SUMMARY_SQL, False),
     (PR.unknown_zone_trips, PR.UNKNOWN_ZONE_TRIPS_SQL, False),
     (PR.silver_monthly_partitions, PR.SILVER_MONTHLY_PARTITIONS_SQL, False),
+    (PR.zone_pair_travel_time, PR.ZONE_PAIR_TRAVEL_TIME_SQL, False),
+    (PR.trip_speed_outliers, PR.TRIP_SPEED_OUTLIERS_SQL, False),
 ]
 
 
@@ -57,6 +59,8 @@ QUALITY_CASES = [
     (PQ.duplicate_trip_rows, PQ.DUPLICATE_TRIP_ROWS_SQL),
     (PQ.merge_key_collisions, PQ.MERGE_KEY_COLLISIONS_SQL),
     (PQ.quarantine_incomplete_trips, PQ.QUARANTINE_INCOMPLETE_TRIPS_SQL),
+    (PQ.trip_quality_report, PQ.TRIP_QUALITY_REPORT_SQL),
+    (PQ.vendor_quality_report, PQ.VENDOR_QUALITY_REPORT_SQL),
 ]
 
 

@@ -214,3 +214,23 @@ def zone_counts_with_zeros(counts: DataFrame, shape_ids: DataFrame,
     scoped = counts.where(F.col("Dropoff_ID").isin(list(airport_ids)))
     full = per_airport.join(scoped, ["Dropoff_ID", "Pickup_ID"], "full")
     return full.withColumn("Pickup_Amount", F.coalesce("Pickup_Amount", F.lit(0)).cast("bigint"))
+
+
+def departures_by_slot(gold: DataFrame, spark: SparkSession, airport_ids=AIRPORT_IDS,
+                       min_minutes: float = 5, min_fare: float = 5, max_km: float = 150) -> DataFrame:
+    """Plausible trips leaving each airport per slot: trips, means and share, all 24 cells."""
+    dep = plausible_trips(keep_locations(gold, "pickup_location_id", airport_ids),
+                          min_minutes, min_fare, max_km)
+    dep = dep.withColumn(SLOT_LABEL, M.bin_values(M.hour_from_clock(F.col("pickup_time")), SLOT_EDGES))
+    agg = dep.groupBy(F.col("pickup_location_id").alias("Pickup_ID"), SLOT_LABEL).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("fare_amount").alias("mean_fare"),
+        F.avg("distance_km").alias("mean_distance_km"),
+        F.avg("duration_min").alias("mean_duration_min"))
+    grid = airport_slots(spark, airport_ids).withColumnRenamed("Dropoff_ID", "Pickup_ID")
+    grid = grid.join(agg, ["Pickup_ID", SLOT_LABEL], "left").withColumn(
+        "trips", F.coalesce("n", F.lit(0)).cast("bigint"))
+    total = F.sum("trips").over(Window.partitionBy("Pickup_ID"))
+    return (grid.withColumn("share", F.when(total > 0, 100 * F.col("trips") / total))
+            .orderBy("Pickup_ID", "slot_start")
+            .select("Pickup_ID", SLOT_LABEL, "trips", "mean_fare", "mean_distance_km",
+                    "mean_duration_min", "share"))

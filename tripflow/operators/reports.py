@@ -310,3 +310,28 @@ def unknown_zone_trips(bronze: DataFrame, lookup: DataFrame) -> DataFrame:
                                     F.col("location_id").cast("int").alias("location_id"),
                                     "trips", "revenue"))
     return parts[0].unionByName(parts[1])
+
+
+def zone_pair_travel_time(silver: DataFrame) -> DataFrame:
+    """Exact median and 90th percentile duration and mean km per (pickup, dropoff, slot).
+
+    The exact percentile state is a value -> count map per group, merged
+    map-side, so a busy pair costs its distinct rounded durations, not its trips.
+    """
+    pct = F.percentile(F.col("duration_min"), F.array(F.lit(0.5), F.lit(0.9)))
+    return (silver.where(F.col("pickup_location_id").isNotNull()
+                         & F.col("dropoff_location_id").isNotNull() & (F.col("duration_min") > 0))
+            .groupBy("pickup_location_id", "dropoff_location_id", "Pickup_Time_Bin")
+            .agg(F.count(F.lit(1)).alias("trips"), pct.alias("p"),
+                 F.avg("distance_km").alias("mean_distance_km"))
+            .select("pickup_location_id", "dropoff_location_id", "Pickup_Time_Bin", "trips",
+                    F.col("p")[0].alias("p50_min"), F.col("p")[1].alias("p90_min"),
+                    "mean_distance_km"))
+
+
+def speed_outliers(silver: DataFrame, max_kph: float = 120.0, min_minutes: float = 1.0) -> DataFrame:
+    """Silver trips of at least ``min_minutes`` whose average speed exceeds ``max_kph``."""
+    return (silver.where((F.col("duration_min") >= min_minutes)
+                         & (F.col("average_speed_kph") > max_kph))
+            .select("pickup_datetime", "dropoff_datetime", "duration_min", "pickup_location_id",
+                    "dropoff_location_id", "distance_km", "average_speed_kph", "fare_amount"))

@@ -86,6 +86,11 @@ def airport_slot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.slot_profile(cohort_of(spark, data_dir), spark)
 
 
+def airport_departures_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plausible trips leaving each airport per three-hour slot, all 24 cells."""
+    return A.departures_by_slot(gold_of(spark, data_dir), spark)
+
+
 def airport_borough_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each airport's trips per pickup borough."""
     return A.borough_share(cohort_of(spark, data_dir))
@@ -279,3 +284,20 @@ AIRPORT_BOROUGH_SHARE_SQL = f"""WITH {COHORT_CTE_SQL},
 a AS (SELECT Dropoff_ID, Pickup_Borough, count(*) AS trips, avg(fare_amount) AS mean_fare FROM cohort GROUP BY 1, 2)
 SELECT Dropoff_ID, Pickup_Borough, trips, 100 * trips / sum(trips) OVER (PARTITION BY Dropoff_ID) AS share,
        mean_fare FROM a"""
+
+AIRPORT_DEPARTURES_BY_SLOT_SQL = f"""WITH {GOLD_CTE_SQL}, {_SLOTS_SQL},
+d AS (SELECT pickup_location_id AS Pickup_ID,
+             '[' || CAST(CAST(substr(pickup_time, 1, 2) AS INTEGER) // 3 * 3 AS VARCHAR) || ', '
+                 || CAST(CAST(substr(pickup_time, 1, 2) AS INTEGER) // 3 * 3 + 3 AS VARCHAR) || ')' AS Pickup_Time_Bin2,
+             fare_amount, distance_km, duration_min
+      FROM gold WHERE pickup_location_id IN (1, 132, 138) AND duration_min >= 5 AND fare_amount >= 5
+        AND distance_km < 150),
+m AS (SELECT Pickup_ID, Pickup_Time_Bin2, count(*) AS n, avg(fare_amount) AS mean_fare,
+             avg(distance_km) AS mean_distance_km, avg(duration_min) AS mean_duration_min FROM d GROUP BY 1, 2),
+grid AS (SELECT a.id AS Pickup_ID, s.* FROM (VALUES (1), (132), (138)) a(id), slots s),
+j AS (SELECT CAST(g.Pickup_ID AS INTEGER) AS Pickup_ID, g.slot_start, g.Pickup_Time_Bin2, coalesce(m.n, 0) AS trips,
+             mean_fare, mean_distance_km, mean_duration_min
+      FROM grid g LEFT JOIN m ON g.Pickup_ID = m.Pickup_ID AND g.Pickup_Time_Bin2 = m.Pickup_Time_Bin2)
+SELECT Pickup_ID, Pickup_Time_Bin2, trips, mean_fare, mean_distance_km, mean_duration_min,
+       100 * trips / NULLIF(sum(trips) OVER (PARTITION BY Pickup_ID), 0) AS share
+FROM j ORDER BY Pickup_ID, slot_start"""

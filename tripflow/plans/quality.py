@@ -31,6 +31,13 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.quality_counts(raw, read_source(spark, data_dir, "zone_lookup"))
 
 
+def vendor_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-break counts of raw trips per meter vendor (NULL vendor as its own group)."""
+    trips = read_source(spark, data_dir, "trips").withColumn("batch", F.col("VendorID").cast("bigint"))
+    counts = Q.quality_counts(trips, read_source(spark, data_dir, "zone_lookup"))
+    return counts.select(F.col("batch").cast("int").alias("VendorID"), "rule", "rows", "of")
+
+
 def quarantine_incomplete_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw trips the loads drop, with reasons, to a quarantine table."""
     store = TableStore.for_job(spark, "quarantine_incomplete_trips")
@@ -170,10 +177,10 @@ _MIN_SQL = duck_round(
     "(floor(epoch(lpep_dropoff_datetime))::BIGINT - floor(epoch(lpep_pickup_datetime))::BIGINT) / 60", 0)
 
 
-def _quality_sql(where: str) -> str:
-    return f"""WITH raw AS (
-  SELECT 0::BIGINT AS batch, {_ALL_COLS} FROM trips
-  UNION ALL SELECT upload_id, {_ALL_COLS} FROM trip_uploads),
+def _quality_sql(where: str, raw_sql: str | None = None, key: str = "batch") -> str:
+    raw_sql = raw_sql or f"""SELECT 0::BIGINT AS batch, {_ALL_COLS} FROM trips
+  UNION ALL SELECT upload_id, {_ALL_COLS} FROM trip_uploads"""
+    return f"""WITH raw AS ({raw_sql}),
 r AS (
   SELECT batch, PULocationID, DOLocationID, fare_amount,
          lpep_pickup_datetime IS NULL AS missing_pickup, lpep_dropoff_datetime IS NULL AS missing_dropoff,
@@ -203,7 +210,7 @@ a AS (SELECT batch, count(*) AS n_raw, count(*) FILTER (WHERE NOT incomplete) AS
         count(*) FILTER (WHERE NOT incomplete AND PULocationID IS NOT NULL AND NOT pu_known) AS unknown_pickup_id,
         count(*) FILTER (WHERE NOT incomplete AND DOLocationID IS NOT NULL AND NOT do_known) AS unknown_dropoff_id
       FROM q GROUP BY batch)
-SELECT batch, rule, rows, "of" FROM (
+SELECT batch AS {key}, rule, rows, "of" FROM (
   SELECT batch, unnest([
     {{'rule': 'missing_pickup', 'rows': missing_pickup, 'of': n_raw}},
     {{'rule': 'missing_dropoff', 'rows': missing_dropoff, 'of': n_raw}},
@@ -225,3 +232,5 @@ SELECT batch, rule, rows, "of" FROM (
 
 TRIP_QUALITY_REPORT_SQL = _quality_sql("")
 STREAM_UPLOAD_QUALITY_SQL = _quality_sql("WHERE batch >= 1")
+VENDOR_QUALITY_REPORT_SQL = _quality_sql(
+    "", f"SELECT VendorID AS batch, {_ALL_COLS} FROM trips", key="VendorID")

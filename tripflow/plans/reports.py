@@ -147,6 +147,16 @@ def unknown_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.unknown_zone_trips(bronze_of(spark, data_dir), _lookup(spark, data_dir))
 
 
+def zone_pair_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile trip duration per zone pair and slot."""
+    return R.zone_pair_travel_time(silver_of(spark, data_dir))
+
+
+def trip_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver trips faster than 120 km/h on average, a sign of meter or clock faults."""
+    return R.speed_outliers(silver_of(spark, data_dir))
+
+
 def silver_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver partitioned by pickup month; report rows and revenue per partition."""
     store = TableStore.for_job(spark, "silver_monthly_partitions")
@@ -308,3 +318,15 @@ FROM b WHERE DOLocationID IS NULL OR DOLocationID NOT IN (SELECT LocationID FROM
 SILVER_MONTHLY_PARTITIONS_SQL = f"""WITH {SILVER_CTE_SQL}
 SELECT strftime(pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS trips, sum(fare_amount) AS revenue
 FROM silver GROUP BY 1"""
+
+ZONE_PAIR_TRAVEL_TIME_SQL = f"""WITH {SILVER_CTE_SQL}
+SELECT pickup_location_id, dropoff_location_id, Pickup_Time_Bin, count(*) AS trips,
+       quantile_cont(duration_min, 0.5) AS p50_min, quantile_cont(duration_min, 0.9) AS p90_min,
+       avg(distance_km) AS mean_distance_km
+FROM silver WHERE pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL AND duration_min > 0
+GROUP BY 1, 2, 3"""
+
+TRIP_SPEED_OUTLIERS_SQL = f"""WITH {SILVER_CTE_SQL}
+SELECT pickup_datetime, dropoff_datetime, duration_min, pickup_location_id, dropoff_location_id,
+       distance_km, average_speed_kph, fare_amount
+FROM silver WHERE duration_min >= 1 AND average_speed_kph > 120"""
