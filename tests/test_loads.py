@@ -93,3 +93,18 @@ def test_stop_between_bronze_and_silver_is_repaired(spark, sf0001, scratch_dir):
     loads.first_load(raw, lookup, fresh)
     clean = loads.incremental_load(uploads, lookup, fresh)
     assert multiset(gold) == multiset(clean)
+
+
+def test_stored_hourly_revenue_equals_recomputed(spark, sf0001, scratch_dir):
+    from tripflow.operators.layers import hourly_revenue
+    store = TableStore(spark, scratch_dir)
+    uploads = read_source(spark, sf0001, "trip_uploads")
+    lookup = loads.load_zone_lookup(read_source(spark, sf0001, "zone_lookup"), store)
+    loads.first_load(read_source(spark, sf0001, "trips"), lookup, store)
+    loads.incremental_load(uploads, lookup, store)
+    got = {r.hour_of_day: (r.avg_fare, r.total_revenue) for r in store.read("gold", "hourly_revenue").collect()}
+    exp = {r.hour_of_day: (r.avg_fare, r.total_revenue)
+           for r in hourly_revenue(loads.read_layer(store, "silver", "trips")).collect()}
+    assert set(got) == set(exp)
+    for h, (a, t) in exp.items():
+        assert got[h][0] == pytest.approx(a, rel=1e-9) and got[h][1] == pytest.approx(t, rel=1e-9)

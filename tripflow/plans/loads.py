@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.cleaning import drop_incomplete
-from tripflow.operators.layers import gold_trips, hourly_revenue, silver_trips
+from tripflow.operators.layers import gold_trips, silver_trips
 from tripflow.operators.merge import unmatched_rows
 from tripflow.schemas import MERGE_KEY, SILVER_KEY, validate_trip_schema
 from tripflow.sources.tables import TableStore, read_source
@@ -18,6 +18,7 @@ from tripflow.sources.tables import TableStore, read_source
 MONTH = "_month"
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 TRIPS, STAGE, HOURLY, LOOKUP = "trips", "stage_trips", "hourly_revenue", "zone_lookup"
+HOURLY_STATE = "hourly_revenue_by_month"
 
 
 class ZoneLookupError(ValueError):
@@ -38,7 +39,14 @@ def read_layer(store: TableStore, layer: str, name: str, months: list[str] | Non
 
 def _write_months(store: TableStore, df: DataFrame, layer: str, name: str, ts: str,
                   mode: str = "overwrite") -> None:
-    writer = _with_month(df, ts).write.format(store.fmt).partitionBy(MONTH)
+    """Write a trip table partitioned by pickup month, rows sorted by pickup time in each file.
+
+    The partitioned writer sorts each task's rows by month anyway; adding the
+    pickup time to that sort costs no shuffle and gives files whose Parquet
+    min/max statistics let later time filters skip row groups.
+    """
+    df = _with_month(df, ts).sortWithinPartitions(MONTH, ts)
+    writer = df.write.format(store.fmt).partitionBy(MONTH)
     if mode == "dynamic":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -83,10 +91,31 @@ def first_load(raw: DataFrame, lookup: DataFrame, store: TableStore) -> DataFram
     return rebuild_gold(store, lookup)
 
 
+def refresh_hourly_revenue(store: TableStore, months: list[str] | None = None) -> DataFrame:
+    """Replace the hourly revenue table, recomputing only ``months`` of its state.
+
+    The state holds (month, hour, fare count, fare sum) per pickup month; the
+    touched months are recomputed from silver (dynamic partition overwrite)
+    and the 24-row table is summed from the state.  Recomputing rather than
+    adding deltas keeps a rerun after a stop exact.
+    """
+    scope = read_layer(store, SILVER, TRIPS, months)
+    state = scope.groupBy(F.date_format("pickup_datetime", "yyyy-MM").alias(MONTH),
+                          F.hour("pickup_datetime").alias("hour_of_day")).agg(
+        F.count("fare_amount").alias("n"), F.sum("fare_amount").alias("fare_sum"))
+    writer = state.write.format(store.fmt).partitionBy(MONTH).mode("overwrite")
+    if months is not None:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.save(store.path(GOLD, HOURLY_STATE))
+    hourly = (store.read(GOLD, HOURLY_STATE).groupBy("hour_of_day")
+              .agg((F.sum("fare_sum") / F.sum("n")).alias("avg_fare"),
+                   F.sum("fare_sum").alias("total_revenue")))
+    return store.overwrite(hourly, GOLD, HOURLY)
+
+
 def rebuild_gold(store: TableStore, lookup: DataFrame, months: list[str] | None = None) -> DataFrame:
-    """Replace hourly revenue from the whole silver, and gold for ``months`` (all if None)."""
-    silver = read_layer(store, SILVER, TRIPS)
-    store.overwrite(hourly_revenue(silver), GOLD, HOURLY)
+    """Replace hourly revenue and gold, recomputing only ``months`` (all if None)."""
+    refresh_hourly_revenue(store, months)
     scope = read_layer(store, SILVER, TRIPS, months)
     gold = gold_trips(scope, lookup).withColumn(MONTH, F.date_format("pickup_date", "yyyy-MM"))
     writer = gold.write.format(store.fmt).partitionBy(MONTH).mode("overwrite")
