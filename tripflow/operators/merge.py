@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 
 
 def unmatched_rows(source: DataFrame, target_keys: DataFrame, keys: list[str]) -> DataFrame:
-    """Source rows whose key has no match in ``target_keys`` (a left anti join)."""
-    return source.join(target_keys.select(*keys), keys, "left_anti")
+    """Source rows whose key has no match in ``target_keys`` (a left anti join).
+
+    The target's keys are made distinct first: a key repeated in a third of
+    the target collapses map-side to one row, so no join task receives it
+    whole, and the join reuses that key partitioning without another shuffle.
+    """
+    return source.join(target_keys.select(*keys).distinct(), keys, "left_anti")
 
 
 def scope_to_dates(history: DataFrame, batches: DataFrame, ts_col: str) -> DataFrame:
