@@ -12,8 +12,6 @@ because merges are anti joins on the key.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,35 +54,35 @@ def merged_uploads(store: TableStore) -> set[int]:
     return {r[0] for r in store.read(*MERGED).collect()}
 
 
-def merge_landed(store: TableStore, lookup: DataFrame, upload_id: int,
-                 on_inserted: Callable[[DataFrame, int], None] | None = None) -> None:
+def landed_rows(store: TableStore) -> DataFrame:
+    """Every landed, cleaned upload row with its upload_id (each micro-batch once)."""
+    return store.read(*LANDING).drop("batch")
+
+
+def merge_landed(store: TableStore, lookup: DataFrame, upload_id: int) -> None:
     """Merge one whole landed upload into bronze and silver and refresh gold."""
-    rows = store.read(*LANDING).where(F.col("upload_id") == upload_id).drop("upload_id", "batch")
+    rows = landed_rows(store).where(F.col("upload_id") == upload_id).drop("upload_id")
     store.overwrite(rows, loads.BRONZE, loads.STAGE)
     months = loads.staged_months(store)
-    inserted = loads.merge_bronze(store, months)
-    if on_inserted is not None:
-        on_inserted(inserted, upload_id)
+    loads.merge_bronze(store, months)
     loads.merge_silver(store, months)
     loads.rebuild_gold(store, lookup, months)
     log = store.spark.createDataFrame([(upload_id,)], "upload_id bigint")
     store.append(log, *MERGED)
 
 
-def merge_ready(store: TableStore, lookup: DataFrame, final: bool,
-                on_inserted: Callable[[DataFrame, int], None] | None = None) -> None:
+def merge_ready(store: TableStore, lookup: DataFrame, final: bool) -> None:
     """Merge, in ascending order, every landed upload that is complete and not yet merged."""
     landed = landed_uploads(store)
     done = merged_uploads(store)
     ready = landed if final else landed[:-1]
     for k in ready:
         if k not in done:
-            merge_landed(store, lookup, k, on_inserted)
+            merge_landed(store, lookup, k)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, store: TableStore, lookup: DataFrame,
-                  schema, max_files_per_trigger: int | None = None,
-                  on_inserted: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+                  schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream all available upload rows into the store's layers; returns the final gold.
 
     Progress lives in the stream checkpoint and the landing/merge tables of
@@ -95,12 +93,12 @@ def stream_ingest(spark: SparkSession, data_dir: str, store: TableStore, lookup:
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         land_batch(store, batch, batch_id)
-        merge_ready(store, lookup, final=False, on_inserted=on_inserted)
+        merge_ready(store, lookup, final=False)
 
     query = (upload_stream(spark, data_dir, schema, max_files_per_trigger=max_files_per_trigger)
              .writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", f"{store.root}/_checkpoints/ingest")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    merge_ready(store, lookup, final=True, on_inserted=on_inserted)
+    merge_ready(store, lookup, final=True)
     return loads.read_layer(store, loads.GOLD, loads.TRIPS)

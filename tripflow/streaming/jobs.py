@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions import metrics as M
+from tripflow.operators.cleaning import drop_incomplete
+from tripflow.operators.merge import flag_first_inserts
 from tripflow.operators.quality import quality_counts
 from tripflow.plans import loads
-from tripflow.schemas import AIRPORT_IDS
+from tripflow.schemas import AIRPORT_IDS, MERGE_KEY
 from tripflow.sources.tables import TableStore, read_source
-from tripflow.streaming.ingest import stream_ingest, upload_stream
+from tripflow.streaming.ingest import landed_rows, stream_ingest, upload_stream
 
 
 def _first_load(spark: SparkSession, data_dir: str, job: str):
@@ -32,39 +34,35 @@ def trips_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly revenue kept current while uploads stream in, with the trip count per hour."""
+    """Hourly revenue kept current while uploads stream in, with the trip count per hour.
+
+    Each merged upload refreshes the per-month hourly state of its pickup
+    months; the result sums that state.
+    """
     store, lookup, schema = _first_load(spark, data_dir, "stream_hourly_revenue")
     stream_ingest(spark, data_dir, store, lookup, schema)
-    silver = loads.read_layer(store, loads.SILVER, loads.TRIPS)
-    return silver.groupBy(F.hour("pickup_datetime").alias("hour_of_day")).agg(
-        F.avg("fare_amount").alias("avg_fare"), F.sum("fare_amount").alias("total_revenue"),
-        F.count(F.lit(1)).alias("trips"))
+    return (store.read(loads.GOLD, loads.HOURLY_STATE).groupBy("hour_of_day")
+            .agg((F.sum("fare_sum") / F.sum("n")).alias("avg_fare"),
+                 F.sum("fare_sum").alias("total_revenue"), F.sum("n").alias("trips")))
 
 
 def stream_airport_dropoffs(spark: SparkSession, data_dir: str,
                             airport_ids=AIRPORT_IDS) -> DataFrame:
-    """Running count and revenue of newly inserted upload trips per airport and slot.
+    """Count and revenue of upload trips the merge inserts that end at an airport, per slot.
 
-    Each merged upload appends its partial counts (one row per airport and
-    slot) to a small table; the result is their sum.
+    Counted from the exactly-once landing table with the set form of the
+    ordered merge (a row of upload k is inserted when its key is in neither
+    the first-load bronze nor an earlier upload), so a stop at any point
+    neither loses nor repeats a count.
     """
     store, lookup, schema = _first_load(spark, data_dir, "stream_airport_dropoffs")
-    table = ("stream", "airport_dropoff_counts")
-
-    def count_inserted(inserted: DataFrame, upload_id: int) -> None:
-        part = (inserted.where(F.col("DOLocationID").isin(list(airport_ids)))
-                .groupBy("DOLocationID",
-                         M.slot_start(F.hour("lpep_pickup_datetime")).alias("slot"))
-                .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("revenue"))
-                .withColumn("upload_id", F.lit(upload_id).cast("bigint")))
-        (part.write.format(store.fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("upload_id").save(store.path(*table)))
-
-    stream_ingest(spark, data_dir, store, lookup, schema, on_inserted=count_inserted)
-    if not store.exists(*table):
-        return spark.createDataFrame([], "DOLocationID int, slot int, trips bigint, revenue double")
-    return (store.read(*table).groupBy("DOLocationID", "slot")
-            .agg(F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue")))
+    stream_ingest(spark, data_dir, store, lookup, schema)
+    history = drop_incomplete(read_source(spark, data_dir, "trips"))
+    flagged = flag_first_inserts(history, landed_rows(store), MERGE_KEY)
+    counted = flagged.where(F.col("inserted") & F.col("DOLocationID").isin(list(airport_ids)))
+    return counted.groupBy(
+        "DOLocationID", M.slot_start(F.hour("lpep_pickup_datetime")).alias("slot")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("revenue"))
 
 
 def _complete_to_table(spark: SparkSession, agg: DataFrame, store: TableStore, name: str) -> DataFrame:
