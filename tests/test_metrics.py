@@ -69,3 +69,16 @@ def test_completeness_rule_drops_each_missing_value_and_nan(spark):
     assert drop_incomplete(df).count() == 2
     reasons = [r.reasons for r in incomplete_rows(df).collect()]
     assert len(reasons) == 7 and ["fare_amount"] in reasons
+
+
+def test_wall_clock_values_ignore_session_time_zone(spark):
+    # 02:30 on 2024-03-10 does not exist in New York; stored wall-clock values must not move
+    gap = dt.datetime(2024, 3, 10, 2, 30, 5)
+    df = spark.createDataFrame([trip(600, 1.0, 0.0, 5.0, start=gap)], RAW)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        r = silver_trips(df).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (r.pickup_time, r.dropoff_time, r.duration_min, r.Pickup_Time_Bin) == ("02:30:05", "02:40:05", 10.0, 0)

@@ -15,8 +15,17 @@ SLOT_WIDTH_HOURS = 3
 
 
 def time_of_day(ts: Column) -> Column:
-    """Wall-clock time of a timestamp as 'HH:mm:ss'."""
-    return F.date_format(ts, "HH:mm:ss")
+    """Wall-clock time of a timestamp as 'HH:mm:ss'.
+
+    Taken from the value's own text, so a wall-clock time that a session's
+    time zone skips (a daylight-saving gap) is printed as stored.
+    """
+    return F.substring(ts.cast("string"), 12, 8)
+
+
+def month_of(ts: Column) -> Column:
+    """Calendar month of a wall-clock timestamp as 'yyyy-MM', without any time zone."""
+    return F.substring(ts.cast("string"), 1, 7)
 
 
 def duration_minutes(start: Column, end: Column) -> Column:

@@ -152,7 +152,8 @@ def late_upload_rows(trips: DataFrame, uploads: DataFrame, days: int = 7) -> Dat
     before = Window.orderBy("upload_id").rowsBetween(Window.unboundedPreceding, -1)
     newest = per_batch.select(
         "upload_id",
-        F.greatest(F.lit(start_newest).cast("timestamp_ntz"), F.max("ins_max").over(before))
+        F.greatest(F.lit(None if start_newest is None else str(start_newest)).cast("timestamp_ntz"),
+                   F.max("ins_max").over(before))
         .alias("newest"))
     lag = F.unix_timestamp("newest") - F.unix_timestamp("lpep_pickup_datetime")
     return (flagged.join(newest, "upload_id")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions import metrics as M
+
 from tripflow.operators.cleaning import drop_incomplete
 from tripflow.operators.layers import gold_trips, silver_trips
 from tripflow.operators.merge import unmatched_rows
@@ -26,7 +28,7 @@ class ZoneLookupError(ValueError):
 
 
 def _with_month(df: DataFrame, ts: str) -> DataFrame:
-    return df.withColumn(MONTH, F.date_format(F.col(ts), "yyyy-MM"))
+    return df.withColumn(MONTH, M.month_of(F.col(ts)))
 
 
 def read_layer(store: TableStore, layer: str, name: str, months: list[str] | None = None) -> DataFrame:
@@ -100,7 +102,7 @@ def refresh_hourly_revenue(store: TableStore, months: list[str] | None = None) -
     adding deltas keeps a rerun after a stop exact.
     """
     scope = read_layer(store, SILVER, TRIPS, months)
-    state = scope.groupBy(F.date_format("pickup_datetime", "yyyy-MM").alias(MONTH),
+    state = scope.groupBy(M.month_of(F.col("pickup_datetime")).alias(MONTH),
                           F.hour("pickup_datetime").alias("hour_of_day")).agg(
         F.count("fare_amount").alias("n"), F.sum("fare_amount").alias("fare_sum"))
     writer = state.write.format(store.fmt).partitionBy(MONTH).mode("overwrite")
@@ -136,7 +138,7 @@ def stage_batch(uploads: DataFrame, upload_id: int, store: TableStore) -> DataFr
 def staged_months(store: TableStore) -> list[str]:
     """Pickup months present in the staging table (bounded by the calendar)."""
     rows = (store.read(BRONZE, STAGE)
-            .select(F.date_format("lpep_pickup_datetime", "yyyy-MM").alias("m"))
+            .select(M.month_of(F.col("lpep_pickup_datetime")).alias("m"))
             .distinct().collect())
     return sorted(r["m"] for r in rows)
 

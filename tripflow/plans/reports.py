@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions import metrics as M
+
 from tripflow.operators import layers as L
 from tripflow.operators import reports as R
 from tripflow.plans.layers import (GOLD_CTE_SQL, SILVER_CTE_SQL, BRONZE_TRIPS_SQL, bronze_of,
@@ -161,7 +163,7 @@ def silver_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver partitioned by pickup month; report rows and revenue per partition."""
     store = TableStore.for_job(spark, "silver_monthly_partitions")
     silver = silver_of(spark, data_dir).withColumn(
-        "pickup_month", F.date_format("pickup_datetime", "yyyy-MM"))
+        "pickup_month", M.month_of(F.col("pickup_datetime")))
     stored = store.overwrite(silver, "silver", "trips_by_month", partition_by=["pickup_month"])
     return (stored.groupBy(F.col("pickup_month").cast("string").alias("pickup_month"))
             .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("revenue")))
