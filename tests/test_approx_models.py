@@ -1,7 +1,6 @@
 """Approximate summaries stay within their stated bounds; models meet their accuracy bars."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tripflow.plans import approx, models

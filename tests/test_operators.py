@@ -1,6 +1,5 @@
 """Small operators: bins, location filters, semi joins, catalog tables and views."""
 
-import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
