@@ -17,15 +17,18 @@ SLOT_WIDTH_HOURS = 3
 def time_of_day(ts: Column) -> Column:
     """Wall-clock time of a timestamp as 'HH:mm:ss'.
 
-    Taken from the value's own text, so a wall-clock time that a session's
-    time zone skips (a daylight-saving gap) is printed as stored.
+    Built from the hour, minute and second fields, which on a wall-clock
+    timestamp involve no time zone, so a time that a session's zone skips (a
+    daylight-saving gap) is printed as stored.
     """
-    return F.substring(ts.cast("string"), 12, 8)
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+    return F.concat_ws(":", two(F.hour(ts)), two(F.minute(ts)), two(F.second(ts)))
 
 
 def month_of(ts: Column) -> Column:
     """Calendar month of a wall-clock timestamp as 'yyyy-MM', without any time zone."""
-    return F.substring(ts.cast("string"), 1, 7)
+    return F.date_format(F.to_date(ts), "yyyy-MM")
 
 
 def duration_minutes(start: Column, end: Column) -> Column:
