@@ -1,16 +1,20 @@
 """Polygon shapefile sets (.shp geometry, .shx index, .dbf attributes, .prj CRS) as a table.
 
 Follows the published ESRI Shapefile Technical Description (1998) and the
-dBASE III table layout.  Files are read with Spark's ``binaryFile`` source;
-sibling files are joined by stem and each set is decoded on an executor, so
-many shapefile sets decode in parallel.  Attribute values come out as text
-in a map and are typed by the caller with ordinary casts.
+dBASE III table layout.  The folder listing (paths and lengths only) gives
+each set's record count, since every .shx index entry is 8 bytes; the
+records are then split into ranges and each task reads just its byte ranges
+of the index, the geometry file and the fixed-width attribute records.  A
+large shapefile therefore decodes across many tasks, and nothing passes
+through the driver but the file list.  Attribute values come out as text in
+a map and are typed by the caller with ordinary casts.
 """
 
 from __future__ import annotations
 
 import struct
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +25,7 @@ from tripflow.functions.python import ship_by_value
 POLYGON = 5
 NULL_SHAPE = 0
 SIBLINGS = ("shp", "shx", "dbf", "prj")
+HEADER = 100
 
 DECODED_SCHEMA = ("stem string, record int, attrs map<string,string>, "
                   "geometry array<array<struct<x:double,y:double>>>, crs string")
@@ -30,84 +35,120 @@ class ShapefileError(ValueError):
     """A shapefile set is incomplete or holds something other than polygons."""
 
 
-def decode_shp(shp: bytes, shx: bytes) -> list[list[list[tuple[float, float]]]]:
-    """Polygon records of a .shp in index order, each a list of rings of (x, y)."""
-    if len(shx) < 100 or len(shp) < 100:
-        raise ShapefileError("truncated .shp or .shx header")
-    n = (len(shx) - 100) // 8
-    out = []
-    for i in range(n):
-        offset_words, _ = struct.unpack_from(">ii", shx, 100 + 8 * i)
-        pos = offset_words * 2 + 8
-        shape_type = struct.unpack_from("<i", shp, pos)[0]
-        if shape_type == NULL_SHAPE:
-            out.append([])
-            continue
-        if shape_type != POLYGON:
-            raise ShapefileError(f"record {i + 1} has shape type {shape_type}, not a polygon")
-        num_parts, num_points = struct.unpack_from("<ii", shp, pos + 36)
-        parts = list(struct.unpack_from(f"<{num_parts}i", shp, pos + 44))
-        pts_at = pos + 44 + 4 * num_parts
-        coords = struct.unpack_from(f"<{2 * num_points}d", shp, pts_at)
-        bounds = parts + [num_points]
-        rings = [[(coords[2 * j], coords[2 * j + 1]) for j in range(bounds[p], bounds[p + 1])]
-                 for p in range(num_parts)]
-        out.append(rings)
-    return out
-
-
-def decode_dbf(dbf: bytes, encoding: str = "utf-8") -> list[dict[str, str | None]]:
-    """Records of a dBASE table as {field: text}, trailing pad spaces removed."""
-    num_records, header_len, record_len = struct.unpack_from("<IHH", dbf, 4)
+def _open(path: str):
+    """A seekable binary reader for a file URI or path, on any filesystem pyarrow knows."""
+    from pyarrow import fs
+    if path.startswith("file:"):
+        local = "/" + path[len("file:"):].lstrip("/")
+        return fs.LocalFileSystem().open_input_file(local)
+    filesystem, inner = fs.FileSystem.from_uri(path)
+    return filesystem.open_input_file(inner)
+
+
+def _read_at(f, offset: int, size: int) -> bytes:
+    f.seek(offset)
+    return f.read(size)
+
+
+def decode_polygon(content: bytes, record: int) -> list[list[tuple[float, float]]]:
+    """Rings of one polygon record's content (shape type onwards)."""
+    shape_type = struct.unpack_from("<i", content, 0)[0]
+    if shape_type == NULL_SHAPE:
+        return []
+    if shape_type != POLYGON:
+        raise ShapefileError(f"record {record} has shape type {shape_type}, not a polygon")
+    num_parts, num_points = struct.unpack_from("<ii", content, 36)
+    parts = list(struct.unpack_from(f"<{num_parts}i", content, 44))
+    coords = struct.unpack_from(f"<{2 * num_points}d", content, 44 + 4 * num_parts)
+    bounds = parts + [num_points]
+    return [[(coords[2 * j], coords[2 * j + 1]) for j in range(bounds[p], bounds[p + 1])]
+            for p in range(num_parts)]
+
+
+def dbf_layout(head: bytes) -> tuple[int, int, int, list[tuple[str, str, int]]]:
+    """(records, header length, record length, fields) of a dBASE header."""
+    num_records, header_len, record_len = struct.unpack_from("<IHH", head, 4)
     fields, pos = [], 32
-    while pos < header_len - 1 and dbf[pos] != 0x0D:
-        name = dbf[pos:pos + 11].split(b"\x00", 1)[0].decode("ascii")
-        ftype = chr(dbf[pos + 11])
-        length = dbf[pos + 16]
-        fields.append((name, ftype, length))
+    while pos < header_len - 1 and head[pos] != 0x0D:
+        name = head[pos:pos + 11].split(b"\x00", 1)[0].decode("ascii")
+        fields.append((name, chr(head[pos + 11]), head[pos + 16]))
         pos += 32
-    rows = []
-    for r in range(num_records):
-        start = header_len + r * record_len
-        if dbf[start:start + 1] == b"*":
-            continue
-        at, row = start + 1, {}
-        for name, ftype, length in fields:
-            raw = dbf[at:at + length].decode(encoding)
-            at += length
-            text = raw.rstrip(" ") if ftype == "C" else raw.strip()
-            row[name] = None if (ftype != "C" and text == "") else text
-        rows.append(row)
-    return rows
-
-
-def _decode_sets(pdf: pd.DataFrame) -> pd.DataFrame:
-    files = {ext: content for ext, content in zip(pdf["ext"], pdf["content"])}
-    stem = pdf["stem"].iloc[0]
-    missing = [e for e in SIBLINGS if e not in files]
-    if missing:
-        raise ShapefileError(f"shapefile set {stem} lacks: {', '.join(missing)}")
-    geoms = decode_shp(bytes(files["shp"]), bytes(files["shx"]))
-    attrs = decode_dbf(bytes(files["dbf"]))
-    if len(geoms) != len(attrs):
-        raise ShapefileError(f"{stem}: {len(geoms)} shapes but {len(attrs)} attribute rows")
-    crs = bytes(files["prj"]).decode("utf-8").strip()
-    return pd.DataFrame({
-        "stem": stem, "record": list(range(1, len(geoms) + 1)), "attrs": attrs,
-        "geometry": [[[{"x": x, "y": y} for x, y in ring] for ring in g] for g in geoms],
-        "crs": crs,
-    })
-
-
-def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Every shapefile set in ``folder``: (stem, record, attrs, geometry, crs)."""
+    return num_records, header_len, record_len, fields
+
+
+def decode_dbf_record(raw: bytes, fields, encoding: str = "utf-8") -> dict[str, str | None]:
+    """One fixed-width record (deletion flag first); trailing pad spaces removed from text."""
+    at, row = 1, {}
+    for name, ftype, length in fields:
+        text = raw[at:at + length].decode(encoding)
+        at += length
+        text = text.rstrip(" ") if ftype == "C" else text.strip()
+        row[name] = None if (ftype != "C" and text == "") else text
+    return row
+
+
+def decode_range(paths: dict[str, str], start: int, stop: int) -> pd.DataFrame:
+    """Records start..stop-1 (0-based) of one shapefile set."""
+    with _open(paths["shx"]) as shx:
+        index = _read_at(shx, HEADER + 8 * start, 8 * (stop - start))
+    entries = [struct.unpack_from(">ii", index, 8 * i) for i in range(stop - start)]
+    first = entries[0][0] * 2
+    last = entries[-1][0] * 2 + 8 + entries[-1][1] * 2
+    with _open(paths["shp"]) as shp:
+        block = _read_at(shp, first, last - first)
+    with _open(paths["dbf"]) as dbf:
+        head = _read_at(dbf, 0, 32)
+        header_len = struct.unpack_from("<H", head, 8)[0]
+        _, header_len, record_len, fields = dbf_layout(_read_at(dbf, 0, header_len))
+        rows = _read_at(dbf, header_len + start * record_len, (stop - start) * record_len)
+    with _open(paths["prj"]) as prj:
+        crs = prj.read().decode("utf-8").strip()
+    records, attrs, geoms = [], [], []
+    for i, (offset_words, length_words) in enumerate(entries):
+        at = offset_words * 2 - first + 8
+        rec = start + i + 1
+        geoms.append([[{"x": x, "y": y} for x, y in ring]
+                      for ring in decode_polygon(block[at:at + length_words * 2], rec)])
+        attrs.append(decode_dbf_record(rows[i * record_len:(i + 1) * record_len], fields))
+        records.append(rec)
+    return pd.DataFrame({"record": records, "attrs": attrs, "geometry": geoms, "crs": crs})
+
+
+def _decode_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            out = decode_range(dict(row.paths), int(row.start), int(row.stop))
+            out.insert(0, "stem", row.stem)
+            yield out
+
+
+def read_shapefiles(spark: SparkSession, folder: str, records_per_task: int = 20_000) -> DataFrame:
+    """Every shapefile set in ``folder``: (stem, record, attrs, geometry, crs).
+
+    Fails when a set lacks one of its .shp, .shx, .dbf or .prj files.
+    """
     ship_by_value(sys.modules[__name__])
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.{shp,shx,dbf,prj}")
-             .load(folder))
-    named = files.select(
-        F.regexp_extract("path", r"([^/]+)\.([A-Za-z]+)$", 1).alias("stem"),
-        F.lower(F.regexp_extract("path", r"\.([A-Za-z]+)$", 1)).alias("ext"), "content")
-    return named.groupBy("stem").applyInPandas(_decode_sets, DECODED_SCHEMA)
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.{shp,shx,dbf,prj}")
+               .load(folder).select("path", "length"))
+    named = listing.select(
+        F.regexp_extract("path", r"([^/]+)\.[A-Za-z]+$", 1).alias("stem"),
+        F.lower(F.regexp_extract("path", r"\.([A-Za-z]+)$", 1)).alias("ext"), "path", "length")
+    sets = named.groupBy("stem").agg(
+        F.map_from_entries(F.collect_list(F.struct("ext", "path"))).alias("paths"),
+        F.max(F.when(F.col("ext") == "shx", F.col("length"))).alias("shx_length"))
+    incomplete = sets.where(~F.forall(F.array(*[F.lit(e) for e in SIBLINGS]),
+                                      lambda e: F.array_contains(F.map_keys("paths"), e)))
+    missing = incomplete.select("stem").limit(5).collect()
+    if missing:
+        raise ShapefileError("incomplete shapefile sets: " + ", ".join(r.stem for r in missing))
+    n = ((F.col("shx_length") - HEADER) / 8).cast("long")
+    chunks = (sets.where(n > 0)
+              .select("stem", "paths", n.alias("n"),
+                      F.explode(F.sequence(F.lit(0).cast("long"), n - 1,
+                                           F.lit(records_per_task).cast("long"))).alias("start"))
+              .withColumn("stop", F.least(F.col("start") + records_per_task, F.col("n")))
+              .drop("n"))
+    return chunks.repartition(F.col("stem"), F.col("start")).mapInPandas(_decode_chunks, DECODED_SCHEMA)
 
 
 def zone_shapes_from_files(decoded: DataFrame) -> DataFrame:
