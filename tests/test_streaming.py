@@ -60,3 +60,31 @@ def test_stream_quality_equals_batch(spark, sf0001):
     up = read_source(spark, sf0001, "trip_uploads").withColumnRenamed("upload_id", "batch")
     exp = quality_counts(up, read_source(spark, sf0001, "zone_lookup"))
     assert multiset(got) == multiset(exp)
+
+
+def test_upload_landing_out_of_order_stops_the_load(spark, sf0001, scratch_dir):
+    import pytest
+    from tripflow.streaming.ingest import UploadOrderError
+    uploads = read_source(spark, sf0001, "trip_uploads")
+    flat = os.path.join(scratch_dir, "flat")
+    for k in (2, 3):
+        uploads.where(F.col("upload_id") == k).coalesce(1).write.parquet(f"{scratch_dir}/p{k}")
+    lookup = read_source(spark, sf0001, "zone_lookup")
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    gold_lookup = loads.load_zone_lookup(lookup, store)
+    loads.first_load(read_source(spark, sf0001, "trips"), gold_lookup, store)
+    os.makedirs(flat)
+
+    def publish(k):
+        part = f"{scratch_dir}/p{k}"
+        name = [f for f in os.listdir(part) if f.endswith(".parquet")][0]
+        os.link(f"{part}/{name}", f"{flat}/trip_uploads_{k}.parquet")
+
+    publish(2)
+    publish(3)
+    stream_ingest(spark, flat, store, gold_lookup, uploads.schema, max_files_per_trigger=1)
+    uploads.where(F.col("upload_id") == 1).coalesce(1).write.parquet(f"{scratch_dir}/p1")
+    publish(1)
+    with pytest.raises(Exception) as err:
+        stream_ingest(spark, flat, store, gold_lookup, uploads.schema, max_files_per_trigger=1)
+    assert "landed after upload 3" in str(err.value) or isinstance(err.value, UploadOrderError)

@@ -71,10 +71,21 @@ def merge_landed(store: TableStore, lookup: DataFrame, upload_id: int) -> None:
     store.append(log, *MERGED)
 
 
+class UploadOrderError(RuntimeError):
+    """An upload landed after a later upload had already been merged."""
+
+
 def merge_ready(store: TableStore, lookup: DataFrame, final: bool) -> None:
-    """Merge, in ascending order, every landed upload that is complete and not yet merged."""
+    """Merge, in ascending order, every landed upload that is complete and not yet merged.
+
+    An upload that lands after a later one was merged cannot be merged in
+    order any more (bronze is append-only), so that stops the load.
+    """
     landed = landed_uploads(store)
     done = merged_uploads(store)
+    late = [k for k in landed if k not in done and done and k < max(done)]
+    if late:
+        raise UploadOrderError(f"uploads {late} landed after upload {max(done)} was merged")
     ready = landed if final else landed[:-1]
     for k in ready:
         if k not in done:
