@@ -42,6 +42,8 @@ def test_lookup_rejects_null_and_repeated_ids(spark, scratch_dir):
     nulls = spark.createDataFrame([(None, "A", "z", "s")], "LocationID bigint, Borough string, Zone string, service_zone string")
     with pytest.raises(loads.ZoneLookupError):
         loads.load_zone_lookup(nulls, store)
+    with pytest.raises(loads.ZoneLookupError):
+        loads.load_zone_lookup(nulls.drop("Zone"), store)
 
 
 def test_first_load_rejects_bad_schema_before_writing(spark, sf0001, scratch_dir):

@@ -59,7 +59,13 @@ def _write_months(store: TableStore, df: DataFrame, layer: str, name: str, ts: s
 # ---------------------------------------------------------------- zone lookup
 
 def validate_lookup(lookup: DataFrame) -> None:
-    """Fail when any LocationID is NULL or occurs twice (one aggregation pass)."""
+    """Fail when LocationID or Zone is missing, or any LocationID is NULL or repeated.
+
+    The id and name checks are one aggregation pass.
+    """
+    absent = [c for c in ("LocationID", "Zone") if c not in lookup.columns]
+    if absent:
+        raise ZoneLookupError(f"zone lookup rejected: missing columns {', '.join(absent)}")
     row = lookup.agg(
         F.count(F.when(F.col("LocationID").isNull(), 1)).alias("nulls"),
         (F.count("LocationID") - F.count_distinct("LocationID")).alias("repeats"),
