@@ -61,6 +61,7 @@ QUALITY_CASES = [
     (PQ.quarantine_incomplete_trips, PQ.QUARANTINE_INCOMPLETE_TRIPS_SQL),
     (PQ.trip_quality_report, PQ.TRIP_QUALITY_REPORT_SQL),
     (PQ.vendor_quality_report, PQ.VENDOR_QUALITY_REPORT_SQL),
+    (PQ.late_row_month_impact, PQ.LATE_ROW_MONTH_IMPACT_SQL),
 ]
 
 

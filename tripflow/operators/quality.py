@@ -161,3 +161,16 @@ def late_upload_rows(trips: DataFrame, uploads: DataFrame, days: int = 7) -> Dat
             .select("upload_id", "lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID",
                     "fare_amount", F.floor(lag / 86400).cast("int").alias("lag_days"),
                     "inserted"))
+
+
+def late_row_month_impact(late_rows: DataFrame) -> DataFrame:
+    """Per upload and pickup month: late rows the merge inserts and the fare they add.
+
+    These rows change months that earlier reports already covered; the
+    aggregation runs over the late rows only.
+    """
+    return (late_rows.where(F.col("inserted"))
+            .groupBy("upload_id", F.date_format(F.to_date("lpep_pickup_datetime"), "yyyy-MM")
+                     .alias("pickup_month"))
+            .agg(F.count(F.lit(1)).alias("late_rows"), F.sum("fare_amount").alias("fare_added"),
+                 F.max("lag_days").alias("max_lag_days")))

@@ -74,6 +74,11 @@ def late_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                               read_source(spark, data_dir, "trip_uploads"))
 
 
+def late_row_month_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late upload rows the merge inserts and the fare they add, per upload and pickup month."""
+    return Q.late_row_month_impact(late_upload_rows(spark, data_dir))
+
+
 # ---------------------------------------------------------------- SQL statements
 
 _STAGED = f"SELECT * FROM trip_uploads WHERE {BRONZE_FILTER_SQL}"
@@ -234,3 +239,8 @@ TRIP_QUALITY_REPORT_SQL = _quality_sql("")
 STREAM_UPLOAD_QUALITY_SQL = _quality_sql("WHERE batch >= 1")
 VENDOR_QUALITY_REPORT_SQL = _quality_sql(
     "", f"SELECT VendorID AS batch, {_ALL_COLS} FROM trips", key="VendorID")
+
+LATE_ROW_MONTH_IMPACT_SQL = f"""WITH l AS ({LATE_UPLOAD_ROWS_SQL})
+SELECT upload_id, strftime(lpep_pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS late_rows,
+       sum(fare_amount) AS fare_added, max(lag_days) AS max_lag_days
+FROM l WHERE inserted GROUP BY 1, 2"""
