@@ -70,7 +70,8 @@ def main(argv: list[str] | None = None) -> int:
     fn = find_job(args.job)
     if fn is None:
         parser.error(f"unknown job {args.job!r}; see --list")
-    spark = SparkSession.builder.appName(f"tripflow-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"tripflow-{args.job}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     df = fn(spark, args.data_dir)
     if args.output:
         df.write.format(args.format).mode("overwrite").save(args.output)
