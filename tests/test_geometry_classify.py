@@ -123,3 +123,17 @@ def test_shape_rules(spark):
     assert got[(4, "short_ring")] == 0 and got[(5, "open_ring")] == 0
     assert got[(6, "outer_orientation")] == 0 and got[(7, "hole_orientation")] == 1
     assert not [k for k in got if k[0] == 1]
+
+
+def test_to_web_mercator_from_conic_equals_from_lonlat(spark):
+    cone = LambertConic(**CONIC)
+    rows = [(1, 1, "z", "b", [sq(-74.2, 40.5, -74.1, 40.6), sq(-74.18, 40.52, -74.15, 40.55, clockwise=False)])]
+    lonlat = spark.createDataFrame(rows, GEOM)
+    conic = lonlat.withColumn("geometry", F.transform("geometry", lambda r: F.transform(
+        r, lambda p: F.struct(cone.forward(p["x"], p["y"])[0].alias("x"),
+                              cone.forward(p["x"], p["y"])[1].alias("y")))))
+    a = shapes.to_web_mercator(lonlat).first().geometry
+    b = shapes.to_web_mercator(conic, source=cone).first().geometry
+    for ra, rb in zip(a, b):
+        for pa, pb in zip(ra, rb):
+            assert pa.x == pytest.approx(pb.x, abs=1e-3) and pa.y == pytest.approx(pb.y, abs=1e-3)

@@ -113,3 +113,18 @@ class LambertConic:
         rho = F.lit(self.a * self.F) * F.pow(t, F.lit(self.n))
         theta = F.lit(self.n) * F.radians(lon - F.lit(self.lon0))
         return rho * F.sin(theta), F.lit(self.rho0) - rho * F.cos(theta)
+
+
+def conic_point_to_lonlat(cone: LambertConic, p: Column) -> Column:
+    """A conic (x, y) struct as a longitude/latitude (x, y) struct."""
+    lon, lat = cone.inverse(p["x"], p["y"])
+    return F.struct(lon.alias("x"), lat.alias("y"))
+
+
+def rings_to_web_mercator(geometry: Column, source: LambertConic | None = None) -> Column:
+    """Every vertex of an array of rings in web mercator, from longitude/latitude
+    (``source`` None) or from a Lambert conformal conic."""
+    if source is None:
+        return mercator_rings(geometry)
+    return F.transform(geometry, lambda ring: F.transform(
+        ring, lambda p: mercator_point(conic_point_to_lonlat(source, p))))

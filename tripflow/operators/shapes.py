@@ -30,6 +30,11 @@ def web_mercator_vertices(shapes: DataFrame) -> DataFrame:
                     G.mercator_x(F.col("p.x")).alias("x"), G.mercator_y(F.col("p.y")).alias("y"))
 
 
+def to_web_mercator(shapes: DataFrame, source: G.LambertConic | None = None) -> DataFrame:
+    """Shapes with ``geometry`` reprojected to web mercator from longitude/latitude or a conic."""
+    return shapes.withColumn("geometry", G.rings_to_web_mercator(F.col("geometry"), source))
+
+
 def ring_table(shapes: DataFrame, project: bool = True) -> DataFrame:
     """One row per ring with its signed area and centroid (optionally in web mercator)."""
     geom = G.mercator_rings(F.col("geometry")) if project else F.col("geometry")
