@@ -164,15 +164,25 @@ def merge_bronze(store: TableStore, months: list[str]) -> DataFrame:
 
 
 def merge_silver(store: TableStore, months: list[str] | None) -> None:
-    """Append silver rows derived from bronze whose pair silver lacks.
+    """Append silver rows derived from bronze for merge keys that silver lacks.
 
     Fed from bronze rather than from the rows just inserted, so a rerun after
     a stop between the bronze and silver merges repairs silver without
-    duplicates.  ``months=None`` compares the whole history.
+    duplicates.  With ``months`` the candidates are the staged batch's keys
+    that silver lacks (only those can be new in bronze, including on a
+    replay), looked up in the touched months: the work follows the batch,
+    not the history.  ``months=None`` compares the whole history instead.
     """
     bronze = read_layer(store, BRONZE, TRIPS, months)
-    silver = read_layer(store, SILVER, TRIPS, months)
-    new = unmatched_rows(silver_trips(bronze), silver, SILVER_KEY)
+    silver_keys = read_layer(store, SILVER, TRIPS, months).select(
+        *[F.col(s).alias(m) for s, m in zip(SILVER_KEY, MERGE_KEY)])
+    if months is None:
+        candidates = bronze
+    else:
+        staged_keys = store.read(BRONZE, STAGE).select(*MERGE_KEY)
+        missing = unmatched_rows(staged_keys.distinct(), silver_keys, MERGE_KEY)
+        candidates = bronze.join(missing, MERGE_KEY, "left_semi")
+    new = silver_trips(unmatched_rows(candidates, silver_keys, MERGE_KEY))
     _write_months(store, new, SILVER, TRIPS, "pickup_datetime", mode="append")
 
 
