@@ -13,7 +13,7 @@ from tripflow.functions import metrics as M
 
 from tripflow.operators.cleaning import drop_incomplete
 from tripflow.operators.layers import gold_trips, silver_trips
-from tripflow.operators.merge import unmatched_rows
+from tripflow.operators.merge import scope_to_dates, unmatched_rows
 from tripflow.schemas import MERGE_KEY, SILVER_KEY, validate_trip_schema
 from tripflow.sources.tables import TableStore, read_source
 
@@ -158,7 +158,8 @@ def merge_bronze(store: TableStore, months: list[str]) -> DataFrame:
     """
     staged = store.read(BRONZE, STAGE)
     bronze = read_layer(store, BRONZE, TRIPS, months)
-    new = unmatched_rows(staged, bronze, MERGE_KEY).select(*bronze.columns)
+    bronze_keys = scope_to_dates(bronze.select(*MERGE_KEY), staged, MERGE_KEY[0])
+    new = unmatched_rows(staged, bronze_keys, MERGE_KEY).select(*bronze.columns)
     _write_months(store, new, BRONZE, TRIPS, "lpep_pickup_datetime", mode="append")
     return new
 
@@ -180,6 +181,7 @@ def merge_silver(store: TableStore, months: list[str] | None) -> None:
         candidates = bronze
     else:
         staged_keys = store.read(BRONZE, STAGE).select(*MERGE_KEY)
+        silver_keys = scope_to_dates(silver_keys, staged_keys, MERGE_KEY[0])
         missing = unmatched_rows(staged_keys.distinct(), silver_keys, MERGE_KEY)
         candidates = bronze.join(missing, MERGE_KEY, "left_semi")
     new = silver_trips(unmatched_rows(candidates, silver_keys, MERGE_KEY))
