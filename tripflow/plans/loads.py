@@ -178,13 +178,13 @@ def merge_silver(store: TableStore, months: list[str] | None) -> None:
     silver_keys = read_layer(store, SILVER, TRIPS, months).select(
         *[F.col(s).alias(m) for s, m in zip(SILVER_KEY, MERGE_KEY)])
     if months is None:
-        candidates = bronze
+        new_rows = unmatched_rows(bronze, silver_keys, MERGE_KEY)
     else:
         staged_keys = store.read(BRONZE, STAGE).select(*MERGE_KEY)
         silver_keys = scope_to_dates(silver_keys, staged_keys, MERGE_KEY[0])
         missing = unmatched_rows(staged_keys.distinct(), silver_keys, MERGE_KEY)
-        candidates = bronze.join(missing, MERGE_KEY, "left_semi")
-    new = silver_trips(unmatched_rows(candidates, silver_keys, MERGE_KEY))
+        new_rows = bronze.join(missing, MERGE_KEY, "left_semi")
+    new = silver_trips(new_rows)
     _write_months(store, new, SILVER, TRIPS, "pickup_datetime", mode="append")
 
 
