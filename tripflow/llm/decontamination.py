@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.text import WORD_TABLE, merge_spans, replace_column, split_words, utf8
+from tripflow.llm.text import WORD_TABLE, merge_spans, replace_column, small_batches, split_words, utf8
 from tripflow.sources.tables import TableStore
 
 # Words that two texts must share in a row to count as overlap.
@@ -189,7 +189,7 @@ def mark_overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW, *, te
             build_automaton([(item, bytes(body)) for item, body in rows.collect() if body], window))
 
         def scan(batches: Iterator[pa.RecordBatch], automaton=automaton) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 counts, spans, ids = [], batch[overlaps].to_pylist(), batch[overlap_items].to_pylist()
                 for row, body in enumerate(utf8(batch[text])):
                     words = split_words(body or b"")
@@ -227,7 +227,7 @@ def remove_overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     kept = marked.where(overlap_words(prefix) <= max_coverage * F.col(f"{prefix}n_words"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = utf8(batch[text])
             for row, spans in enumerate(batch[f"{prefix}overlaps"].to_pylist()):
                 if spans:

@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.samples import labelled_sample
-from tripflow.llm.text import utf8
+from tripflow.llm.text import small_batches, utf8
 
 # Documents to learn from: at most so many of each language, and in all.
 EXAMPLES_PER_LANGUAGE = 1_000
 EXAMPLES = 4_000
 BUCKETS = 8_192
 DIMENSIONS = 16
-EPOCHS = 30
+STEPS = 1_500
 BATCH = 64
 RATE = 0.5
 # Share of the accepted predictions that should be right.
@@ -69,20 +69,18 @@ def fit_softmax(shares: np.ndarray, targets: np.ndarray, n_labels: int, seed: in
     offsets = np.zeros(n_labels, np.float32)
     # Shares are small; scaled by the number of buckets, steps have a useful size.
     scale = np.float32(np.sqrt(BUCKETS))
-    for epoch in range(EPOCHS):
-        rate = np.float32(RATE * (1 - epoch / EPOCHS))
-        order = rng.permutation(len(shares))
-        for start in range(0, len(order), BATCH):
-            rows = order[start:start + BATCH]
-            inputs = shares[rows] * scale
-            hidden = inputs @ embeddings
-            error = softmax(hidden @ weights + offsets)
-            error[np.arange(len(rows)), targets[rows]] -= 1
-            error /= len(rows)
-            back = error @ weights.T
-            weights -= rate * (hidden.T @ error)
-            offsets -= rate * error.sum(axis=0)
-            embeddings -= rate * (inputs.T @ back)
+    for step in range(STEPS):
+        rate = np.float32(RATE * (1 - step / STEPS))
+        rows = rng.integers(0, len(shares), BATCH)
+        inputs = shares[rows] * scale
+        hidden = inputs @ embeddings
+        error = softmax(hidden @ weights + offsets)
+        error[np.arange(BATCH), targets[rows]] -= 1
+        error /= BATCH
+        steps = (inputs.T @ (error @ weights.T), hidden.T @ error, error.sum(axis=0))
+        # Short texts have few subwords with large shares; long steps are cut so that none overshoots.
+        for values, slope in zip((embeddings, weights, offsets), steps):
+            values -= rate * slope / max(np.float32(1), np.linalg.norm(slope))
     return scale * embeddings @ weights, offsets
 
 
@@ -109,7 +107,7 @@ def train_languages(docs: DataFrame, examples: int = EXAMPLES, per_language: int
     chosen = labelled_sample(docs.select("doc_id", "lang"), "lang", "doc_id", per_language, examples)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = [subword_shares(text).astype(np.float16).tobytes() if has_letter(text) else None
                     for text in utf8(batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(rows, pa.binary())], ["lang", "shares"])
@@ -145,7 +143,7 @@ def identify_language(docs: DataFrame, model: dict) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             names, scores = [], []
             for text in utf8(batch["text"]):
                 if not text or not has_letter(text):

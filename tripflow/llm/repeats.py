@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.text import merge_spans, utf8
+from tripflow.llm.text import merge_spans, small_batches, utf8
 from tripflow.sources.tables import TableStore
 
 # Bytes of a passage; shorter repeats stay.
@@ -133,23 +133,21 @@ def mark_runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def anchor_table(texts: DataFrame, length: int) -> DataFrame:
     """Anchors of all texts: ``anchor``, digest of its passages, and where they stand."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1_000):
-                part = batch.slice(start, 1_000)
-                found, digests = [], []
-                for text in utf8(part["text"]):
-                    anchor, place, first, last = find_anchors(text, length)
-                    found.append((anchor, first << 24 | last - first << 12 | place - first))
-                    digests += [xxhash.xxh3_64_intdigest(text[a:b])
-                                for a, b in zip(first.tolist(), (last + length).tolist())]
-                sizes = [len(anchor) for anchor, _ in found]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([anchor for anchor, _ in found])),
-                     pa.array(np.array(digests, np.uint64).view(np.int64)),
-                     pa.array(np.repeat(part["doc"].to_numpy(), sizes)),
-                     pa.array(np.repeat(part["size"].to_numpy(), sizes)),
-                     pa.array(np.concatenate([spot for _, spot in found]))],
-                    ["anchor", "digest", "doc", "size", "spot"])
+        for batch in small_batches(batches):
+            found, digests = [], []
+            for text in utf8(batch["text"]):
+                anchor, place, first, last = find_anchors(text, length)
+                found.append((anchor, first << 24 | last - first << 12 | place - first))
+                digests += [xxhash.xxh3_64_intdigest(text[a:b])
+                            for a, b in zip(first.tolist(), (last + length).tolist())]
+            sizes = [len(anchor) for anchor, _ in found]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([anchor for anchor, _ in found])),
+                 pa.array(np.array(digests, np.uint64).view(np.int64)),
+                 pa.array(np.repeat(batch["doc"].to_numpy(), sizes)),
+                 pa.array(np.repeat(batch["size"].to_numpy(), sizes)),
+                 pa.array(np.concatenate([spot for _, spot in found]))],
+                ["anchor", "digest", "doc", "size", "spot"])
 
     return texts.mapInArrow(scan, "anchor long, digest long, doc long, size int, spot long")
 
@@ -191,7 +189,7 @@ def count_passages(stretches: DataFrame, length: int) -> DataFrame:
     For anchors so common that their stretches should not meet in one task.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for row in batch.to_pylist():
                 body = row["body"]
                 starts = range(len(body) - length + 1)
@@ -229,7 +227,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, common: int = COMMON,
     spans = spots.where("not mixed").select("doc", "size", first.alias("start"), (last + length).alias("end"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc, size, body, marks in zip(batch["doc"].to_pylist(), batch["size"].to_pylist(),
                                               utf8(batch["text"]), batch["marks"].to_pylist()):
@@ -256,7 +254,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, common: int = COMMON,
     removed = spans.groupBy("doc", "size").agg(F.collect_list(F.struct("start", "end")).alias("found"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             kept, gone = utf8(batch["text"]), []
             for row, found in enumerate(batch["found"].to_pylist()):
                 runs = merge_spans([[span["start"], span["end"]] for span in found or ()])

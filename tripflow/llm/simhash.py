@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import connected_components
-from tripflow.llm.text import utf8
+from tripflow.llm.text import small_batches, utf8
 from tripflow.sources.tables import TableStore
 
 SHINGLE_WORDS = 4
@@ -175,7 +175,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     fingerprint 0 and are linked like any other.
     """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             prints = [fingerprint(text or b"", shingle_words) for text in utf8(batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
 
