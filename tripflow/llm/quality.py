@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.samples import labelled_sample
-from tripflow.llm.text import utf8
+from tripflow.llm.text import small_batches, utf8
 
 # Labelled documents that vote: at most so many of each label.
 EXAMPLES_PER_LABEL = 4_096
@@ -68,7 +68,7 @@ def fit_examples(terms: np.ndarray, labels: np.ndarray) -> dict:
     """Latent dimensions of the examples' term counts, and the examples' places in them."""
     rarity = np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0))).astype(np.float32) + 1
     weighted = unit_rows(terms * rarity)
-    _, directions = np.linalg.eigh(weighted.T.astype(np.float64) @ weighted)
+    _, directions = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))
     axes = rarity[:, None] * directions[:, :-DIMENSIONS - 1:-1].astype(np.float32)
     return {"axes": axes, "vectors": unit_rows(terms @ axes), "labels": labels.astype(np.float32)}
 
@@ -95,17 +95,23 @@ def train_examples(docs: DataFrame, labels: DataFrame, label: str = "quality",
                              per_label, 2 * per_label)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [term_counts(text or b"").tobytes() for text in utf8(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["label"], pa.array(rows, pa.binary())], ["label", "terms"])
+        for batch in small_batches(batches):
+            rows = [term_counts(text or b"") for text in utf8(batch["text"])]
+            places = [np.flatnonzero(row) for row in rows]
+            yield pa.RecordBatch.from_arrays(
+                [batch["label"], pa.array([place.astype(np.int32).tobytes() for place in places], pa.binary()),
+                 pa.array([row[place].tobytes() for row, place in zip(rows, places)], pa.binary())],
+                ["label", "places", "counts"])
 
     # The sample's size is fixed, so its ids can be broadcast and its terms collected.
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select(F.col(label).cast("int").alias("label"), "text")
-            .mapInArrow(count, "label int, terms binary").collect())
+            .mapInArrow(count, "label int, places binary, counts binary").collect())
     if not rows:
         raise ValueError("no labelled documents to learn from")
-    terms = np.frombuffer(b"".join(bytes(row.terms) for row in rows), np.float32).reshape(-1, N_TERMS)
+    terms = np.zeros((len(rows), N_TERMS), np.float32)
+    for i, row in enumerate(rows):
+        terms[i, np.frombuffer(row.places, np.int32)] = np.frombuffer(row.counts, np.float32)
     return fit_examples(terms, np.array([row.label for row in rows]))
 
 

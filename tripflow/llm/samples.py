@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+PARTS = 64
+
 
 def labelled_sample(rows: DataFrame, label: str, key: str, per_label: int, total: int) -> DataFrame:
     """At most ``per_label`` rows of each label and ``total`` rows in all.
@@ -13,6 +15,9 @@ def labelled_sample(rows: DataFrame, label: str, key: str, per_label: int, total
     sample.  Rows without a label or key are left out.
     """
     hashed = rows.where(F.col(label).isNotNull() & F.col(key).isNotNull()).withColumn("_hash", F.xxhash64(key))
+    # A common label is ranked in parts first, so that no task sees all of its rows.
+    part = F.row_number().over(Window.partitionBy(label, F.pmod("_hash", F.lit(PARTS))).orderBy("_hash", key))
     place = F.row_number().over(Window.partitionBy(label).orderBy("_hash", key))
-    return (hashed.withColumn("_place", place).where(F.col("_place") <= per_label)
+    return (hashed.withColumn("_place", part).where(F.col("_place") <= per_label)
+            .withColumn("_place", place).where(F.col("_place") <= per_label)
             .orderBy("_place", "_hash", key, label).limit(total).drop("_hash", "_place"))
