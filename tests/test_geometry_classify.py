@@ -137,3 +137,19 @@ def test_to_web_mercator_from_conic_equals_from_lonlat(spark):
     for ra, rb in zip(a, b):
         for pa, pb in zip(ra, rb):
             assert pa.x == pytest.approx(pb.x, abs=1e-3) and pa.y == pytest.approx(pb.y, abs=1e-3)
+
+
+def test_zone_without_rings_has_area_zero(spark):
+    from tripflow.operators.shapes import zone_centroids
+    kind = "OBJECTID bigint, LocationID int, geometry array<array<struct<x:double,y:double>>>"
+    got = zone_centroids(spark.createDataFrame([(1, 7, []), (2, 8, None)], kind)).collect()
+    assert sorted(map(tuple, got)) == [(7, 0.0, None, None), (8, 0.0, None, None)]
+
+
+def test_breaks_of_large_close_counts_are_exact():
+    import numpy as np
+    from tripflow.operators.classify import fisher_breaks
+    near = np.array([0, 1, 2, 10, 11, 30, 31, 33])
+    for base in (0, 10**9):
+        ends, error = fisher_breaks(near + base, np.ones(8), 3)
+        assert ends == [2, 4, 7] and abs(error - (2 + 0.5 + 14 / 3)) < 1e-9

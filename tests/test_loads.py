@@ -73,10 +73,11 @@ def test_incremental_load_equals_set_merge_and_replays_cleanly(spark, odd, scrat
     silver = loads.read_layer(store, "silver", "trips")
     assert multiset(silver) == multiset(silver_trips(bronze))
     assert multiset(gold) == multiset(gold_trips(silver, lookup))
-    # replaying every batch appends nothing
+    # replaying every batch changes nothing
+    before = multiset(bronze), multiset(silver)
     loads.incremental_load(uploads, lookup, store)
-    assert loads.read_layer(store, "bronze", "trips").count() == bronze.count()
-    assert loads.read_layer(store, "silver", "trips").count() == silver.count()
+    assert before == (multiset(loads.read_layer(store, "bronze", "trips")),
+                      multiset(loads.read_layer(store, "silver", "trips")))
 
 
 def test_stop_between_bronze_and_silver_is_repaired(spark, sf0001, scratch_dir):
@@ -110,3 +111,15 @@ def test_stored_hourly_revenue_equals_recomputed(spark, sf0001, scratch_dir):
     assert set(got) == set(exp)
     for h, (a, t) in exp.items():
         assert got[h][0] == pytest.approx(a, rel=1e-9) and got[h][1] == pytest.approx(t, rel=1e-9)
+
+
+def test_stop_after_any_step_is_made_up_by_the_next_upload(spark, sf0001, scratch_dir):
+    uploads = read_source(spark, sf0001, "trip_uploads")
+    results = []
+    for step, done in enumerate([dict(silver=False, gold=False), dict(silver=True, gold=False), dict()]):
+        store = TableStore(spark, f"{scratch_dir}/{step}")
+        lookup = loads.load_zone_lookup(read_source(spark, sf0001, "zone_lookup"), store)
+        loads.first_load(read_source(spark, sf0001, "trips"), lookup, store)
+        loads.apply_upload(uploads, 1, store, lookup, **done)
+        results.append(multiset(loads.incremental_load(uploads, lookup, store, batches=[2, 3, 4])))
+    assert results[0] == results[1] == results[2]

@@ -62,29 +62,36 @@ def test_stream_quality_equals_batch(spark, sf0001):
     assert multiset(got) == multiset(exp)
 
 
-def test_upload_landing_out_of_order_stops_the_load(spark, sf0001, scratch_dir):
-    import pytest
-    from tripflow.streaming.ingest import UploadOrderError
-    uploads = read_source(spark, sf0001, "trip_uploads")
-    flat = os.path.join(scratch_dir, "flat")
-    for k in (2, 3):
-        uploads.where(F.col("upload_id") == k).coalesce(1).write.parquet(f"{scratch_dir}/p{k}")
-    lookup = read_source(spark, sf0001, "zone_lookup")
-    store = TableStore(spark, os.path.join(scratch_dir, "store"))
-    gold_lookup = loads.load_zone_lookup(lookup, store)
-    loads.first_load(read_source(spark, sf0001, "trips"), gold_lookup, store)
-    os.makedirs(flat)
+def loaded(spark, folder, root):
+    """A store after the first load, and its lookup."""
+    store = TableStore(spark, root)
+    lookup = loads.load_zone_lookup(read_source(spark, folder, "zone_lookup"), store)
+    loads.first_load(read_source(spark, folder, "trips"), lookup, store)
+    return store, lookup
 
-    def publish(k):
-        part = f"{scratch_dir}/p{k}"
-        name = [f for f in os.listdir(part) if f.endswith(".parquet")][0]
-        os.link(f"{part}/{name}", f"{flat}/trip_uploads_{k}.parquet")
 
-    publish(2)
-    publish(3)
-    stream_ingest(spark, flat, store, gold_lookup, uploads.schema, max_files_per_trigger=1)
-    uploads.where(F.col("upload_id") == 1).coalesce(1).write.parquet(f"{scratch_dir}/p1")
-    publish(1)
-    with pytest.raises(Exception) as err:
-        stream_ingest(spark, flat, store, gold_lookup, uploads.schema, max_files_per_trigger=1)
-    assert "landed after upload 3" in str(err.value) or isinstance(err.value, UploadOrderError)
+def test_no_row_is_lost_however_uploads_arrive(spark, sf0001, scratch_dir):
+    uploads = read_source(spark, sf0001, "trip_uploads")
+    store, lookup = loaded(spark, sf0001, f"{scratch_dir}/batch")
+    expected = multiset(loads.incremental_load(uploads, lookup, store))
+    half = F.pmod(F.hash("lpep_pickup_datetime", "PULocationID", "total_amount"), F.lit(2)) == 0
+    arrivals = {
+        # every file holds rows of all uploads
+        "mixed": [uploads.where(half), uploads.where(~half)],
+        "out of order": [uploads.where("upload_id in (2, 3)"), uploads.where("upload_id = 4 or upload_id = 1")],
+    }
+    for name, parts in arrivals.items():
+        store, lookup = loaded(spark, sf0001, f"{scratch_dir}/{name}")
+        folder = f"{scratch_dir}/{name} arrivals"
+        for part in parts:
+            part.coalesce(1).write.mode("append").parquet(folder)
+            gold = stream_ingest(spark, folder, store, lookup, uploads.schema, max_files_per_trigger=1)
+        assert multiset(gold) == expected, name
+
+
+def test_a_table_of_part_files_streams_like_a_single_file(spark, sf0001, scratch_dir):
+    for name in ("trips", "trip_uploads", "zone_lookup"):
+        read_source(spark, sf0001, name).repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    assert multiset(jobs.stream_zone_demand_windows(spark, scratch_dir)) == multiset(
+        jobs.stream_zone_demand_windows(spark, sf0001))
+    assert multiset(jobs.trips_stream_ingest(spark, scratch_dir)) == multiset(jobs.trips_stream_ingest(spark, sf0001))

@@ -107,3 +107,8 @@ def bin_values(value: Column, edges) -> Column:
         label = F.lit(f"[{lo}, {hi})")
         out = F.when(cond, label) if out is None else out.when(cond, label)
     return out if out is not None else F.lit(None).cast("string")
+
+
+def exact_sum(amount: str) -> Column:
+    """Sum of an amount of money in whole cents; equal sums compare as equal."""
+    return F.sum(F.col(amount).cast("decimal(18,2)"))

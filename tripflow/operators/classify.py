@@ -9,6 +9,8 @@ are at most sqrt(2N) + 1 distinct values, so the per-group dynamic program
 from __future__ import annotations
 
 import sys
+from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -17,8 +19,6 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.python import ship_by_value
 
-_REL_TOL = 1e-9
-
 
 def fisher_breaks(values: np.ndarray, weights: np.ndarray, k: int):
     """Optimal classes of sorted distinct ``values`` with multiplicities ``weights``.
@@ -29,21 +29,21 @@ def fisher_breaks(values: np.ndarray, weights: np.ndarray, k: int):
     """
     m = len(values)
     k = max(1, min(k, m))
-    w = weights.astype(float)
-    x = values.astype(float)
-    cw = np.concatenate([[0.0], np.cumsum(w)])
-    cx = np.concatenate([[0.0], np.cumsum(w * x)])
-    cxx = np.concatenate([[0.0], np.cumsum(w * x * x)])
+    # Exact fractions: large counts that lie close together would cancel in doubles.
+    w = [int(n) for n in weights]
+    x = [Fraction(v) for v in values.tolist()]
+    cw = [0, *accumulate(w)]
+    cx = [0, *accumulate(n * v for n, v in zip(w, x))]
+    cxx = [0, *accumulate(n * v * v for n, v in zip(w, x))]
 
     def sse(i, j):  # values i..j inclusive
-        n = cw[j + 1] - cw[i]
         s = cx[j + 1] - cx[i]
-        return max(0.0, (cxx[j + 1] - cxx[i]) - s * s / n)
+        return cxx[j + 1] - cxx[i] - Fraction(s * s, cw[j + 1] - cw[i])
 
     inf = float("inf")
     # g[c][i]: least error of splitting values i..m-1 into c classes
-    g = np.full((k + 1, m + 1), inf)
-    g[0][m] = 0.0
+    g = [[inf] * (m + 1) for _ in range(k + 1)]
+    g[0][m] = 0
     for c in range(1, k + 1):
         for i in range(m - 1, -1, -1):
             best = inf
@@ -63,7 +63,7 @@ def fisher_breaks(values: np.ndarray, weights: np.ndarray, k: int):
             if rest == inf:
                 continue
             v = sse(i, j) + rest
-            if v <= target + _REL_TOL * max(1.0, abs(target)):
+            if v == target:
                 ends.append(j)
                 i = j + 1
                 break

@@ -10,23 +10,14 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-_PROVEN_SMALL: dict[tuple, bool] = {}
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting that it is within ``max_rows``.
 
     The count runs on the (small) dimension only; beyond the bound the join
     falls back to whatever Spark picks, so a grown dimension never floods
-    executor memory.  A verdict is reused for the same plan over the same
-    input files: written files are immutable and a rewrite creates new ones,
-    so a changed table is counted again.
+    executor memory.
     """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    small = _PROVEN_SMALL.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _PROVEN_SMALL[key] = small
+    small = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if small else df
 
 

@@ -60,4 +60,4 @@ def hourly_revenue(silver: DataFrame) -> DataFrame:
     """Mean and total fare per pickup hour of day (revenue is fare only)."""
     return (silver.groupBy(F.hour("pickup_datetime").alias("hour_of_day"))
             .agg(F.avg("fare_amount").alias("avg_fare"),
-                 F.sum("fare_amount").alias("total_revenue")))
+                 M.exact_sum("fare_amount").cast("double").alias("total_revenue")))

@@ -54,12 +54,12 @@ def revenue_by_lookup_zone(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     Trips are summed per pickup id first (at most one row per id reaches the
     join), then matched to the lookup and summed again.
     """
-    per_id = trips.groupBy("pickup_location_id").agg(F.sum("fare_amount").alias("rev"))
+    per_id = trips.groupBy("pickup_location_id").agg(M.exact_sum("fare_amount").alias("rev"))
     dim = bounded_broadcast(lookup.select(F.col("LocationID").cast("bigint").alias("LocationID"),
                                           "Zone"))
     joined = per_id.join(dim, F.col("pickup_location_id").cast("bigint") == F.col("LocationID"),
                          "left")
-    return joined.groupBy("LocationID", "Zone").agg(F.sum("rev").alias("total_revenue"))
+    return joined.groupBy("LocationID", "Zone").agg(F.sum("rev").cast("double").alias("total_revenue"))
 
 
 def top_revenue_zones(revenue: DataFrame, k: int = 10) -> DataFrame:
@@ -70,7 +70,7 @@ def top_revenue_zones(revenue: DataFrame, k: int = 10) -> DataFrame:
 
 def top_revenue_locations(gold: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` trip pickup ids with most revenue, no lookup; NULL ids form one group."""
-    rev = gold.groupBy("pickup_location_id").agg(F.sum("fare_amount").alias("total_revenue"))
+    rev = gold.groupBy("pickup_location_id").agg(M.exact_sum("fare_amount").cast("double").alias("total_revenue"))
     order = [F.desc("total_revenue"), F.asc_nulls_last("pickup_location_id")]
     return ranked(rev, order, k).select("rank", "pickup_location_id", "total_revenue")
 
@@ -199,7 +199,7 @@ def monthly_zone_revenue(gold: DataFrame) -> DataFrame:
     """Revenue per (month, pickup id) with share of the month and rank within it."""
     agg = (gold.where(F.col("pickup_location_id").isNotNull())
            .groupBy(F.date_format("pickup_date", "yyyy-MM").alias("month"), "pickup_location_id")
-           .agg(F.sum("fare_amount").alias("revenue"), F.count(F.lit(1)).alias("trips")))
+           .agg(M.exact_sum("fare_amount").cast("double").alias("revenue"), F.count(F.lit(1)).alias("trips")))
     month = Window.partitionBy("month")
     total = F.sum("revenue").over(month)
     return agg.select(

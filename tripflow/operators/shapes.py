@@ -38,7 +38,7 @@ def to_web_mercator(shapes: DataFrame, source: G.LambertConic | None = None) ->
 def ring_table(shapes: DataFrame, project: bool = True) -> DataFrame:
     """One row per ring with its signed area and centroid (optionally in web mercator)."""
     geom = G.mercator_rings(F.col("geometry")) if project else F.col("geometry")
-    rings = shapes.select("OBJECTID", "LocationID", F.posexplode(geom).alias("ring", "pts"))
+    rings = shapes.select("OBJECTID", "LocationID", F.posexplode_outer(geom).alias("ring", "pts"))
     return rings.select("OBJECTID", "LocationID", "ring", G.ring_moments(F.col("pts")).alias("m"))
 
 
@@ -46,13 +46,13 @@ def zone_centroids(shapes: DataFrame, project: bool = True) -> DataFrame:
     """Area and area-weighted centroid per LocationID, all its rows together.
 
     Outer rings add their absolute area and holes subtract theirs, whatever
-    the ring orientation.  A zone whose net area is 0 gets a NULL centroid.
+    the ring orientation.  A zone whose net area is 0, or that has no rings, gets area 0 and a NULL centroid.
     """
     rings = ring_table(shapes.where(F.col("LocationID").isNotNull()), project)
     w = F.when(F.col("ring") == 0, F.abs("m.area")).otherwise(-F.abs("m.area"))
     weighted = rings.select("LocationID", w.alias("w"),
                             (w * F.col("m.cx")).alias("wx"), (w * F.col("m.cy")).alias("wy"))
-    agg = weighted.groupBy("LocationID").agg(F.sum("w").alias("area"), F.sum("wx").alias("sx"),
+    agg = weighted.groupBy("LocationID").agg(F.coalesce(F.sum("w"), F.lit(0.0)).alias("area"), F.sum("wx").alias("sx"),
                                              F.sum("wy").alias("sy"))
     return agg.select(F.col("LocationID").cast("int").alias("LocationID"), "area",
                       F.when(F.col("area") != 0, F.col("sx") / F.col("area")).alias("centroid_x"),

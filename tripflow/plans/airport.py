@@ -187,6 +187,9 @@ def airport_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "airport_pickup_choropleth": choropleth(spark, data_dir, cohort),
         "zone_overview_map": zone_overview(spark, data_dir, top_revenue_pickup_zones(spark, data_dir)),
         "zone_centroids": shapes.zone_centroids(shp),
+        "zone_attributes": zone_attributes_job(spark, data_dir),
+        "airport_zones_by_name": airport_zones_by_name(spark, data_dir),
+        "zone_map_rendering_data": zone_map_rendering_data(spark, data_dir),
     }
     manifest = []
     for name, df in tables.items():

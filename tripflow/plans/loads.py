@@ -1,11 +1,18 @@
 """Layered loads: zone lookup, full trip load and incremental upload merges.
 
-Trip tables in the store are partitioned by pickup month (``_month``) so
-that a merge only scans the months a batch touches; readers drop that column.
+Trip tables in the store are partitioned by the upload that brought each row
+(``_upload``, 0 for the first load), the version of that part (``_version``) and
+pickup month (``_month``); readers drop these columns.  Loading an upload replaces
+its own part only.  Silver and gold are derived part by part from the layer
+below, for every part whose version they lack, so whatever a stopped run left
+undone is made up by the next one, whichever upload that loads.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,46 +21,59 @@ from tripflow.functions import metrics as M
 from tripflow.operators.cleaning import drop_incomplete
 from tripflow.operators.layers import gold_trips, silver_trips
 from tripflow.operators.merge import scope_to_dates, unmatched_rows
-from tripflow.schemas import MERGE_KEY, SILVER_KEY, validate_trip_schema
+from tripflow.schemas import MERGE_KEY, validate_trip_schema
 from tripflow.sources.tables import TableStore, read_source
 
-MONTH = "_month"
+UPLOAD, VERSION, MONTH = "_upload", "_version", "_month"
+FIRST_LOAD = 0
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 TRIPS, STAGE, HOURLY, LOOKUP = "trips", "stage_trips", "hourly_revenue", "zone_lookup"
-HOURLY_STATE = "hourly_revenue_by_month"
+HOURLY_STATE = "hourly_revenue_by_upload"
 
 
 class ZoneLookupError(ValueError):
     """The zone lookup has a NULL or repeated LocationID."""
 
 
-def _with_month(df: DataFrame, ts: str) -> DataFrame:
-    return df.withColumn(MONTH, M.month_of(F.col(ts)))
-
-
-def read_layer(store: TableStore, layer: str, name: str, months: list[str] | None = None) -> DataFrame:
-    """A stored trip table without its month column, optionally pruned to ``months``."""
-    df = store.read(layer, name)
-    if months is not None:
-        df = df.where(F.col(MONTH).isin(months))
-    return df.drop(MONTH)
+def read_layer(store: TableStore, layer: str, name: str) -> DataFrame:
+    """A stored trip table without the columns that part it."""
+    return store.read(layer, name).drop(UPLOAD, VERSION, MONTH)
 
 
-def _write_months(store: TableStore, df: DataFrame, layer: str, name: str, ts: str,
-                  mode: str = "overwrite") -> None:
-    """Write a trip table partitioned by pickup month, rows sorted by pickup time in each file.
+def _write_part(store: TableStore, df: DataFrame, layer: str, name: str, upload_id: int, version: str,
+                ts: str | None = None) -> None:
+    """Replace one upload's part of a table, or the whole table by the first load.
 
-    The partitioned writer sorts each task's rows by month anyway; adding the
-    pickup time to that sort costs no shuffle and gives files whose Parquet
-    min/max statistics let later time filters skip row groups.
+    With ``ts``, rows are parted by pickup month too: the rebalance gathers each month in a few
+    files and splits large ones, and sorted rows let later time filters skip row groups.
     """
-    df = _with_month(df, ts).sortWithinPartitions(MONTH, ts)
-    writer = df.write.format(store.fmt).partitionBy(MONTH)
-    if mode == "dynamic":
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    path, parts = store.path(layer, name), [VERSION]
+    df = df.withColumn(VERSION, F.lit(version))
+    if ts:
+        parts.append(MONTH)
+        df = df.withColumn(MONTH, M.month_of(F.col(ts))).hint("rebalance", F.col(MONTH)).sortWithinPartitions(MONTH, ts)
+    if upload_id == FIRST_LOAD:
+        df, parts = df.withColumn(UPLOAD, F.lit(upload_id)), [UPLOAD, *parts]
     else:
-        writer = writer.mode(mode)
-    writer.save(store.path(layer, name))
+        path = f"{path}/{UPLOAD}={upload_id}"
+    df.write.format(store.fmt).mode("overwrite").partitionBy(*parts).save(path)
+
+
+def part_versions(store: TableStore, layer: str, name: str) -> dict[int, str]:
+    """Version of each upload's part of a table; parts without rows are not listed."""
+    if not store.exists(layer, name):
+        return {}
+    return dict(store.read(layer, name).select(UPLOAD, VERSION).distinct().collect())
+
+
+def derive_layer(store: TableStore, source: tuple[str, str], target: tuple[str, str],
+                 build: Callable[[DataFrame], DataFrame], ts: str | None = None) -> None:
+    """Bring every part of ``target`` to the version that ``source`` holds."""
+    wanted, held = part_versions(store, *source), part_versions(store, *target)
+    for upload_id in sorted(wanted.keys() | held.keys()):
+        if wanted.get(upload_id) != held.get(upload_id):
+            rows = store.read(*source).where(F.col(UPLOAD) == upload_id).drop(UPLOAD, VERSION, MONTH)
+            _write_part(store, build(rows), *target, upload_id, wanted.get(upload_id, "none"), ts)
 
 
 # ---------------------------------------------------------------- zone lookup
@@ -85,6 +105,12 @@ def load_zone_lookup(lookup: DataFrame, store: TableStore) -> DataFrame:
 
 # ---------------------------------------------------------------- full load
 
+def load_bronze(raw: DataFrame, store: TableStore) -> None:
+    """Replace bronze by the complete rows of one raw trip table, once its schema is checked."""
+    validate_trip_schema(raw.schema)
+    _write_part(store, drop_incomplete(raw), BRONZE, TRIPS, FIRST_LOAD, uuid.uuid4().hex, "lpep_pickup_datetime")
+
+
 def first_load(raw: DataFrame, lookup: DataFrame, store: TableStore) -> DataFrame:
     """Replace bronze, silver, hourly revenue and gold from one raw trip table.
 
@@ -92,44 +118,32 @@ def first_load(raw: DataFrame, lookup: DataFrame, store: TableStore) -> DataFram
     previous step's stored table, so a rerun on the same input rebuilds the
     same tables and repairs a run stopped midway.
     """
-    validate_trip_schema(raw.schema)
-    _write_months(store, drop_incomplete(raw), BRONZE, TRIPS, "lpep_pickup_datetime")
-    bronze = read_layer(store, BRONZE, TRIPS)
-    _write_months(store, silver_trips(bronze), SILVER, TRIPS, "pickup_datetime")
-    return rebuild_gold(store, lookup)
+    load_bronze(raw, store)
+    refresh_silver(store)
+    return refresh_gold(store, lookup)
 
 
-def refresh_hourly_revenue(store: TableStore, months: list[str] | None = None) -> DataFrame:
-    """Replace the hourly revenue table, recomputing only ``months`` of its state.
+def refresh_silver(store: TableStore) -> None:
+    """Derive silver for every part of bronze that silver lacks or holds in an older version."""
+    derive_layer(store, (BRONZE, TRIPS), (SILVER, TRIPS), silver_trips, "pickup_datetime")
 
-    The state holds (month, hour, fare count, fare sum) per pickup month; the
-    touched months are recomputed from silver (dynamic partition overwrite)
-    and the 24-row table is summed from the state.  Recomputing rather than
-    adding deltas keeps a rerun after a stop exact.
+
+def _hourly_sums(silver: DataFrame) -> DataFrame:
+    return silver.groupBy(F.hour("pickup_datetime").alias("hour_of_day")).agg(
+        F.count("fare_amount").alias("n"), M.exact_sum("fare_amount").alias("fare_sum"))
+
+
+def refresh_gold(store: TableStore, lookup: DataFrame) -> DataFrame:
+    """Derive gold and hourly revenue for every part of silver that they lack; returns gold.
+
+    Hourly revenue is summed from one small state of counts and sums per upload.
     """
-    scope = read_layer(store, SILVER, TRIPS, months)
-    state = scope.groupBy(M.month_of(F.col("pickup_datetime")).alias(MONTH),
-                          F.hour("pickup_datetime").alias("hour_of_day")).agg(
-        F.count("fare_amount").alias("n"), F.sum("fare_amount").alias("fare_sum"))
-    writer = state.write.format(store.fmt).partitionBy(MONTH).mode("overwrite")
-    if months is not None:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.save(store.path(GOLD, HOURLY_STATE))
+    derive_layer(store, (SILVER, TRIPS), (GOLD, HOURLY_STATE), _hourly_sums)
     hourly = (store.read(GOLD, HOURLY_STATE).groupBy("hour_of_day")
-              .agg((F.sum("fare_sum") / F.sum("n")).alias("avg_fare"),
-                   F.sum("fare_sum").alias("total_revenue")))
-    return store.overwrite(hourly, GOLD, HOURLY)
-
-
-def rebuild_gold(store: TableStore, lookup: DataFrame, months: list[str] | None = None) -> DataFrame:
-    """Replace hourly revenue and gold, recomputing only ``months`` (all if None)."""
-    refresh_hourly_revenue(store, months)
-    scope = read_layer(store, SILVER, TRIPS, months)
-    gold = gold_trips(scope, lookup).withColumn(MONTH, F.date_format("pickup_date", "yyyy-MM"))
-    writer = gold.write.format(store.fmt).partitionBy(MONTH).mode("overwrite")
-    if months is not None:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.save(store.path(GOLD, TRIPS))
+              .agg((F.sum("fare_sum").cast("double") / F.sum("n")).alias("avg_fare"),
+                   F.sum("fare_sum").cast("double").alias("total_revenue")))
+    store.overwrite(hourly, GOLD, HOURLY)
+    derive_layer(store, (SILVER, TRIPS), (GOLD, TRIPS), lambda silver: gold_trips(silver, lookup), "pickup_date")
     return read_layer(store, GOLD, TRIPS)
 
 
@@ -149,43 +163,27 @@ def staged_months(store: TableStore) -> list[str]:
     return sorted(r["m"] for r in rows)
 
 
-def merge_bronze(store: TableStore, months: list[str]) -> DataFrame:
-    """Append staged rows whose (pickup, dropoff) pair bronze lacks; never update.
+def merge_bronze(store: TableStore, upload_id: int) -> None:
+    """Make the staged rows this upload's part of bronze, by an insert-only merge.
 
-    Only the bronze months the batch touches are scanned (partition pruning);
-    that is exact because the pickup time is part of the key.  Replaying a
-    batch appends nothing.
+    Staged rows go in if no earlier upload has their (pickup, dropoff) pair.  If later
+    uploads were loaded before, their rows with such a pair go out, as if all had come in
+    order.  Only the months that the upload touches are read, which is exact because the
+    pickup time is part of the key.
     """
     staged = store.read(BRONZE, STAGE)
-    bronze = read_layer(store, BRONZE, TRIPS, months)
-    bronze_keys = scope_to_dates(bronze.select(*MERGE_KEY), staged, MERGE_KEY[0])
-    new = unmatched_rows(staged, bronze_keys, MERGE_KEY).select(*bronze.columns)
-    _write_months(store, new, BRONZE, TRIPS, "lpep_pickup_datetime", mode="append")
-    return new
-
-
-def merge_silver(store: TableStore, months: list[str] | None) -> None:
-    """Append silver rows derived from bronze for merge keys that silver lacks.
-
-    Fed from bronze rather than from the rows just inserted, so a rerun after
-    a stop between the bronze and silver merges repairs silver without
-    duplicates.  With ``months`` the candidates are the staged batch's keys
-    that silver lacks (only those can be new in bronze, including on a
-    replay), looked up in the touched months: the work follows the batch,
-    not the history.  ``months=None`` compares the whole history instead.
-    """
-    bronze = read_layer(store, BRONZE, TRIPS, months)
-    silver_keys = read_layer(store, SILVER, TRIPS, months).select(
-        *[F.col(s).alias(m) for s, m in zip(SILVER_KEY, MERGE_KEY)])
-    if months is None:
-        new_rows = unmatched_rows(bronze, silver_keys, MERGE_KEY)
-    else:
-        staged_keys = store.read(BRONZE, STAGE).select(*MERGE_KEY)
-        silver_keys = scope_to_dates(silver_keys, staged_keys, MERGE_KEY[0])
-        missing = unmatched_rows(staged_keys.distinct(), silver_keys, MERGE_KEY)
-        new_rows = bronze.join(missing, MERGE_KEY, "left_semi")
-    new = silver_trips(new_rows)
-    _write_months(store, new, SILVER, TRIPS, "pickup_datetime", mode="append")
+    bronze = store.read(BRONZE, TRIPS)
+    others = bronze.where(F.col(MONTH).isin(staged_months(store)))
+    earlier = scope_to_dates(others.where(F.col(UPLOAD) < upload_id).select(*MERGE_KEY), staged, MERGE_KEY[0])
+    new = unmatched_rows(staged, earlier, MERGE_KEY)
+    later = others.where(F.col(UPLOAD) > upload_id)
+    overtaken = later.join(staged.select(*MERGE_KEY).distinct(), MERGE_KEY, "left_semi")
+    overtaken = [row[0] for row in overtaken.select(UPLOAD).distinct().collect()]
+    _write_part(store, new, BRONZE, TRIPS, upload_id, uuid.uuid4().hex, "lpep_pickup_datetime")
+    for other in sorted(overtaken):
+        rows = bronze.where(F.col(UPLOAD) == other).drop(UPLOAD, VERSION, MONTH)
+        kept = store.overwrite(unmatched_rows(rows, staged, MERGE_KEY), BRONZE, f"{STAGE}_overtaken")
+        _write_part(store, kept, BRONZE, TRIPS, other, uuid.uuid4().hex, "lpep_pickup_datetime")
 
 
 def upload_ids(uploads: DataFrame) -> list[int]:
@@ -198,12 +196,11 @@ def apply_upload(uploads: DataFrame, upload_id: int, store: TableStore, lookup:
                  silver: bool = True, gold: bool = True) -> None:
     """Stage one batch, merge it into bronze, then silver, then refresh gold."""
     stage_batch(uploads, upload_id, store)
-    months = staged_months(store)
-    merge_bronze(store, months)
+    merge_bronze(store, upload_id)
     if silver:
-        merge_silver(store, months)
+        refresh_silver(store)
     if gold and lookup is not None:
-        rebuild_gold(store, lookup, months)
+        refresh_gold(store, lookup)
 
 
 def incremental_load(uploads: DataFrame, lookup: DataFrame, store: TableStore,
@@ -231,6 +228,7 @@ def zone_lookup_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full load of raw trips into bronze, silver, hourly revenue and gold; returns gold."""
     store, raw, lookup = _sources(spark, data_dir, "trips_first_load")
+    validate_trip_schema(raw.schema)
     gold_lookup = load_zone_lookup(lookup, store)
     return first_load(raw, gold_lookup, store)
 
@@ -244,8 +242,7 @@ def stage_upload_batch(spark: SparkSession, data_dir: str, upload_id: int = 1) -
 def merge_insert_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after merging every upload batch, in order, into the bronze of trips."""
     store, raw, _ = _sources(spark, data_dir, "merge_insert_bronze")
-    validate_trip_schema(raw.schema)
-    _write_months(store, drop_incomplete(raw), BRONZE, TRIPS, "lpep_pickup_datetime")
+    load_bronze(raw, store)
     uploads = read_source(spark, data_dir, "trip_uploads")
     for k in upload_ids(uploads):
         apply_upload(uploads, k, store, None, silver=False, gold=False)
@@ -255,10 +252,8 @@ def merge_insert_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_insert_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver kept current after each bronze merge; equals silver of the final bronze."""
     store, raw, _ = _sources(spark, data_dir, "merge_insert_silver")
-    validate_trip_schema(raw.schema)
-    _write_months(store, drop_incomplete(raw), BRONZE, TRIPS, "lpep_pickup_datetime")
-    _write_months(store, silver_trips(read_layer(store, BRONZE, TRIPS)), SILVER, TRIPS,
-                  "pickup_datetime")
+    load_bronze(raw, store)
+    refresh_silver(store)
     uploads = read_source(spark, data_dir, "trip_uploads")
     for k in upload_ids(uploads):
         apply_upload(uploads, k, store, None, silver=True, gold=False)
@@ -271,6 +266,7 @@ def merge_insert_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load, then every upload batch through staging, merges and gold; returns gold."""
     store, raw, lookup = _sources(spark, data_dir, "trips_incremental_load")
+    validate_trip_schema(raw.schema)
     gold_lookup = load_zone_lookup(lookup, store)
     first_load(raw, gold_lookup, store)
     return incremental_load(read_source(spark, data_dir, "trip_uploads"), gold_lookup, store)

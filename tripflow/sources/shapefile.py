@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.python import ship_by_value
 
 POLYGON = 5
-NULL_SHAPE = 0
+
 SIBLINGS = ("shp", "shx", "dbf", "prj")
 HEADER = 100
 
@@ -53,8 +53,6 @@ def _read_at(f, offset: int, size: int) -> bytes:
 def decode_polygon(content: bytes, record: int) -> list[list[tuple[float, float]]]:
     """Rings of one polygon record's content (shape type onwards)."""
     shape_type = struct.unpack_from("<i", content, 0)[0]
-    if shape_type == NULL_SHAPE:
-        return []
     if shape_type != POLYGON:
         raise ShapefileError(f"record {record} has shape type {shape_type}, not a polygon")
     num_parts, num_points = struct.unpack_from("<ii", content, 36)
@@ -128,7 +126,7 @@ def read_shapefiles(spark: SparkSession, folder: str, records_per_task: int = 20
     Fails when a set lacks one of its .shp, .shx, .dbf or .prj files.
     """
     ship_by_value(sys.modules[__name__])
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.{shp,shx,dbf,prj}")
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.{[sS][hH][pP],[sS][hH][xX],[dD][bB][fF],[pP][rR][jJ]}")
                .load(folder).select("path", "length"))
     named = listing.select(
         F.regexp_extract("path", r"([^/]+)\.[A-Za-z]+$", 1).alias("stem"),

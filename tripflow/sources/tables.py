@@ -21,8 +21,8 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job tables.
 
-    Uses ``spark.checkpoint.dir`` when the session names one, else the SQL
-    warehouse directory.
+    Named by ``spark.checkpoint.dir``.  Without one, jobs that write fail: a folder
+    of one machine would lose what other executors wrote.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -30,7 +30,7 @@ def shared_dir(spark: SparkSession) -> str:
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
         return sc_dir.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
 
 
 class TableStore:

@@ -2,12 +2,11 @@
 
 Micro-batches land first: each one's cleaned rows are written to
 ``landing/upload_id=k/batch=<id>`` with overwrite, so a replayed micro-batch
-rewrites the same files and nothing is counted twice.  Uploads are then
-merged whole and in ascending order, exactly as the batch loads merge them:
-an upload is merged once a later upload has started to arrive (uploads land
-in order), and the stream's end merges the rest.  Merged upload ids are
-logged after their merge; a merge repeated after a stop appends nothing,
-because merges are anti joins on the key.
+rewrites the same files and nothing is counted twice.  Uploads are then merged
+exactly as the batch loads merge them.  While the stream runs, an upload is merged
+once a later one has started to arrive; the end of the input merges the rest.  An
+upload of which more rows land later, or that lands after later uploads, is merged
+again with all its rows.
 """
 
 from __future__ import annotations
@@ -22,16 +21,17 @@ from tripflow.sources.tables import TableStore
 
 LANDING = ("stream", "landing")
 MERGED = ("stream", "merged_uploads")
-UPLOAD_PATTERN = "trip_uploads*.parquet"
 
 
-def upload_stream(spark: SparkSession, data_dir: str, schema, pattern: str = UPLOAD_PATTERN,
+def upload_stream(spark: SparkSession, path: str, schema,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Upload files in ``data_dir`` matching ``pattern`` as a streaming DataFrame."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Upload rows arriving at ``path``, a Parquet file or a folder of them, as a stream."""
+    if not spark.read.schema(schema).parquet(path).inputFiles():
+        raise FileNotFoundError(f"no upload files in {path}")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(path)
 
 
 def land_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
@@ -42,16 +42,19 @@ def land_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
      .partitionBy("upload_id", "batch").save(store.path(*LANDING)))
 
 
-def landed_uploads(store: TableStore) -> list[int]:
+def landed_uploads(store: TableStore) -> dict[int, int]:
+    """Number of micro-batches that brought rows of each upload."""
     if not store.exists(*LANDING):
-        return []
-    return sorted(r[0] for r in store.read(*LANDING).select("upload_id").distinct().collect())
+        return {}
+    parts = store.read(*LANDING).select("upload_id", "batch").distinct()
+    return dict(parts.groupBy("upload_id").count().collect())
 
 
-def merged_uploads(store: TableStore) -> set[int]:
+def merged_uploads(store: TableStore) -> dict[int, int]:
+    """Number of micro-batches that each upload had when it was last merged."""
     if not store.exists(*MERGED):
-        return set()
-    return {r[0] for r in store.read(*MERGED).collect()}
+        return {}
+    return dict(store.read(*MERGED).groupBy("upload_id").agg(F.max("batches")).collect())
 
 
 def landed_rows(store: TableStore) -> DataFrame:
@@ -59,42 +62,31 @@ def landed_rows(store: TableStore) -> DataFrame:
     return store.read(*LANDING).drop("batch")
 
 
-def merge_landed(store: TableStore, lookup: DataFrame, upload_id: int) -> None:
-    """Merge one whole landed upload into bronze and silver and refresh gold."""
+def merge_landed(store: TableStore, lookup: DataFrame, upload_id: int, batches: int) -> None:
+    """Merge all landed rows of one upload into bronze and bring silver and gold up to date."""
     rows = landed_rows(store).where(F.col("upload_id") == upload_id).drop("upload_id")
     store.overwrite(rows, loads.BRONZE, loads.STAGE)
-    months = loads.staged_months(store)
-    loads.merge_bronze(store, months)
-    loads.merge_silver(store, months)
-    loads.rebuild_gold(store, lookup, months)
-    log = store.spark.createDataFrame([(upload_id,)], "upload_id bigint")
+    loads.merge_bronze(store, upload_id)
+    loads.refresh_silver(store)
+    loads.refresh_gold(store, lookup)
+    log = store.spark.createDataFrame([(upload_id, batches)], "upload_id bigint, batches bigint")
     store.append(log, *MERGED)
 
 
-class UploadOrderError(RuntimeError):
-    """An upload landed after a later upload had already been merged."""
-
-
 def merge_ready(store: TableStore, lookup: DataFrame, final: bool) -> None:
-    """Merge, in ascending order, every landed upload that is complete and not yet merged.
+    """Merge, in ascending order, every upload that has landed rows not merged yet.
 
-    An upload that lands after a later one was merged cannot be merged in
-    order any more (bronze is append-only), so that stops the load.
+    Unless ``final``, the latest upload waits, as it is likely still arriving.
     """
-    landed = landed_uploads(store)
-    done = merged_uploads(store)
-    late = [k for k in landed if k not in done and done and k < max(done)]
-    if late:
-        raise UploadOrderError(f"uploads {late} landed after upload {max(done)} was merged")
-    ready = landed if final else landed[:-1]
-    for k in ready:
-        if k not in done:
-            merge_landed(store, lookup, k)
-
-
-def stream_ingest(spark: SparkSession, data_dir: str, store: TableStore, lookup: DataFrame,
+    landed, merged = landed_uploads(store), merged_uploads(store)
+    for upload_id in sorted(landed)[:None if final else -1]:
+        if landed[upload_id] != merged.get(upload_id):
+            merge_landed(store, lookup, upload_id, landed[upload_id])
+
+
+def stream_ingest(spark: SparkSession, path: str, store: TableStore, lookup: DataFrame,
                   schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream all available upload rows into the store's layers; returns the final gold.
+    """Stream all upload rows available at ``path`` into the store's layers; returns the final gold.
 
     Progress lives in the stream checkpoint and the landing/merge tables of
     ``store``; calling this again with the same store resumes where a stopped
@@ -106,7 +98,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, store: TableStore, lookup:
         land_batch(store, batch, batch_id)
         merge_ready(store, lookup, final=False)
 
-    query = (upload_stream(spark, data_dir, schema, max_files_per_trigger=max_files_per_trigger)
+    query = (upload_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
              .writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", f"{store.root}/_checkpoints/ingest")
              .trigger(availableNow=True).start())

@@ -19,6 +19,11 @@ from tripflow.sources.tables import TableStore, read_source
 from tripflow.streaming.ingest import landed_rows, stream_ingest, upload_stream
 
 
+def uploads_at(data_dir: str) -> str:
+    """Where the upload rows of a data folder arrive."""
+    return f"{data_dir.rstrip('/')}/trip_uploads.parquet"
+
+
 def _first_load(spark: SparkSession, data_dir: str, job: str):
     store = TableStore.for_job(spark, job)
     lookup = loads.load_zone_lookup(read_source(spark, data_dir, "zone_lookup"), store)
@@ -30,20 +35,19 @@ def _first_load(spark: SparkSession, data_dir: str, job: str):
 def trips_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load, then stream every upload row through the ordered insert-only merge; final gold."""
     store, lookup, schema = _first_load(spark, data_dir, "trips_stream_ingest")
-    return stream_ingest(spark, data_dir, store, lookup, schema)
+    return stream_ingest(spark, uploads_at(data_dir), store, lookup, schema)
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly revenue kept current while uploads stream in, with the trip count per hour.
 
-    Each merged upload refreshes the per-month hourly state of its pickup
-    months; the result sums that state.
+    Each merged upload replaces its own hourly state; the result sums all of them.
     """
     store, lookup, schema = _first_load(spark, data_dir, "stream_hourly_revenue")
-    stream_ingest(spark, data_dir, store, lookup, schema)
+    stream_ingest(spark, uploads_at(data_dir), store, lookup, schema)
     return (store.read(loads.GOLD, loads.HOURLY_STATE).groupBy("hour_of_day")
-            .agg((F.sum("fare_sum") / F.sum("n")).alias("avg_fare"),
-                 F.sum("fare_sum").alias("total_revenue"), F.sum("n").alias("trips")))
+            .agg((F.sum("fare_sum").cast("double") / F.sum("n")).alias("avg_fare"),
+                 F.sum("fare_sum").cast("double").alias("total_revenue"), F.sum("n").alias("trips")))
 
 
 def stream_airport_dropoffs(spark: SparkSession, data_dir: str,
@@ -56,7 +60,7 @@ def stream_airport_dropoffs(spark: SparkSession, data_dir: str,
     neither loses nor repeats a count.
     """
     store, lookup, schema = _first_load(spark, data_dir, "stream_airport_dropoffs")
-    stream_ingest(spark, data_dir, store, lookup, schema)
+    stream_ingest(spark, uploads_at(data_dir), store, lookup, schema)
     history = drop_incomplete(read_source(spark, data_dir, "trips"))
     flagged = flag_first_inserts(history, landed_rows(store), MERGE_KEY)
     counted = flagged.where(F.col("inserted") & F.col("DOLocationID").isin(list(airport_ids)))
@@ -87,7 +91,7 @@ def stream_zone_demand_windows(spark: SparkSession, data_dir: str,
     """
     store = TableStore.for_job(spark, "stream_zone_demand_windows")
     schema = read_source(spark, data_dir, "trip_uploads").schema
-    rows = upload_stream(spark, data_dir, schema).where(
+    rows = upload_stream(spark, uploads_at(data_dir), schema).where(
         F.col("PULocationID").isNotNull() & F.col("lpep_pickup_datetime").isNotNull())
     agg = (rows.groupBy(F.window("lpep_pickup_datetime", f"{minutes} minutes").alias("w"),
                         "PULocationID")
@@ -100,6 +104,6 @@ def stream_upload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality rule counts per upload batch, kept current as rows stream in."""
     store = TableStore.for_job(spark, "stream_upload_quality")
     schema = read_source(spark, data_dir, "trip_uploads").schema
-    rows = upload_stream(spark, data_dir, schema).withColumnRenamed("upload_id", "batch")
+    rows = upload_stream(spark, uploads_at(data_dir), schema).withColumnRenamed("upload_id", "batch")
     agg = quality_counts(rows, read_source(spark, data_dir, "zone_lookup"))
     return _complete_to_table(spark, agg, store, "upload_quality")
