@@ -10,6 +10,7 @@ undone is made up by the next one, whichever upload that loads.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 
@@ -63,7 +64,10 @@ def part_versions(store: TableStore, layer: str, name: str) -> dict[int, str]:
     """Version of each upload's part of a table; parts without rows are not listed."""
     if not store.exists(layer, name):
         return {}
-    return dict(store.read(layer, name).select(UPLOAD, VERSION).distinct().collect())
+    # The file paths name the parts, so no row is read.
+    parts = re.compile(f"/{UPLOAD}=([^/]+)/{VERSION}=([^/]+)/")
+    found = {part.groups() for path in store.read(layer, name).inputFiles() if (part := parts.search(path))}
+    return {int(upload_id): version for upload_id, version in found}
 
 
 def derive_layer(store: TableStore, source: tuple[str, str], target: tuple[str, str],

@@ -257,7 +257,8 @@ SELECT a.pickup_date, a.revenue, b.revenue AS previous_revenue, a.revenue - b.re
 FROM d a LEFT JOIN d b ON b.pickup_date = a.pickup_date - INTERVAL 1 DAY"""
 
 MONTHLY_ZONE_REVENUE_SQL = f"""WITH {GOLD_CTE_SQL},
-m AS (SELECT strftime(pickup_date, '%Y-%m') AS month, pickup_location_id, sum(fare_amount) AS revenue,
+m AS (SELECT strftime(pickup_date, '%Y-%m') AS month, pickup_location_id,
+             CAST(sum(CAST(fare_amount AS DECIMAL(18, 2))) AS DOUBLE) AS revenue,
              count(*) AS trips FROM gold WHERE pickup_location_id IS NOT NULL GROUP BY 1, 2)
 SELECT month, pickup_location_id, revenue, trips,
        100 * revenue / NULLIF(sum(revenue) OVER (PARTITION BY month), 0) AS share,
