@@ -4,7 +4,9 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from tripflow.operators.merge import flag_first_inserts
 from tripflow.plans import airport, layers, quality, reports
 
 
@@ -51,3 +53,43 @@ def test_no_python_in_sql_shaped_jobs(spark, sf0001, job):
     text = plan_text(job(spark, sf0001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in text
+
+
+@pytest.mark.parametrize("job", [
+    reports.rolling_7day_revenue, reports.daily_revenue_change, reports.weekday_hour_demand,
+    reports.unknown_zone_trips,
+], ids=lambda f: f.__name__)
+def test_reports_scan_trips_once(spark, sf0001, job):
+    text = plan_text(job(spark, sf0001)).split("== Initial Plan ==")[-1]
+    scans = [line for line in text.splitlines() if line.startswith("Location:") and "/trips.parquet" in line]
+    assert len(scans) == 1
+
+
+def test_rows_of_a_hot_merge_key_are_split(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "30000",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    # Made up for the test: a third of all rows share one pair of times.
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(
+        "id % 2 + 1 upload_id", "if(id % 3 = 0, 0, id) a", "if(id % 3 = 0, 0, id) b", "sha2(string(id), 256) v")
+    keys = rows.selectExpr("cast(timestamp_seconds(a) as timestamp_ntz) a", "b", "upload_id", "v")
+    history = keys.where("b between 1 and 100").select("a", "b")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        flagged = flag_first_inserts(history, keys, ["a", "b"])
+        got = flagged.groupBy("b").agg(F.count("*").alias("n"), F.count_if("inserted").alias("new"))
+        hot = {row.b: (row.n, row.new) for row in got.where("b < 3").collect()}
+        flagged.collect()
+        assert "skew=true" in flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+    assert hot == {0: (20_000, 10_000), 1: (1, 0), 2: (1, 0)}

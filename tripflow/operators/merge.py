@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def unmatched_rows(source: DataFrame, target_keys: DataFrame, keys: list[str]) -> DataFrame:
     """Source rows whose key has no match in ``target_keys`` (a left anti join).
 
@@ -42,16 +41,18 @@ def flag_first_inserts(history: DataFrame, batches: DataFrame, keys: list[str],
                        batch_col: str = "upload_id") -> DataFrame:
     """Flag each batch row with ``inserted``: whether the ordered merge appends it.
 
-    Adds ``inserted`` (boolean).  Work is three key-partitioned shuffles:
-    the earliest batch per key (partial aggregation, so a hot key is combined
-    map-side), the distinct history keys, and the join back to the batch rows.
+    Adds ``inserted`` (boolean).  The earliest batch per key and the distinct
+    history keys are combined map-side, so a hot key costs no more than others
+    there.  The join back to the batch rows also compares a hash of the key:
+    both of its sides are then shuffled for this join alone, which lets adaptive
+    execution split the rows of a hot key over several tasks.
     """
     first = batches.groupBy(*keys).agg(F.min(batch_col).alias("_first_batch"))
     seen = (scope_to_dates(history.select(*keys), batches, keys[0])
             .distinct().withColumn("_in_history", F.lit(True)))
-    key_state = first.join(seen, keys, "left")
-    flagged = batches.join(key_state, keys, "inner")
+    key_state = first.join(seen, keys, "left").withColumn("_key_hash", F.xxhash64(*keys))
+    flagged = batches.withColumn("_key_hash", F.xxhash64(*keys)).join(key_state, [*keys, "_key_hash"], "inner")
     return (flagged.withColumn(
         "inserted",
         (F.col(batch_col) == F.col("_first_batch")) & F.col("_in_history").isNull())
-        .drop("_first_batch", "_in_history"))
+        .drop("_first_batch", "_in_history", "_key_hash"))

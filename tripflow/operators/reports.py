@@ -165,32 +165,34 @@ def daily_revenue(gold: DataFrame) -> DataFrame:
     return daily_totals(gold).withColumn("mean_fare", F.col("revenue") / F.col("trips"))
 
 
-def rolling_revenue(gold: DataFrame, days: int = 7) -> DataFrame:
-    """Revenue per date with revenue and trips over the ``days`` calendar days ending on it.
+def _with_days_before(daily: DataFrame, days: int, *columns) -> DataFrame:
+    """Aggregate ``columns`` per date over its daily row and those of the ``days`` - 1 days before.
 
-    Each daily row is fanned out to the ``days`` dates it contributes to and
-    summed per target date: a distributed aggregation instead of an
-    unpartitioned window, and empty calendar days simply add nothing.
+    Each daily row is fanned out to the dates it contributes to, as ``day``: a distributed
+    aggregation that reads the trips once, and empty calendar days simply add nothing.
     """
-    daily = daily_totals(gold)
-    spread = daily.select(
-        F.explode(F.sequence("pickup_date", F.date_add("pickup_date", days - 1))).alias("d"),
-        "revenue", "trips")
-    window_sums = spread.groupBy("d").agg(F.sum("revenue").alias("revenue_7d"),
-                                          F.sum("trips").alias("trips_7d"))
-    return (daily.join(window_sums, daily["pickup_date"] == window_sums["d"], "inner")
-            .select("pickup_date", "revenue", "revenue_7d", "trips_7d"))
+    spread = daily.withColumn("day", F.explode(F.sequence("pickup_date", F.date_add("pickup_date", days - 1))))
+    own = F.count(F.when(F.col("day") == F.col("pickup_date"), 1))
+    return spread.groupBy("day").agg(own.alias("_own"), *columns).where("_own > 0").drop("_own")
+
+
+def rolling_revenue(gold: DataFrame, days: int = 7) -> DataFrame:
+    """Revenue per date with revenue and trips over the ``days`` calendar days ending on it."""
+    own = F.max(F.when(F.col("day") == F.col("pickup_date"), F.col("revenue")))
+    return _with_days_before(
+        daily_totals(gold), days, own.alias("revenue"), F.sum("revenue").alias("revenue_7d"),
+        F.sum("trips").alias("trips_7d")).withColumnRenamed("day", "pickup_date")
 
 
 def daily_revenue_change(gold: DataFrame) -> DataFrame:
     """Revenue per date against the calendar day before (NULL when that day had no trips)."""
-    daily = daily_totals(gold).select("pickup_date", "revenue")
-    prev = daily.select(F.date_add("pickup_date", 1).alias("next_date"),
-                        F.col("revenue").alias("previous_revenue"))
-    joined = daily.join(prev, daily["pickup_date"] == prev["next_date"], "left")
+    own = F.col("day") == F.col("pickup_date")
+    pairs = _with_days_before(
+        daily_totals(gold), 2, F.max(F.when(own, F.col("revenue"))).alias("revenue"),
+        F.max(F.when(~own, F.col("revenue"))).alias("previous_revenue"))
     change = F.col("revenue") - F.col("previous_revenue")
-    return joined.select(
-        "pickup_date", "revenue", "previous_revenue", change.alias("change"),
+    return pairs.select(
+        F.col("day").alias("pickup_date"), "revenue", "previous_revenue", change.alias("change"),
         F.when(F.col("previous_revenue") != 0,
                100 * change / F.col("previous_revenue")).alias("change_pct"))
 
@@ -210,14 +212,18 @@ def monthly_zone_revenue(gold: DataFrame) -> DataFrame:
 
 
 def weekday_hour_demand(gold: DataFrame) -> DataFrame:
-    """Trips and revenue per (weekday 1=Monday, hour), with the mean per active day."""
-    wd = (F.weekday("pickup_date") + 1).alias("weekday")
-    cells = gold.groupBy(wd, "hour_of_day").agg(
+    """Trips and revenue per (weekday 1=Monday, hour), with the mean per active day.
+
+    Trips are counted per date and hour first; the dates of a weekday are then counted at
+    the first hour of each.
+    """
+    hours = gold.groupBy("pickup_date", "hour_of_day").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("revenue"))
-    days = (gold.select("pickup_date").distinct()
-            .groupBy((F.weekday("pickup_date") + 1).alias("weekday"))
-            .agg(F.count(F.lit(1)).alias("days")))
-    return (cells.join(days, "weekday")
+    first = F.row_number().over(Window.partitionBy("pickup_date").orderBy("hour_of_day")) == 1
+    cells = (hours.withColumn("_first", first.cast("long"))
+             .groupBy((F.weekday("pickup_date") + 1).alias("weekday"), "hour_of_day")
+             .agg(F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue"), F.sum("_first").alias("_dates")))
+    return (cells.withColumn("days", F.sum("_dates").over(Window.partitionBy("weekday")))
             .withColumn("mean_trips", F.col("trips") / F.col("days"))
             .select("weekday", "hour_of_day", "trips", "revenue", "days", "mean_trips"))
 
@@ -299,17 +305,19 @@ def dropoff_date_summary(silver: DataFrame) -> DataFrame:
 
 
 def unknown_zone_trips(bronze: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Bronze trips per role and pickup/dropoff id that is NULL or not in the lookup."""
+    """Bronze trips per role and pickup/dropoff id that is NULL or not in the lookup.
+
+    Trips are summed per pair of ids first, so they are read once for both roles.
+    """
     ids = bounded_broadcast(lookup.select(F.col("LocationID").cast("bigint").alias("_id")))
-    parts = []
-    for role, col in (("pickup", "PULocationID"), ("dropoff", "DOLocationID")):
-        agg = bronze.groupBy(F.col(col).alias("location_id")).agg(
-            F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("revenue"))
-        unknown = agg.join(ids, F.col("location_id").cast("bigint") == F.col("_id"), "left_anti")
-        parts.append(unknown.select(F.lit(role).alias("role"),
-                                    F.col("location_id").cast("int").alias("location_id"),
-                                    "trips", "revenue"))
-    return parts[0].unionByName(parts[1])
+    pairs = bronze.groupBy("PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("revenue"))
+    roles = F.array(*(F.struct(F.lit(role).alias("role"), F.col(column).cast("bigint").alias("location_id"))
+                      for role, column in (("pickup", "PULocationID"), ("dropoff", "DOLocationID"))))
+    per_id = (pairs.select(F.inline(roles), "trips", "revenue").groupBy("role", "location_id")
+              .agg(F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue")))
+    return (per_id.join(ids, F.col("location_id") == F.col("_id"), "left_anti")
+            .select("role", F.col("location_id").cast("int").alias("location_id"), "trips", "revenue"))
 
 
 def zone_pair_travel_time(silver: DataFrame) -> DataFrame:
