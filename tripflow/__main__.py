@@ -1,11 +1,13 @@
 """Run one named job from the command line.
 
     python -m tripflow JOB DATA_DIR [--show N] [--output PATH] [--format parquet]
+                        [--store DIR] [--upload ID]
 
 JOB is a job name such as ``top_revenue_pickup_zones`` or ``trips_incremental_load``
 (``python -m tripflow --list`` prints them); DATA_DIR holds the source tables as
 ``<name>.parquet``.  With --output the result is written there, otherwise the first
-rows are shown.
+rows are shown.  ``trips_first_load --store DIR`` keeps the loaded layers in DIR, and
+``add_upload --store DIR --upload ID`` merges one more upload into them.
 """
 
 from __future__ import annotations
@@ -19,18 +21,20 @@ from pyspark.sql import SparkSession
 from tripflow.plans import airport, approx, geometry, layers, loads, models, quality, reports
 from tripflow.streaming import jobs as streaming
 
+# Parameters of jobs that can be given on the command line.
+OPTIONS = ("store_dir", "upload_id")
 MODULES = (layers, loads, reports, quality, airport, geometry, approx, models, streaming)
 
 
 def _is_job(module, attr: str, fn) -> bool:
-    """A public function of (spark, data_dir) whose other parameters all have defaults."""
+    """A public function of (spark, data_dir) whose other parameters have defaults or are options."""
     if not (inspect.isfunction(fn) and fn.__module__ == module.__name__):
         return False
     if attr.startswith("_") or attr.endswith("_of"):
         return False
     params = list(inspect.signature(fn).parameters.values())
     return ([p.name for p in params[:2]] == ["spark", "data_dir"]
-            and all(p.default is not inspect.Parameter.empty for p in params[2:]))
+            and all(p.default is not inspect.Parameter.empty or p.name in OPTIONS for p in params[2:]))
 
 
 def find_job(name: str):
@@ -61,6 +65,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--output", help="write the result to this path")
     parser.add_argument("--format", default="parquet", help="output format for --output")
+    parser.add_argument("--store", dest="store_dir", help="folder of the stored layers")
+    parser.add_argument("--upload", dest="upload_id", type=int, help="id of the upload to load")
     args = parser.parse_args(argv)
     if args.list:
         print("\n".join(job_names()))
@@ -70,9 +76,14 @@ def main(argv: list[str] | None = None) -> int:
     fn = find_job(args.job)
     if fn is None:
         parser.error(f"unknown job {args.job!r}; see --list")
+    given = {name: value for name in OPTIONS if (value := getattr(args, name)) is not None}
+    try:
+        inspect.signature(fn).bind(None, args.data_dir, **given)
+    except TypeError as error:
+        parser.error(f"{args.job}: {error}")
     spark = (SparkSession.builder.appName(f"tripflow-{args.job}")
              .config("spark.ui.enabled", "false").getOrCreate())
-    df = fn(spark, args.data_dir)
+    df = fn(spark, args.data_dir, **given)
     if args.output:
         df.write.format(args.format).mode("overwrite").save(args.output)
     else:

@@ -229,14 +229,34 @@ def zone_lookup_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_zone_lookup(read_source(spark, data_dir, "zone_lookup"), store)
 
 
-def trips_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full load of raw trips into bronze, silver, hourly revenue and gold; returns gold."""
+def trips_first_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Full load of raw trips into bronze, silver, hourly revenue and gold; returns gold.
+
+    The layers are kept in ``store_dir``, where ``add_upload`` finds them; without it, in a
+    new folder for this run.
+    """
     store, raw, lookup = _sources(spark, data_dir, "trips_first_load")
+    if store_dir:
+        store = TableStore(spark, store_dir)
     validate_trip_schema(raw.schema)
     gold_lookup = load_zone_lookup(lookup, store)
     return first_load(raw, gold_lookup, store)
 
 
+def stored_gold(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Gold trips as the loads left them in ``store_dir``, for reports that need not derive them."""
+    return read_layer(TableStore(spark, store_dir), GOLD, TRIPS)
+
+
+def add_upload(spark: SparkSession, data_dir: str, store_dir: str, upload_id: int) -> DataFrame:
+    """Merge one upload into the layers that an earlier load left in ``store_dir``; returns gold."""
+    store = TableStore(spark, store_dir)
+    if not store.exists(BRONZE, TRIPS):
+        raise FileNotFoundError(f"no trips in {store_dir}; run trips_first_load first")
+    uploads = read_source(spark, data_dir, "trip_uploads")
+    return incremental_load(uploads, store.read(GOLD, LOOKUP), store, [upload_id])
+
+
 def stage_upload_batch(spark: SparkSession, data_dir: str, upload_id: int = 1) -> DataFrame:
     """Clean upload batch ``upload_id`` into the staging table; returns the staged rows."""
     store = TableStore.for_job(spark, "stage_upload_batch")
