@@ -40,6 +40,7 @@ CASES = [
     (PR.silver_monthly_partitions, PR.SILVER_MONTHLY_PARTITIONS_SQL, False),
     (PR.zone_pair_travel_time, PR.ZONE_PAIR_TRAVEL_TIME_SQL, False),
     (PR.trip_speed_outliers, PR.TRIP_SPEED_OUTLIERS_SQL, False),
+    (PR.peak_trips_underway, PR.PEAK_TRIPS_UNDERWAY_SQL, False),
 ]
 
 
@@ -62,6 +63,8 @@ QUALITY_CASES = [
     (PQ.trip_quality_report, PQ.TRIP_QUALITY_REPORT_SQL),
     (PQ.vendor_quality_report, PQ.VENDOR_QUALITY_REPORT_SQL),
     (PQ.late_row_month_impact, PQ.LATE_ROW_MONTH_IMPACT_SQL),
+    (PQ.vendor_month_quality, PQ.VENDOR_MONTH_QUALITY_SQL),
+    (PQ.latest_trip_versions, PQ.LATEST_TRIP_VERSIONS_SQL),
 ]
 
 

@@ -1,13 +1,14 @@
 """Run one named job from the command line.
 
     python -m tripflow JOB DATA_DIR [--show N] [--output PATH] [--format parquet]
-                        [--store DIR] [--upload ID]
+                        [--store DIR] [--database NAME] [--upload ID]
 
 JOB is a job name such as ``top_revenue_pickup_zones`` or ``trips_incremental_load``
 (``python -m tripflow --list`` prints them); DATA_DIR holds the source tables as
 ``<name>.parquet``.  With --output the result is written there, otherwise the first
 rows are shown.  ``trips_first_load --store DIR`` keeps the loaded layers in DIR, and
 ``add_upload --store DIR --upload ID`` merges one more upload into them.
+Jobs on stored layers, such as ``stored_layer_reports``, take their catalog database with --database.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tripflow.plans import airport, approx, geometry, layers, loads, models, quality, reports
+from tripflow.plans import airport, approx, geometry, layers, loads, models, quality, reports, stored
 from tripflow.streaming import jobs as streaming
 
 # Parameters of jobs that can be given on the command line.
-OPTIONS = ("store_dir", "upload_id")
-MODULES = (layers, loads, reports, quality, airport, geometry, approx, models, streaming)
+OPTIONS = ("store_dir", "upload_id", "database")
+MODULES = (layers, loads, stored, reports, quality, airport, geometry, approx, models, streaming)
 
 
 def _is_job(module, attr: str, fn) -> bool:
@@ -66,6 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result to this path")
     parser.add_argument("--format", default="parquet", help="output format for --output")
     parser.add_argument("--store", dest="store_dir", help="folder of the stored layers")
+    parser.add_argument("--database", help="catalog database of the stored layers")
     parser.add_argument("--upload", dest="upload_id", type=int, help="id of the upload to load")
     args = parser.parse_args(argv)
     if args.list:

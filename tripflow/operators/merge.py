@@ -56,3 +56,18 @@ def flag_first_inserts(history: DataFrame, batches: DataFrame, keys: list[str],
         "inserted",
         (F.col(batch_col) == F.col("_first_batch")) & F.col("_in_history").isNull())
         .drop("_first_batch", "_in_history", "_key_hash"))
+
+
+def newest_versions(rows: DataFrame, identity: list[str], batch_col: str) -> DataFrame:
+    """Rows of which no higher batch holds another version; NULLs of ``identity`` equal each other.
+
+    Batches are compared per identity first, map-side.  Only identities found in several batches
+    take part in the join, which Spark can split where one identity has very many rows.
+    """
+    resent = (rows.groupBy(*[F.col(c).alias(f"_{c}") for c in identity])
+              .agg(F.min(batch_col).alias("_oldest"), F.max(batch_col).alias("_newest"))
+              .where(F.col("_oldest") < F.col("_newest")))
+    older = F.col(batch_col) < F.col("_newest")
+    for c in identity:
+        older &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return rows.join(resent, older, "left_anti")

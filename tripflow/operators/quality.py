@@ -27,13 +27,13 @@ def raw_rules() -> list:
     ]
 
 
-def quality_counts(raw: DataFrame, lookup: DataFrame, batch: str = "batch") -> DataFrame:
-    """Rows breaking each rule per batch, with the rows each rule was tested on.
+def quality_counts(raw: DataFrame, lookup: DataFrame, by: tuple[str, ...] = ("batch",)) -> DataFrame:
+    """Rows breaking each rule per group of the columns ``by``, with the rows each rule was tested on.
 
     Raw rules are tested on every raw row, the silver rules on the silver
-    metrics of the batch's complete rows.  One aggregation pass per batch
+    metrics of the group's complete rows.  One aggregation pass
     (the lookup is a broadcast dimension), then unpivoted to
-    (batch, rule, rows, of) with zero counts kept.
+    (group, rule, rows, of) with zero counts kept.
     """
     rules = raw_rules()
     incomplete = F.lit(False)
@@ -60,14 +60,14 @@ def quality_counts(raw: DataFrame, lookup: DataFrame, batch: str = "batch") -> D
     aggs += [F.count(F.when(cond, 1)).alias(name) for name, cond in rules]
     aggs.append(F.count(F.when(incomplete, 1)).alias("incomplete"))
     aggs += [F.count(F.when(complete & cond, 1)).alias(name) for name, cond in silver_rules]
-    per_batch = df.groupBy(F.col(batch).cast("bigint").alias("batch")).agg(*aggs)
+    per_group = df.groupBy(*by).agg(*aggs)
     raw_names = [n for n, _ in rules] + ["incomplete"]
     entries = ([F.struct(F.lit(n).alias("rule"), F.col(n).alias("rows"), F.col("n_raw").alias("of"))
                 for n in raw_names]
                + [F.struct(F.lit(n).alias("rule"), F.col(n).alias("rows"),
                            F.col("n_complete").alias("of")) for n, _ in silver_rules])
-    return (per_batch.select("batch", F.explode(F.array(*entries)).alias("e"))
-            .select("batch", "e.rule", "e.rows", "e.of"))
+    return (per_group.select(*by, F.explode(F.array(*entries)).alias("e"))
+            .select(*by, "e.rule", "e.rows", "e.of"))
 
 
 def quarantine(raw: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ applies windows, which therefore see aggregated rows, never trip rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import metrics as M
@@ -343,3 +343,30 @@ def speed_outliers(silver: DataFrame, max_kph: float = 120.0, min_minutes: float
                          & (F.col("average_speed_kph") > max_kph))
             .select("pickup_datetime", "dropoff_datetime", "duration_min", "pickup_location_id",
                     "dropoff_location_id", "distance_km", "average_speed_kph", "fare_amount"))
+
+
+def peak_trips_underway(bronze: DataFrame, longest: str = "24 hours") -> DataFrame:
+    """Per date, the most trips underway at one moment and the first moment with that many.
+
+    A trip counts from its pickup to just before its dropoff; trips of no length or over ``longest``
+    (at most a day) do not.  Each trip is cut at midnight, so dates are independent.  Starts and ends
+    are added up per moment first: a date's running sum sees at most one row for each second,
+    however many trips there are.
+    """
+    start, end = F.col("lpep_pickup_datetime"), F.col("lpep_dropoff_datetime")
+    midnight = F.date_add(F.to_date(start), 1).cast("timestamp_ntz")
+
+    def change(moment: Column, by: int, when: Column | None = None) -> Column:
+        found = F.struct(moment.alias("moment"), F.lit(by).alias("change"))
+        return found if when is None else F.when(when, found)
+
+    changes = F.array(change(start, 1), change(end, -1, end != midnight), change(midnight, 1, end > midnight))
+    moments = (bronze.where((end > start) & (end - start <= F.expr(f"interval {longest}")))
+               .select(F.explode(changes).alias("c")).where(F.col("c").isNotNull())
+               .groupBy("c.moment").agg(F.sum("c.change").alias("change"))
+               .withColumn("date", F.to_date("moment")))
+    per_date = Window.partitionBy("date")
+    running = moments.withColumn("underway", F.sum("change").over(per_date.orderBy("moment")))
+    return (running.withColumn("peak_trips", F.max("underway").over(per_date))
+            .where(F.col("underway") == F.col("peak_trips"))
+            .groupBy("date").agg(F.max("peak_trips").alias("peak_trips"), F.min("moment").alias("peak_start")))

@@ -5,7 +5,8 @@ Trip tables in the store are partitioned by the upload that brought each row
 pickup month (``_month``); readers drop these columns.  Loading an upload replaces
 its own part only.  Silver and gold are derived part by part from the layer
 below, for every part whose version they lack, so whatever a stopped run left
-undone is made up by the next one, whichever upload that loads.
+undone is made up by the next one, whichever upload that loads.  Gold's versions also
+name the zone lookup, so a changed lookup renews all of gold.
 """
 
 from __future__ import annotations
@@ -71,9 +72,13 @@ def part_versions(store: TableStore, layer: str, name: str) -> dict[int, str]:
 
 
 def derive_layer(store: TableStore, source: tuple[str, str], target: tuple[str, str],
-                 build: Callable[[DataFrame], DataFrame], ts: str | None = None) -> None:
-    """Bring every part of ``target`` to the version that ``source`` holds."""
-    wanted, held = part_versions(store, *source), part_versions(store, *target)
+                 build: Callable[[DataFrame], DataFrame], ts: str | None = None, suffix: str = "") -> None:
+    """Bring every part of ``target`` to the version that ``source`` holds.
+
+    ``suffix`` ends the target's versions; another one renews all parts.
+    """
+    wanted = {upload_id: version + suffix for upload_id, version in part_versions(store, *source).items()}
+    held = part_versions(store, *target)
     for upload_id in sorted(wanted.keys() | held.keys()):
         if wanted.get(upload_id) != held.get(upload_id):
             rows = store.read(*source).where(F.col(UPLOAD) == upload_id).drop(UPLOAD, VERSION, MONTH)
@@ -99,6 +104,12 @@ def validate_lookup(lookup: DataFrame) -> None:
                            f"{row['repeats']} repeated LocationID values")
 
 
+def lookup_digest(lookup: DataFrame) -> str:
+    """A short text that changes with any id or name of the lookup."""
+    names = F.xxhash64(F.col("LocationID").cast("bigint"), "Zone", F.col("Zone").isNull())
+    return lookup.agg(F.lower(F.hex(F.coalesce(F.bit_xor(names), F.lit(0))))).first()[0]
+
+
 def load_zone_lookup(lookup: DataFrame, store: TableStore) -> DataFrame:
     """Validate the lookup, then copy it unchanged to the bronze, silver and gold layers."""
     validate_lookup(lookup)
@@ -147,7 +158,8 @@ def refresh_gold(store: TableStore, lookup: DataFrame) -> DataFrame:
               .agg((F.sum("fare_sum").cast("double") / F.sum("n")).alias("avg_fare"),
                    F.sum("fare_sum").cast("double").alias("total_revenue")))
     store.overwrite(hourly, GOLD, HOURLY)
-    derive_layer(store, (SILVER, TRIPS), (GOLD, TRIPS), lambda silver: gold_trips(silver, lookup), "pickup_date")
+    derive_layer(store, (SILVER, TRIPS), (GOLD, TRIPS), lambda silver: gold_trips(silver, lookup), "pickup_date",
+                 f"-{lookup_digest(lookup)}")
     return read_layer(store, GOLD, TRIPS)
 
 
@@ -167,16 +179,18 @@ def staged_months(store: TableStore) -> list[str]:
     return sorted(r["m"] for r in rows)
 
 
-def merge_bronze(store: TableStore, upload_id: int) -> None:
+def merge_bronze(store: TableStore, upload_id: int, without: int | None = None) -> None:
     """Make the staged rows this upload's part of bronze, by an insert-only merge.
 
     Staged rows go in if no earlier upload has their (pickup, dropoff) pair.  If later
     uploads were loaded before, their rows with such a pair go out, as if all had come in
     order.  Only the months that the upload touches are read, which is exact because the
-    pickup time is part of the key.
+    pickup time is part of the key.  Rows of the upload ``without`` keep no other row out.
     """
     staged = store.read(BRONZE, STAGE)
     bronze = store.read(BRONZE, TRIPS)
+    if without is not None:
+        bronze = bronze.where(F.col(UPLOAD) != without)
     others = bronze.where(F.col(MONTH).isin(staged_months(store)))
     earlier = scope_to_dates(others.where(F.col(UPLOAD) < upload_id).select(*MERGE_KEY), staged, MERGE_KEY[0])
     new = unmatched_rows(staged, earlier, MERGE_KEY)
@@ -216,6 +230,34 @@ def incremental_load(uploads: DataFrame, lookup: DataFrame, store: TableStore,
     return read_layer(store, GOLD, TRIPS)
 
 
+def withdraw(uploads: DataFrame, upload_id: int, lookup: DataFrame, store: TableStore) -> DataFrame:
+    """Take one of the loaded ``uploads`` out of all layers, as if it had never come; returns gold.
+
+    Later uploads that share a (pickup, dropoff) pair with it are merged again without it, which
+    brings in the rows it had kept out.  Its own part goes last, so a run that was stopped can be
+    repeated.  An upload that brought no row to bronze changes nothing.
+    """
+    if upload_id == FIRST_LOAD:
+        raise ValueError("the first load is not an upload; run trips_first_load to replace it")
+    if upload_id in part_versions(store, BRONZE, TRIPS):
+        own = store.read(BRONZE, TRIPS).where(F.col(UPLOAD) == upload_id).drop(UPLOAD, VERSION, MONTH)
+        later = uploads.where(F.col("upload_id") > upload_id)
+        for other in upload_ids(later.join(own.select(*MERGE_KEY).distinct(), MERGE_KEY, "left_semi")):
+            stage_batch(uploads, other, store)
+            merge_bronze(store, other, without=upload_id)
+        _write_part(store, store.spark.createDataFrame([], own.schema), BRONZE, TRIPS, upload_id, "none", "lpep_pickup_datetime")
+    refresh_silver(store)
+    return refresh_gold(store, lookup)
+
+
+def reload_zone_lookup(lookup: DataFrame, store: TableStore) -> DataFrame:
+    """Replace the stored zone lookup and renew the zone names in all of gold; returns gold.
+
+    A lookup that fails its check changes no table.
+    """
+    return refresh_gold(store, load_zone_lookup(lookup, store))
+
+
 # ---------------------------------------------------------------- named jobs
 
 def _sources(spark: SparkSession, data_dir: str, job: str):

@@ -1,13 +1,16 @@
-"""Model jobs: learn from trips before May 2024, predict May 2024, store model and scores."""
+"""Model jobs: fares and durations of May 2024 from the trips before it, and demand in the following week."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import models as MD
+from tripflow.operators.forecast import forecast_zone_demand
 from tripflow.plans.layers import bronze_of
-from tripflow.sources.tables import TableStore
+from tripflow.sources.tables import TableStore, read_source
 
 
 def _run(spark: SparkSession, data_dir: str, job: str, pipeline, columns) -> DataFrame:
@@ -30,3 +33,9 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, "trip_duration_model", MD.duration_pipeline(), [
         "lpep_pickup_datetime", "PULocationID", "DOLocationID", "trip_distance",
         F.col("duration").alias("actual_min"), "predicted_min"])
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str, start: str = "2024-05-25") -> DataFrame:
+    """Expected and actual pickups per zone and hour of the week from ``start``, learnt from the weeks before."""
+    return forecast_zone_demand(bronze_of(spark, data_dir), read_source(spark, data_dir, "zone_lookup"),
+                                date.fromisoformat(start))

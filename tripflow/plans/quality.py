@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions import metrics as M
 from tripflow.operators import quality as Q
+from tripflow.operators.cleaning import drop_incomplete
+from tripflow.operators.merge import newest_versions
 from tripflow.plans.layers import (BRONZE_FILTER_SQL, BRONZE_TRIPS_SQL, GOLD_FROM_SILVER_SQL,
                                    duck_round, silver_cte)
-from tripflow.schemas import check_trip_schema
+from tripflow.schemas import TRIP_IDENTITY, check_trip_schema
 from tripflow.sources.tables import TableStore, read_source
 
 
@@ -33,9 +36,24 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-break counts of raw trips per meter vendor (NULL vendor as its own group)."""
-    trips = read_source(spark, data_dir, "trips").withColumn("batch", F.col("VendorID").cast("bigint"))
-    counts = Q.quality_counts(trips, read_source(spark, data_dir, "zone_lookup"))
-    return counts.select(F.col("batch").cast("int").alias("VendorID"), "rule", "rows", "of")
+    return Q.quality_counts(read_source(spark, data_dir, "trips"), read_source(spark, data_dir, "zone_lookup"),
+                            ("VendorID",))
+
+
+def vendor_month_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-break counts of raw trips per meter vendor and pickup month, to date a vendor's decline.
+
+    Rows without a pickup time form a NULL month of their vendor.
+    """
+    trips = read_source(spark, data_dir, "trips").withColumn("pickup_month", M.month_of(F.col("lpep_pickup_datetime")))
+    return Q.quality_counts(trips, read_source(spark, data_dir, "zone_lookup"), ("VendorID", "pickup_month"))
+
+
+def latest_trip_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete trips of the history (batch 0) and all uploads, each in its newest version."""
+    trips = read_source(spark, data_dir, "trips").select(F.lit(0).cast("bigint").alias("batch"), "*")
+    uploads = read_source(spark, data_dir, "trip_uploads").withColumnRenamed("upload_id", "batch")
+    return newest_versions(drop_incomplete(trips.unionByName(uploads)), TRIP_IDENTITY, "batch")
 
 
 def quarantine_incomplete_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,6 +258,18 @@ STREAM_UPLOAD_QUALITY_SQL = _quality_sql("WHERE batch >= 1")
 VENDOR_QUALITY_REPORT_SQL = _quality_sql(
     "", f"SELECT VendorID AS batch, {_ALL_COLS} FROM trips", key="VendorID")
 
+_VENDOR_MONTH = _quality_sql("", f"""SELECT struct_pack(vendor := VendorID,
+  month := strftime(lpep_pickup_datetime, '%Y-%m')) AS batch, {_ALL_COLS} FROM trips""", key="g")
+VENDOR_MONTH_QUALITY_SQL = f"""SELECT g.vendor AS VendorID, g.month AS pickup_month, rule, rows, "of"
+FROM ({_VENDOR_MONTH})"""
+
+LATEST_TRIP_VERSIONS_SQL = f"""
+SELECT * FROM (SELECT 0::BIGINT AS batch, {_ALL_COLS} FROM trips
+               UNION ALL SELECT upload_id, {_ALL_COLS} FROM trip_uploads)
+WHERE {BRONZE_FILTER_SQL}
+QUALIFY batch = max(batch) OVER (PARTITION BY VendorID, lpep_pickup_datetime, lpep_dropoff_datetime,
+                                              PULocationID, DOLocationID)"""
+
 LATE_ROW_MONTH_IMPACT_SQL = f"""WITH l AS ({LATE_UPLOAD_ROWS_SQL})
 SELECT upload_id, strftime(lpep_pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS late_rows,
        sum(fare_amount) AS fare_added, max(lag_days) AS max_lag_days

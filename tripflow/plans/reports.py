@@ -169,6 +169,11 @@ def silver_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("revenue")))
 
 
+def peak_trips_underway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the most trips underway at one moment, to size the fleet."""
+    return R.peak_trips_underway(bronze_of(spark, data_dir))
+
+
 # ---------------------------------------------------------------- SQL statements
 
 TRIPS_BY_HOUR_SQL = f"""WITH {GOLD_CTE_SQL}
@@ -333,3 +338,12 @@ TRIP_SPEED_OUTLIERS_SQL = f"""WITH {SILVER_CTE_SQL}
 SELECT pickup_datetime, dropoff_datetime, duration_min, pickup_location_id, dropoff_location_id,
        distance_km, average_speed_kph, fare_amount
 FROM silver WHERE duration_min >= 1 AND average_speed_kph > 120"""
+
+PEAK_TRIPS_UNDERWAY_SQL = f"""WITH t AS (
+  SELECT lpep_pickup_datetime AS s, lpep_dropoff_datetime AS e FROM ({BRONZE_TRIPS_SQL})
+  WHERE lpep_dropoff_datetime > lpep_pickup_datetime
+    AND lpep_dropoff_datetime - lpep_pickup_datetime <= INTERVAL 24 HOUR),
+moments AS (SELECT s AS m FROM t UNION
+            SELECT CAST(CAST(e AS DATE) AS TIMESTAMP) FROM t WHERE CAST(e AS DATE) > CAST(s AS DATE)),
+n AS (SELECT m, CAST(m AS DATE) AS date, count(*) AS trips FROM moments JOIN t ON s <= m AND m < e GROUP BY 1)
+SELECT date, max(trips) AS peak_trips, arg_max(m, (trips, -epoch_us(m))) AS peak_start FROM n GROUP BY 1"""

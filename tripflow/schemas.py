@@ -21,6 +21,8 @@ REQUIRED_COLUMNS = [
 
 # The merge key of the insert-only loads.
 MERGE_KEY = ["lpep_pickup_datetime", "lpep_dropoff_datetime"]
+# What tells one trip from another when uploads send it again.
+TRIP_IDENTITY = ["VendorID", *MERGE_KEY, "PULocationID", "DOLocationID"]
 SILVER_KEY = ["pickup_datetime", "dropoff_datetime"]
 
 # Columns the loads use, with the kind of type each must have.

@@ -104,3 +104,26 @@ def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet",
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
     return df.sparkSession.read.table(name)
+
+
+def open_database(spark: SparkSession, database: str, location: str | None = None) -> TableStore:
+    """The table store behind a database of the catalog; a ``location`` creates the database there."""
+    if location:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    return TableStore(spark, spark.catalog.getDatabase(database).locationUri)
+
+
+def register_tables(store: TableStore, database: str, tables: list[tuple[str, str]]) -> None:
+    """Name stored (layer, table) pairs ``<database>.<layer>_<table>``; show what changed in named ones.
+
+    Tables that have not been written yet are left out.
+    """
+    for layer, name in tables:
+        if not store.exists(layer, name):
+            continue
+        table = f"`{database}`.`{layer}_{name}`"
+        if not store.spark.catalog.tableExists(table):
+            store.spark.catalog.createTable(table, path=store.path(layer, name), source=store.fmt)
+        if any(column.isPartition for column in store.spark.catalog.listColumns(table)):
+            store.spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+        store.spark.catalog.refreshTable(table)
