@@ -84,6 +84,24 @@ def test_mix_meets_its_targets(spark):
     assert abs(sum(targets.values()) - total) < 1e-6 and all(abs(taken[s] - t) < 3 for s, t in targets.items())
 
 
+def test_small_sources_of_a_large_mix_meet_their_targets(spark):
+    rows = [(i, "large", 10**9) for i in range(5)] + [(i, "small", 80) for i in range(5, 15)] + [(15, "tiny", 1)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"), (5, 2, 1)).collect()
+    taken = Counter()
+    for row in got:
+        taken[row.source] += row.taken
+    assert taken == {"large": 5 * 10**9 + 801 - 2403, "small": 2400, "tiny": 3}
+
+
+def test_words_are_dealt_by_highest_quotients(spark):
+    targets = {"a": 6.6, "b": 0.4, "c": 0.7, "d": 13.3, None: 9.0}
+    held = Counter()
+    for _ in range(30):
+        held[max(targets, key=lambda source: targets[source] / (2 * held[source] + 1))] += 1
+    quotas = mixing.source_quotas(spark.createDataFrame(list(targets.items()), "source string, target double"))
+    assert {row.source: row.words for row in quotas.collect()} == held
+
+
 def test_written_mix_has_the_words_taken(spark):
     docs = documents(spark, [" one  two three\n", None, "", *(f"w{i} x y" for i in range(40))]).selectExpr(
         "*", "case when doc_id % 3 = 0 then 'a' when doc_id % 3 = 1 then 'b' end as source", "2 as size")

@@ -1,9 +1,10 @@
-"""Mixing sources to target weights by apportioning blocks of equal word counts.
+"""Mixing sources to target weights by apportioning the words of the mix.
 
-The mix is cut into blocks of equal size.  Sainte-Laguë's method deals them out: the
-next block goes to the source with the highest quotient of its target and twice its
-blocks so far plus one.  Each source then fills its blocks from its documents in a
-seeded order, starting again at the front when they run out.
+Sainte-Laguë's method deals them out: the next word goes to the source with the highest
+quotient of its target and twice its words so far plus one.  Only the last few words of
+each source are in question, so only those are dealt one by one.  Each source then gives
+its words from its documents in a seeded order, starting again at the front when they run
+out and cutting the last document.
 """
 
 from __future__ import annotations
@@ -17,8 +18,6 @@ from tripflow.llm.text import TOKEN_PATTERN
 from tripflow.operators.dims import bounded_broadcast
 from tripflow.sources.tables import TableStore
 
-# Blocks in the whole mix.
-BLOCKS = 8_192
 # Most copies of its own text that a source gives.
 MAX_REPEATS = 3
 # Stretches into which the seeded order of a source is parted.
@@ -56,34 +55,35 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: floa
             .withColumn("target", F.least(F.col("_share") * F.col("weight"), cap)).drop("_share"))
 
 
-def shard_quotas(targets: DataFrame, blocks: int = BLOCKS, shards: int = 1) -> DataFrame:
-    """Deal ``blocks`` blocks to the sources by highest quotients, and on to shards.
+def source_quotas(targets: DataFrame) -> DataFrame:
+    """Deal all words of the mix to the sources by highest quotients.
 
-    Returns ``source``, ``shard`` and ``blocks``.  Blocks go to the shards in turn, so
-    every shard holds the sources in about the same proportions.
+    Returns ``source`` and ``words``, without sources that get none.
     """
     everything = Window.partitionBy(F.lit(0))
-    quota = F.col("target") / F.sum("target").over(everything) * blocks
-    # No source gets more than this with rounding that suits it best.
-    most = F.ceil(quota * (1 + F.count(F.lit(1)).over(everything) / (2.0 * blocks))).cast("int") + 1
-    quotients = (targets.where("target > 0").withColumn("_most", most)
-                 .select("source", "target", F.explode(F.sequence(F.lit(0), "_most")).alias("_held"))
+    total = F.sum("target").over(everything)
+    # With rounding that suits it worst or best, a source's quota is off by this share and a word.
+    share = F.count(F.lit(1)).over(everything) / (2 * F.greatest(total, F.lit(1.0)))
+    sure = F.greatest(F.floor(F.col("target") * (1 - share)) - 2, F.lit(0)).cast("long")
+    most = F.ceil(F.col("target") * (1 + share)).cast("long") + 1
+    quotients = (targets.where("target > 0").withColumn("_sure", sure).withColumn("_most", most)
+                 .withColumn("_open", F.round(total).cast("long") - F.sum("_sure").over(everything))
+                 .select("source", "target", "_open", F.explode(F.sequence("_sure", "_most")).alias("_held"))
                  .withColumn("_quotient", F.col("target") / (2 * F.col("_held") + 1)))
     turn = F.row_number().over(Window.orderBy(F.desc("_quotient"), F.col("source").asc_nulls_last()))
-    return (quotients.withColumn("_turn", turn).where(F.col("_turn") <= blocks)
-            .groupBy("source", F.pmod("_turn", F.lit(shards)).alias("shard"))
-            .agg(F.count(F.lit(1)).alias("blocks")))
+    return (quotients.withColumn("_turn", turn).where(F.col("_turn") <= F.col("_open"))
+            .groupBy("source").agg((F.max("_held") + 1).alias("words")))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], seed: int = 0, *, size: str = "size",
-                max_repeats: int = MAX_REPEATS, blocks: int = BLOCKS) -> DataFrame:
+                max_repeats: int = MAX_REPEATS) -> DataFrame:
     """Words that the mix takes from each document.
 
     ``docs`` has ``doc_id``, ``source`` and the number of words in ``size`` (not
     null).  Adds ``source_size``, ``target`` (of the document's source) and ``taken``
     (words taken, repeats counted, at most ``max_repeats`` times the size), replacing
     columns of those names.  A source's words taken differ from its target by about a
-    block.  Null is a source like any other.  Empty documents give nothing, repeated
+    word, however small the source.  Null is a source like any other.  Empty documents give nothing, repeated
     rows count each, an empty table stays empty.
     """
     kept = [c for c in docs.columns if c not in ("source_size", "target", "taken")]
@@ -95,12 +95,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], seed: int = 0, *, siz
     targets = store.overwrite(
         source_targets(lengths.groupBy("source").agg(F.sum("_words").alias("source_size")), weights, max_repeats),
         "steps", "targets")
-    given = shard_quotas(targets, blocks).groupBy("source").agg(F.sum("blocks").alias("_blocks"))
-    total = Window.partitionBy(F.lit(0))
-    wanted = (targets.withColumn("_block", F.sum("target").over(total) / blocks)
-              .join(given.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left")
-              .withColumn("_wanted", F.least(F.round(F.coalesce("_blocks", F.lit(0)) * F.col("_block")).cast("long"),
-                                             F.col("source_size") * max_repeats))
+    given = source_quotas(targets).withColumnRenamed("source", "_source")
+    wanted = (targets.join(given, F.col("source").eqNullSafe(F.col("_source")), "left")
+              .withColumn("_wanted", F.least(F.coalesce("words", F.lit(0)), F.col("source_size") * max_repeats))
               .withColumn("_rounds", F.expr("coalesce(_wanted div nullif(source_size, 0), 0)"))
               .withColumn("_rest", F.col("_wanted") - F.col("_rounds") * F.col("source_size"))
               .select("source", "source_size", "target", "_rounds", "_rest"))
