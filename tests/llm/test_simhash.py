@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import xxhash
@@ -59,3 +60,11 @@ def test_one_document_of_each_group_stays(spark):
     kept = by_id(drop_near_duplicates(docs))
     assert sorted(kept) == [0, 2, 3, 6] and kept[3].component_id == "x"
     assert near_duplicates(docs.where("false")).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rnd = random.Random(6)
+    a, b, c, d, e = (" ".join(str(rnd.random()) for _ in range(50)) for _ in range(5))
+    rows = [(1, a), (None, a), (None, b), (2, c), (2, c), (3, c), (3, d), (None, e), (None, e)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (None, b), (2, c), (3, d), (None, e)])

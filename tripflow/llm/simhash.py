@@ -16,7 +16,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import connected_components
@@ -164,42 +164,55 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     return dealt.mapInArrow(search, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
-                    max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Fingerprint and group of every document.
+def group_fingerprints(docs: DataFrame, keys: list[str], first: Column, shingle_words: int,
+                       max_distance: int) -> DataFrame:
+    """``keys`` and ``fingerprint`` of every row, and ``first`` of its group of near-duplicates.
 
-    Documents are linked if their fingerprints differ in ``max_distance`` bits or fewer, and
-    groups are what links reach.  ``docs`` has ``doc_id`` and ``text``.  Returns one row for
-    each of its rows: ``doc_id``, ``fingerprint`` (a signed number) and ``component_id``, the
-    smallest ``doc_id`` of the group (null if all are null).  Null, empty and blank texts have
-    fingerprint 0 and are linked like any other.
+    ``first`` is the minimum of an expression over ``keys`` in the whole group.
     """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             prints = [fingerprint(text or b"", shingle_words) for text in utf8(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*(batch[key] for key in keys), pa.array(prints, pa.int64())],
+                                             [*keys, "fingerprint"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kinds = "".join(f"{key} {docs.schema[key].dataType.simpleString()}, " for key in keys)
     store = TableStore.for_job(docs.sparkSession, "simhash")
-    prints = store.overwrite(docs.select("doc_id", "text").mapInArrow(hashed, f"doc_id {kind}, fingerprint long"),
+    prints = store.overwrite(docs.select(*keys, "text").mapInArrow(hashed, f"{kinds}fingerprint long"),
                              "steps", "fingerprints")
-    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("_first"))
+    firsts = prints.groupBy("fingerprint").agg(F.min(first).alias("_first"))
     groups = connected_components(link_fingerprints(firsts.select("fingerprint"), max_distance))
     members = firsts.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
-    smallest = members.groupBy("component").agg(F.min("_first").alias("component_id"))
-    named = store.overwrite(members.join(smallest, "component").select("fingerprint", "component_id"), "steps", "groups")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    smallest = members.groupBy("component").agg(F.min("_first").alias("first"))
+    named = store.overwrite(members.join(smallest, "component").select("fingerprint", "first"), "steps", "groups")
+    return prints.join(named, "fingerprint").select(*keys, "fingerprint", "first")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                    max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Fingerprint and group of every document.
+
+    Documents are linked if their fingerprints differ in ``max_distance`` bits or fewer, and
+    groups are what links reach.  ``docs`` has ``doc_id`` and ``text``.  Returns one row for
+    each of its rows: ``doc_id``, ``fingerprint`` (a signed number) and ``component_id``, the
+    smallest ``doc_id`` of the group (null if all are null).  Null, empty and blank texts have
+    fingerprint 0 and are linked like any other.
+    """
+    groups = group_fingerprints(docs, ["doc_id"], F.col("doc_id"), shingle_words, max_distance)
+    return groups.withColumnRenamed("first", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                          max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id.
+    """Keep one row of each group of near-duplicates, the one with the smallest id.
 
-    Returns all columns of ``docs``.  Of rows that repeat that id, and in groups where every id
-    is null, all stay.
+    Returns all columns of ``docs``.  Ids may be null, which come last, or repeat; of equal
+    ids any one row stays.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    dropped = groups.where("doc_id <> component_id or (doc_id is null and component_id is not null)")
-    ids = dropped.select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")
+    # Row numbers are stored with the rows, as they can differ when rows are read again.
+    rows = TableStore.for_job(docs.sparkSession, "rows").overwrite(
+        docs.withColumn("_row", F.monotonically_increasing_id()), "steps", "rows")
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = group_fingerprints(rows, ["doc_id", "_row"], first, shingle_words, max_distance)
+    return rows.join(groups.where("_row <> first._row").select("_row"), "_row", "left_anti").select(docs.columns)
