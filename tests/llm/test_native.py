@@ -41,6 +41,16 @@ def test_license_phrases_and_notices(spark):
     assert 0.8 <= got[5].score < 1 and got[4].score == 0 and got[0].n_words == 0 and got[0].first_word is None
 
 
+def test_notices_are_told_apart_by_their_names(spark):
+    texts = {
+        "Licensed under CC BY 4.0": "cc-by", "Released under the BSD License": "bsd",
+        "Licensed under the Mozilla Public License, Version 2.0": "mpl",
+        "The album was released under license from Sony in June.": "", "Released under the MIT License": "mit",
+    }
+    got = by_id(licenses.scan_licenses(documents(spark, texts)))
+    assert [got[i].labels for i in range(len(texts))] == list(texts.values()) and got[3].score == 0
+
+
 def test_notice_join_matches_brute_force(spark):
     found = licenses.find_notices(spark.read.parquet(f"{folder('sf0.01')}/documents.parquet"), containment=0.4, keys=["doc_id"])
     got = {(row.doc_id, row.line, row.notice): row.score for row in found.collect()}

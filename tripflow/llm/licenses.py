@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -32,21 +33,33 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Usual notices of one line, with the label that each one gives.
+# Usual notices, with the label that each one gives.
 NOTICES = [
+    ("agpl", "Under the GNU Affero General Public License"),
     ("apache", "Licensed under the Apache License, Version 2.0"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("bsd", "Released under the BSD License"),
+    ("cc-by", "Licensed under CC BY 4.0"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
             " General Public License as published by the Free Software Foundation"),
+    ("lgpl", "Under the GNU Lesser General Public License"),
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("mpl", "Licensed under the Mozilla Public License, Version 2.0"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
 ]
 
+# What tells a notice from those of other licenses and from other text.  A notice with such
+# words in a row is found only where all of them stand.
+NAMES = ["affero", "apache", "bsd", "cc by", "creative commons attribution", "gnu", "lesser", "mit", "mozilla", "nc",
+         "noncommercial", "sa", "sharealike"]
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PLACES = "array<struct<word:int,label:string>>"
@@ -81,21 +94,29 @@ def template_words(text: str) -> list[str]:
     return sorted({word.lower() for word in re.findall(WORD_PATTERN, text)})
 
 
+def naming_words(text: str, names: Sequence[str]) -> list[str]:
+    """Distinct words of all ``names`` whose words stand in a row in a template."""
+    body = f" {' '.join(re.findall(WORD_PATTERN, text.lower()))} "
+    return sorted({word for name in names if f" {name} " in body for word in name.split()})
+
+
 def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
-                 containment: float = CONTAINMENT, *, keys: list[str], text: str = "text") -> DataFrame:
+                 containment: float = CONTAINMENT, *, keys: list[str], text: str = "text",
+                 names: Sequence[str] = ()) -> DataFrame:
     """Every pair of line and notice in which the line holds enough of the notice's words.
 
     ``notices`` are pairs of label and text.  Returns ``keys``, ``line`` (from 0),
     ``notice`` (number in the list), ``label`` and ``score``, the share of the notice's
     words that the line holds, at least ``containment``.  Null texts and empty lines match
     nothing, nor do notices without words.  Rows with equal keys count as one document.
+    Of a notice that holds some of ``names``, a line must have all words of those names.
     """
     spark = docs.sparkSession
-    sets = [(i, label, words, max(1, math.ceil(len(words) * containment - 1e-9)))
+    sets = [(i, label, words, max(1, math.ceil(len(words) * containment - 1e-9)), naming_words(body, names))
             for i, (label, body) in enumerate(NOTICES if notices is None else notices)
             if (words := template_words(body))]
-    vocabulary = sorted({word for _, _, words, _ in sets for word in words})
-    least = min([need for *_, need in sets], default=1)
+    vocabulary = sorted({word for _, _, words, *_ in sets for word in words})
+    least = min([need for *_, need, _ in sets], default=1)
     as_array = lambda words: F.array(*map(F.lit, words)).cast("array<string>")
 
     # Only words of some notice can be shared, so lines keep no others.
@@ -108,15 +129,16 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
 
     held = held.withColumn("held", F.array_intersect(as_array(rarest_first), "held"))
     heads = held.select("*", F.posexplode(F.slice("held", F.lit(1), F.size("held") - (least - 1))).alias("_at", "_word"))
-    rows = [(i, label, words, need, at, word) for i, label, words, need in sets
+    rows = [(i, label, words, need, named, at, word) for i, label, words, need, named in sets
             for at, word in enumerate(sorted(words, key=rarest_first.index)[:len(words) - need + 1])]
     known = spark.createDataFrame(
-        rows, "notice int, label string, words array<string>, need int, _place int, _word string")
+        rows, "notice int, label string, words array<string>, need int, named array<string>, _place int, _word string")
     rest = F.least(F.size("held") - F.col("_at"), F.size("words") - F.col("_place"))
     shared = F.size(F.array_intersect("held", "words"))
     return (heads.join(F.broadcast(known), "_word")
             .where((F.size("held") >= F.col("need")) & (rest >= F.col("need")))
             .withColumn("_shared", shared).where(F.col("_shared") >= F.col("need"))
+            .where(F.size(F.array_except("named", "held")) == 0)
             .select(*keys, "line", "notice", "label", (F.col("_shared") / F.size("words")).alias("score"))
             .distinct())
 
@@ -138,7 +160,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     based = docs.select("doc_id", "_text", F.regexp_count("text", F.lit(WORD_PATTERN)).cast("long").alias("n_words"),
                         places.alias("places"))
     # Notices differ by few words; a line counts for the one that it holds most of.
-    found = (find_notices(docs, notices, containment, keys=["doc_id", "_text"])
+    found = (find_notices(docs, notices, containment, keys=["doc_id", "_text"], names=NAMES)
              .groupBy("doc_id", "_text", "line").agg(F.max(F.struct("score", "label")).alias("_top"))
              .select("doc_id", "_text", "_top.*")
              .groupBy(F.col("doc_id").alias("_doc"), F.col("_text").alias("_body"))
