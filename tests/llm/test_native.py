@@ -51,6 +51,16 @@ def test_notices_are_told_apart_by_their_names(spark):
     assert [got[i].labels for i in range(len(texts))] == list(texts.values()) and got[3].score == 0
 
 
+def test_notices_are_found_across_line_breaks(spark):
+    header = ("Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided"
+              " that the following conditions are met")
+    # Invented prose around the notice, so that it stands at the start, middle and end of a long text.
+    texts = [header, *(f"{'some words ' * n}\n{header}\n{'more of them ' * (90 - n)}" for n in (0, 29, 30, 31, 47, 62, 90)),
+             header.replace("binary", "binary " + "and so on " * 200)]
+    got = by_id(licenses.scan_licenses(documents(spark, texts)))
+    assert [got[i].labels for i in range(len(texts))] == ["bsd"] * 8 + [""]
+
+
 def test_notice_join_matches_brute_force(spark):
     found = licenses.find_notices(spark.read.parquet(f"{folder('sf0.01')}/documents.parquet"), containment=0.4, keys=["doc_id"])
     got = {(row.doc_id, row.line, row.notice): row.score for row in found.collect()}

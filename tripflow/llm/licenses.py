@@ -1,6 +1,6 @@
 """Finding license notices in text by an exact set-similarity join.
 
-Text blocks (lines) and notice templates are sets of words.  A block matches if it
+Text blocks (lines or runs of words) and notice templates are sets of words.  A block matches if it
 holds at least a given share of a template's words.  Words are ordered by how many
 blocks hold them, rarest first.  Two sets that share enough words must share one among
 the first few of this order (prefix filter), a block must have enough words at all
@@ -89,6 +89,14 @@ def phrase_places(text: Column, phrases: dict[str, str]) -> Column:
     return F.when(reduce(or_, possible, F.lit(False)), places).otherwise(F.array().cast(PLACES))
 
 
+def word_runs(text: Column, length: int) -> Column:
+    """Overlapping runs of words; any ``length`` words in a row stand together in one of them."""
+    # The array around the words makes Spark split the text once, not once for each run.
+    return F.transform(F.array(F.split(text, GAP)), lambda words: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.ceil(F.size(words) / length) - 2, F.lit(0)).cast("int")),
+        lambda i: F.slice(words, i * length + 1, F.lit(2 * length))))[0]
+
+
 def template_words(text: str) -> list[str]:
     """Distinct lower-cased words of a template."""
     return sorted({word.lower() for word in re.findall(WORD_PATTERN, text)})
@@ -102,7 +110,7 @@ def naming_words(text: str, names: Sequence[str]) -> list[str]:
 
 def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
                  containment: float = CONTAINMENT, *, keys: list[str], text: str = "text",
-                 names: Sequence[str] = ()) -> DataFrame:
+                 names: Sequence[str] = (), across_lines: bool = False) -> DataFrame:
     """Every pair of line and notice in which the line holds enough of the notice's words.
 
     ``notices`` are pairs of label and text.  Returns ``keys``, ``line`` (from 0),
@@ -110,27 +118,37 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     words that the line holds, at least ``containment``.  Null texts and empty lines match
     nothing, nor do notices without words.  Rows with equal keys count as one document.
     Of a notice that holds some of ``names``, a line must have all words of those names.
+    With ``across_lines``, overlapping runs of words take the place of lines, long enough for
+    every notice with as many other words in between, wherever lines are broken.
     """
     spark = docs.sparkSession
+    notices = NOTICES if notices is None else notices
     sets = [(i, label, words, max(1, math.ceil(len(words) * containment - 1e-9)), naming_words(body, names))
-            for i, (label, body) in enumerate(NOTICES if notices is None else notices)
+            for i, (label, body) in enumerate(notices)
             if (words := template_words(body))]
     vocabulary = sorted({word for _, _, words, *_ in sets for word in words})
     least = min([need for *_, need, _ in sets], default=1)
     as_array = lambda words: F.array(*map(F.lit, words)).cast("array<string>")
 
     # Only words of some notice can be shared, so lines keep no others.
-    lines = docs.select(*keys, F.posexplode(F.split(F.lower(text), "\n")).alias("line", "_line"))
-    held = (lines.select(*keys, "line", F.array_intersect(F.split("_line", GAP), as_array(vocabulary)).alias("held"))
+    if across_lines:
+        longest = max([len(re.findall(WORD_PATTERN, body)) for _, body in notices], default=1)
+        blocks, words = word_runs(F.lower(text), max(1, 2 * longest)), F.col("_line")
+    else:
+        blocks, words = F.split(F.lower(text), "\n"), F.split("_line", GAP)
+    lines = docs.select(*keys, F.posexplode(blocks).alias("line", "_line"))
+    held = (lines.select(*keys, "line", F.array_intersect(words, as_array(vocabulary)).alias("held"))
             .where(F.size("held") >= least))
     held = TableStore.for_job(spark, "notices").overwrite(held, "steps", "held")
     counts = dict(held.select(F.explode("held").alias("word")).groupBy("word").count().collect())
     rarest_first = sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
-    held = held.withColumn("held", F.array_intersect(as_array(rarest_first), "held"))
-    heads = held.select("*", F.posexplode(F.slice("held", F.lit(1), F.size("held") - (least - 1))).alias("_at", "_word"))
     rows = [(i, label, words, need, named, at, word) for i, label, words, need, named in sets
             for at, word in enumerate(sorted(words, key=rarest_first.index)[:len(words) - need + 1])]
+    # Most blocks of plain text hold none of the rare words by which notices are found.
+    held = (held.where(F.arrays_overlap("held", as_array(sorted({word for *_, word in rows}))))
+            .withColumn("held", F.array_intersect(as_array(rarest_first), "held")))
+    heads = held.select("*", F.posexplode(F.slice("held", F.lit(1), F.size("held") - (least - 1))).alias("_at", "_word"))
     known = spark.createDataFrame(
         rows, "notice int, label string, words array<string>, need int, named array<string>, _place int, _word string")
     rest = F.least(F.size("held") - F.col("_at"), F.size("words") - F.col("_place"))
@@ -160,7 +178,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     based = docs.select("doc_id", "_text", F.regexp_count("text", F.lit(WORD_PATTERN)).cast("long").alias("n_words"),
                         places.alias("places"))
     # Notices differ by few words; a line counts for the one that it holds most of.
-    found = (find_notices(docs, notices, containment, keys=["doc_id", "_text"], names=NAMES)
+    found = (find_notices(docs, notices, containment, keys=["doc_id", "_text"], names=NAMES, across_lines=True)
              .groupBy("doc_id", "_text", "line").agg(F.max(F.struct("score", "label")).alias("_top"))
              .select("doc_id", "_text", "_top.*")
              .groupBy(F.col("doc_id").alias("_doc"), F.col("_text").alias("_body"))
