@@ -61,6 +61,17 @@ def test_notices_are_found_across_line_breaks(spark):
     assert [got[i].labels for i in range(len(texts))] == ["bsd"] * 8 + [""]
 
 
+def test_all_notices_of_a_line_count(spark):
+    texts = {
+        "Released under the MIT License. Parts are Licensed under CC BY-NC 4.0.": "cc-by-nc,mit",
+        "Licensed under CC BY-NC 4.0": "cc-by-nc", "Licensed under CC BY 4.0": "cc-by",
+        "This work is licensed under the GNU Lesser General Public License, version 3": "lgpl",
+        "Licensed under CC BY 4.0" + " and so on" * 99 + " Licensed under CC BY-SA 4.0": "cc-by,cc-by-sa",
+    }
+    got = by_id(licenses.scan_licenses(documents(spark, texts), phrases={}))
+    assert [got[i].labels for i in range(len(texts))] == list(texts.values())
+
+
 def test_notice_join_matches_brute_force(spark):
     found = licenses.find_notices(spark.read.parquet(f"{folder('sf0.01')}/documents.parquet"), containment=0.4, keys=["doc_id"])
     got = {(row.doc_id, row.line, row.notice): row.score for row in found.collect()}

@@ -177,18 +177,25 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     places = phrase_places(F.col("text"), PHRASES if phrases is None else phrases)
     based = docs.select("doc_id", "_text", F.regexp_count("text", F.lit(WORD_PATTERN)).cast("long").alias("n_words"),
                         places.alias("places"))
-    # Notices differ by few words; a line counts for the one that it holds most of.
+    # CC BY-NC holds all that names CC BY; where both match, only the notice that is named in full counts.
+    notices = NOTICES if notices is None else notices
+    named = [set(naming_words(notice, NAMES)) for _, notice in notices]
+    fuller = F.array(*(F.array(*(F.lit(i) for i, other in enumerate(named) if own and own < other)).cast("array<int>")
+                       for own in named)).cast("array<array<int>>")
+    outdone = lambda one, other: (other["score"] >= one["score"]) & F.array_contains(
+        F.get(fuller, one["notice"]), other["notice"])
     found = (find_notices(docs, notices, containment, keys=["doc_id", "_text"], names=NAMES, across_lines=True)
-             .groupBy("doc_id", "_text", "line").agg(F.max(F.struct("score", "label")).alias("_top"))
-             .select("doc_id", "_text", "_top.*")
+             .groupBy("doc_id", "_text", "line").agg(F.collect_set(F.struct("notice", "label", "score")).alias("_all"))
+             .select("doc_id", "_text", F.inline(F.filter("_all", lambda one: ~F.exists(
+                 "_all", lambda other: outdone(one, other)))))
              .groupBy(F.col("doc_id").alias("_doc"), F.col("_text").alias("_body"))
              .agg(F.collect_set("label").alias("noticed"), F.max("score").alias("best")))
     starts = F.transform("places", lambda place: place["word"].cast("long"))
-    named = F.transform("places", lambda place: place["label"])
+    phrased = F.transform("places", lambda place: place["label"])
     noticed = F.coalesce("noticed", F.array().cast("array<string>"))
     sorted_set = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return (based.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_text") == F.col("_body")), "left")
             .select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
                     F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
-                    sorted_set(named).alias("base_labels"), sorted_set(F.concat(named, noticed)).alias("labels"),
+                    sorted_set(phrased).alias("base_labels"), sorted_set(F.concat(phrased, noticed)).alias("labels"),
                     F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score")))
