@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import chat, decontamination, language, licenses, mixing, neighbours, quality, repeats, sharding, simhash
+from tripflow.llm import (chat, decontamination, language, licenses, mixing, neighbours, personal, quality, repeats, runs,
+                          search, sharding, simhash)
 from tripflow.sources.tables import TableStore, read_source
 
 SHARDS = 8
@@ -104,3 +105,61 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
     return rest.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+BENCHMARK_SEARCH_SQL = """
+WITH words AS (
+    SELECT doc_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+')) AS term
+    FROM documents),
+counts AS (SELECT doc_id, term, count(*) AS tf FROM words GROUP BY ALL),
+lengths AS (SELECT doc_id, count(*) AS n FROM words GROUP BY ALL),
+totals AS (SELECT count(*) AS documents, sum(n)::BIGINT AS words FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * any_value(documents) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts, totals GROUP BY term),
+items AS (
+    SELECT DISTINCT item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+')) AS term
+    FROM benchmark),
+scores AS (
+    SELECT item_id, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 8 * (10 + 90 * n * documents // words))))::BIGINT AS score
+    FROM items JOIN counts USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id), totals
+    GROUP BY ALL),
+ranked AS (
+    SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+    FROM scores WHERE score > 0)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.rank_documents(read_source(spark, data_dir, "documents"), read_source(spark, data_dir, "benchmark"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of runs of each document, its longest one, and digests of all runs and of the text without them."""
+    found = runs.find_runs(docs.select("doc_id", "text"))
+    longest = runs.longest_run(F.col("runs"))
+    line = lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])
+    length, period = -longest["less"], longest["period"]
+    return runs.collapse_runs(found).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), longest["start"].alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.concat_ws("", F.transform("runs", lambda run: F.concat(line(run), F.lit("\n")))), 256).alias("runs_sha256"),
+        F.sha2(F.col("text"), 256).alias("collapsed_sha256"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of personal data in every document, and how many of each exact format."""
+    docs = read_source(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal.find_personal_data(docs, keep_text=False)
+    line = lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+    exact = F.filter("spans", lambda span: span["kind"].isin(*personal.FORMATS))
+    count = lambda kind: F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal.FORMATS),
+                        F.sha2(F.array_join(F.transform(exact, line), ","), 256).alias("base_sha256"),
+                        F.array_join(F.transform("spans", line), ",").alias("spans"))
