@@ -123,3 +123,35 @@ def test_stop_after_any_step_is_made_up_by_the_next_upload(spark, sf0001, scratc
         loads.apply_upload(uploads, 1, store, lookup, **done)
         results.append(multiset(loads.incremental_load(uploads, lookup, store, batches=[2, 3, 4])))
     assert results[0] == results[1] == results[2]
+
+
+def test_staging_holds_the_last_upload_only(spark, odd, scratch_dir):
+    store, uploads = TableStore(spark, scratch_dir), read_source(spark, odd, "trip_uploads")
+    for upload_id in (1, 2):
+        staged = loads.stage_batch(uploads, upload_id, store)
+        want = drop_incomplete(uploads.where(F.col("upload_id") == upload_id)).drop("upload_id")
+        assert multiset(staged) == multiset(want) and staged.count() > 0
+
+
+def test_stop_while_later_uploads_are_replaced_loses_no_row(spark, sf0001, scratch_dir, monkeypatch):
+    uploads = read_source(spark, sf0001, "trip_uploads")
+    lookup = loads.load_zone_lookup(read_source(spark, sf0001, "zone_lookup"), TableStore(spark, f"{scratch_dir}/lookup"))
+    clean, stopped = TableStore(spark, f"{scratch_dir}/clean"), TableStore(spark, f"{scratch_dir}/stopped")
+    for store in (clean, stopped):
+        loads.first_load(read_source(spark, sf0001, "trips"), lookup, store)
+    want = loads.incremental_load(uploads, lookup, clean, [1, 2])
+    loads.incremental_load(uploads, lookup, stopped, [2])
+    write = loads._write_part
+
+    def fail(store, df, layer, name, upload_id, *rest):
+        """Stop after the old part is gone and before the new one is there."""
+        if upload_id == 2:
+            write(store, df.where("false"), layer, name, upload_id, *rest)
+            raise RuntimeError("stopped")
+        write(store, df, layer, name, upload_id, *rest)
+
+    monkeypatch.setattr(loads, "_write_part", fail)
+    with pytest.raises(RuntimeError):
+        loads.incremental_load(uploads, lookup, stopped, [1])
+    monkeypatch.undo()
+    assert multiset(loads.incremental_load(uploads, lookup, stopped, [1])) == multiset(want)

@@ -155,6 +155,12 @@ def pickup_counts(cohort: DataFrame) -> DataFrame:
             .groupBy("Dropoff_ID", "Pickup_ID").agg(F.count(F.lit(1)).alias("Pickup_Amount")))
 
 
+def named_pickup_counts(cohort: DataFrame) -> DataFrame:
+    """Like ``pickup_counts``, with the name of each pickup zone: all that the airport maps need of the trips."""
+    return (cohort.where(F.col("Pickup_ID").isNotNull()).groupBy("Dropoff_ID", "Pickup_ID")
+            .agg(F.count(F.lit(1)).alias("Pickup_Amount"), F.min("Pickup_Zone").alias("Pickup_Zone")))
+
+
 def pickup_zone_catalog(cohort: DataFrame) -> DataFrame:
     """Distinct cohort pickup ids with their shape zone name and an id_name label."""
     cat = (cohort.where(F.col("Pickup_ID").isNotNull())
@@ -162,20 +168,17 @@ def pickup_zone_catalog(cohort: DataFrame) -> DataFrame:
     return cat.withColumn("Pickup_ID_Zone", M.zone_label(F.col("Pickup_ID"), F.col("Pickup_Zone")))
 
 
-def pickup_report(counts: DataFrame, catalog: DataFrame, airport_ids=AIRPORT_IDS,
-                  k: int = 20) -> DataFrame:
+def pickup_report(counts: DataFrame, airport_ids=AIRPORT_IDS, k: int = 20) -> DataFrame:
     """The ``k`` pickup zones sending most cohort trips to each airport, ranked and named.
 
-    The ranking window runs over per-zone counts (at most one row per zone
-    and airport), and Spark limits each airport's window group to ``k`` rows.
+    ``counts`` comes from ``named_pickup_counts``.  The ranking window runs over at most one
+    row per zone and airport, and Spark limits each airport's window group to ``k`` rows.
     """
     w = Window.partitionBy("Dropoff_ID").orderBy(F.desc("Pickup_Amount"), F.asc("Pickup_ID"))
-    top = (counts.where(F.col("Dropoff_ID").isin(list(airport_ids)))
+    top = (keep_locations(counts, "Dropoff_ID", airport_ids)
            .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
-    names = catalog.select("Pickup_ID", "Pickup_Zone")
-    return (top.join(names, "Pickup_ID", "left")
-            .select("Dropoff_ID", F.col("rank").cast("int").alias("rank"), "Pickup_ID",
-                    "Pickup_Zone", "Pickup_Amount"))
+    return top.select("Dropoff_ID", F.col("rank").cast("int").alias("rank"), "Pickup_ID",
+                      "Pickup_Zone", "Pickup_Amount")
 
 
 def slot_profile(cohort: DataFrame, spark: SparkSession, airport_ids=AIRPORT_IDS) -> DataFrame:

@@ -65,19 +65,18 @@ def pickup_zone_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_pickup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top twenty pickup zones per airport, ranked and named."""
-    cohort = cohort_of(spark, data_dir)
-    return A.pickup_report(A.pickup_counts(cohort), A.pickup_zone_catalog(cohort))
+    return A.pickup_report(A.named_pickup_counts(cohort_of(spark, data_dir)))
 
 
-def _zone_counts(spark: SparkSession, data_dir: str, cohort: DataFrame) -> DataFrame:
-    shape_ids = (_shapes(spark, data_dir).where(F.col("LocationID").isNotNull())
+def _zone_counts(counts: DataFrame, shp: DataFrame) -> DataFrame:
+    shape_ids = (shp.where(F.col("LocationID").isNotNull())
                  .select(F.col("LocationID").cast("int").alias("LocationID")).distinct())
-    return A.zone_counts_with_zeros(A.pickup_counts(cohort), shape_ids)
+    return A.zone_counts_with_zeros(counts.select("Dropoff_ID", "Pickup_ID", "Pickup_Amount"), shape_ids)
 
 
 def pickup_count_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four natural-break classes of each airport's per-zone pickup counts, zeros included."""
-    counts = _zone_counts(spark, data_dir, cohort_of(spark, data_dir))
+    counts = _zone_counts(A.pickup_counts(cohort_of(spark, data_dir)), _shapes(spark, data_dir))
     return classify.natural_breaks(counts, "Dropoff_ID", "Pickup_Amount", 4)
 
 
@@ -96,20 +95,21 @@ def airport_borough_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.borough_share(cohort_of(spark, data_dir))
 
 
-def choropleth(spark: SparkSession, data_dir: str, cohort: DataFrame, k: int = 4,
-               top: int = 20) -> DataFrame:
-    """Per airport and zone: count, natural-break class, centroid, top flag and airport flag."""
-    shp = _shapes(spark, data_dir)
-    counts = _zone_counts(spark, data_dir, cohort)
-    breaks = classify.natural_breaks(counts, "Dropoff_ID", "Pickup_Amount", k)
+def choropleth(counts: DataFrame, shp: DataFrame, k: int = 4, top: int = 20) -> DataFrame:
+    """Per airport and zone: count, natural-break class, centroid, top flag and airport flag.
+
+    ``counts`` comes from ``named_pickup_counts``.  It is read several times, so pass a stored
+    table, or trips are scanned once for each use.
+    """
+    zones = _zone_counts(counts, shp)
+    breaks = classify.natural_breaks(zones, "Dropoff_ID", "Pickup_Amount", k)
     bounds = breaks.groupBy("Dropoff_ID").agg(
         F.sort_array(F.collect_list(F.struct("upper_bound", "class"))).alias("bounds"))
-    report = A.pickup_report(A.pickup_counts(cohort), A.pickup_zone_catalog(cohort), k=top)
-    flags = report.select("Dropoff_ID", "Pickup_ID", F.lit(True).alias("_top"))
+    flags = A.pickup_report(counts, k=top).select("Dropoff_ID", "Pickup_ID", F.lit(True).alias("_top"))
     attrs = zone_attributes(shp).select("LocationID", "zone")
     cents = shapes.zone_centroids(shp).select("LocationID", "centroid_x", "centroid_y")
     geo = bounded_broadcast(attrs.join(cents, "LocationID", "left"))
-    out = (counts.join(bounds, "Dropoff_ID", "left")
+    out = (zones.join(bounds, "Dropoff_ID", "left")
            .join(flags, ["Dropoff_ID", "Pickup_ID"], "left")
            .join(geo, F.col("Pickup_ID") == F.col("LocationID"), "left"))
     return out.select(
@@ -120,18 +120,21 @@ def choropleth(spark: SparkSession, data_dir: str, cohort: DataFrame, k: int = 4
 
 
 def airport_pickup_choropleth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map-ready per-airport, per-zone pickup counts with classes and centroids."""
-    return choropleth(spark, data_dir, cohort_of(spark, data_dir))
+    """Map-ready per-airport, per-zone pickup counts with classes and centroids; trips are scanned once."""
+    store = TableStore.for_job(spark, "airport_pickup_choropleth")
+    counts = store.overwrite(A.named_pickup_counts(cohort_of(spark, data_dir)), "airport", "pickup_counts")
+    return choropleth(counts, _shapes(spark, data_dir))
 
 
-def zone_overview(spark: SparkSession, data_dir: str, top: DataFrame,
-                  airport_ids=AIRPORT_IDS) -> DataFrame:
-    """Every shape zone with centroid, airport flag and top-revenue flag."""
-    shp = _shapes(spark, data_dir)
+def zone_overview(shp: DataFrame, top: DataFrame, airport_ids=AIRPORT_IDS) -> DataFrame:
+    """Every shape zone with centroid, airport flag and top-revenue flag.
+
+    ``top`` holds the LocationIDs to flag.  A zone whose parts cover no area has no centroid.
+    """
     attrs = zone_attributes(shp).select("LocationID", "zone", "borough")
     cents = shapes.zone_centroids(shp).select("LocationID", "centroid_x", "centroid_y")
     top_ids = top.where(F.col("LocationID").isNotNull()).select(
-        F.col("LocationID").cast("bigint").alias("_tid"), F.lit(True).alias("_top"))
+        F.col("LocationID").cast("bigint").alias("_tid"), F.lit(True).alias("_top")).distinct()
     out = (attrs.join(cents, "LocationID", "left")
            .join(top_ids, F.col("LocationID").cast("bigint") == F.col("_tid"), "left"))
     return out.select("LocationID", "zone", "borough", "centroid_x", "centroid_y",
@@ -141,60 +144,67 @@ def zone_overview(spark: SparkSession, data_dir: str, top: DataFrame,
 
 def zone_overview_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape zones with centroids, airport flags and top-revenue flags from the data."""
-    return zone_overview(spark, data_dir, top_revenue_pickup_zones(spark, data_dir))
+    return zone_overview(_shapes(spark, data_dir), top_revenue_pickup_zones(spark, data_dir))
 
 
-def zone_map_rendering_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One table of map layers in web mercator for drawing the airport pickup maps.
+def map_layers(chor: DataFrame, shp: DataFrame) -> DataFrame:
+    """The polygon and the point layer of each airport's map, in web mercator.
 
-    Polygon rows (``layer`` = 'zone', one per zone with its merged, reprojected
-    parts) and point rows (``layer`` = 'centroid') per airport, carrying the
-    pickup count, class and flags, so a renderer needs no other input.
+    Rows of ``layer`` 'zone' hold a zone's merged rings in ``polygon``, those of ``layer`` 'centroid'
+    its ``x`` and ``y``.  Both carry the pickup count, class and flags, so a renderer needs no other
+    input.  Zones without a shape are in neither layer.
     """
-    shp = _shapes(spark, data_dir)
-    chor = choropleth(spark, data_dir, cohort_of(spark, data_dir))
-    merged = shapes.merged_shapes(shp).select(
-        "LocationID", F.transform("geometry", mercator_rings).alias("polygon"))
-    polys = chor.join(merged, "LocationID", "left")
-    return polys.select(
-        "Dropoff_ID", "LocationID", "zone", "Pickup_Amount", "class", "is_top20", "is_airport",
-        "centroid_x", "centroid_y", "polygon")
+    merged = shapes.merged_shapes(shp).select("LocationID", F.transform("geometry", mercator_rings).alias("_rings"))
+    facts = ["Dropoff_ID", "LocationID", "zone", "Pickup_Amount", "class", "is_top20", "is_airport"]
+    none = F.lit(None)
+    rings = bounded_broadcast(merged)
+    areas = chor.join(rings, "LocationID").select(
+        F.lit("zone").alias("layer"), *facts, F.col("_rings").alias("polygon"),
+        none.cast("double").alias("x"), none.cast("double").alias("y"))
+    points = chor.where(F.col("centroid_x").isNotNull()).select(
+        F.lit("centroid").alias("layer"), *facts, none.cast(areas.schema["polygon"].dataType).alias("polygon"),
+        F.col("centroid_x").alias("x"), F.col("centroid_y").alias("y"))
+    return areas.unionByName(points)
+
+
+def zone_map_rendering_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polygon and point layers for drawing the airport pickup maps over a basemap."""
+    store = TableStore.for_job(spark, "zone_map_rendering_data")
+    chor = store.overwrite(airport_pickup_choropleth(spark, data_dir), "airport", "choropleth")
+    return map_layers(chor, _shapes(spark, data_dir))
 
 
 def airport_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole airport study and publish all its tables together.
 
-    Every table is computed from one stored cohort (read back once, so the
-    trip scan and joins run once), written to a fresh run folder, and the
-    returned manifest lists each published table with its row count.
+    Trips are read twice: for the cohort, which is stored and feeds every airport table, and
+    for revenue by zone, which covers all trips.  All tables go to a fresh run folder; the
+    returned manifest lists each one with its row count.
     """
     store = TableStore.for_job(spark, "airport_analysis_run")
-    cohort = store.overwrite(cohort_of(spark, data_dir), "airport", "cohort")
+    publish = lambda name, table: store.overwrite(table, "airport", name)
     shp = _shapes(spark, data_dir)
-    counts = A.pickup_counts(cohort)
-    catalog = A.pickup_zone_catalog(cohort)
+    cohort = publish("cohort", cohort_of(spark, data_dir))
+    counts = publish("airport_pickup_counts", A.named_pickup_counts(cohort))
+    chor = publish("airport_pickup_choropleth", choropleth(counts, shp))
     tables = {
         "cohort_column_profile": A.column_profile(cohort),
         "cohort_slot_share": A.slot_share(cohort, spark),
         "cohort_slot_means": A.slot_means(cohort, spark),
-        "airport_pickup_counts": counts,
-        "pickup_zone_catalog": catalog,
-        "airport_pickup_report": A.pickup_report(counts, catalog),
+        "pickup_zone_catalog": A.pickup_zone_catalog(cohort),
+        "airport_pickup_report": A.pickup_report(counts),
         "airport_slot_profile": A.slot_profile(cohort, spark),
         "airport_borough_share": A.borough_share(cohort),
-        "pickup_count_breaks": classify.natural_breaks(_zone_counts(spark, data_dir, cohort),
-                                                       "Dropoff_ID", "Pickup_Amount", 4),
-        "airport_pickup_choropleth": choropleth(spark, data_dir, cohort),
-        "zone_overview_map": zone_overview(spark, data_dir, top_revenue_pickup_zones(spark, data_dir)),
+        "pickup_count_breaks": classify.natural_breaks(_zone_counts(counts, shp), "Dropoff_ID", "Pickup_Amount", 4),
+        "zone_overview_map": zone_overview(shp, top_revenue_pickup_zones(spark, data_dir)),
         "zone_centroids": shapes.zone_centroids(shp),
-        "zone_attributes": zone_attributes_job(spark, data_dir),
-        "airport_zones_by_name": airport_zones_by_name(spark, data_dir),
-        "zone_map_rendering_data": zone_map_rendering_data(spark, data_dir),
+        "zone_attributes": zone_attributes(shp),
+        "airport_zones_by_name": A.airport_zones_by_name(shp),
+        "zone_map_rendering_data": map_layers(chor, shp),
     }
-    manifest = []
-    for name, df in tables.items():
-        stored = store.overwrite(df, "airport", name)
-        manifest.append((name, store.path("airport", name), stored.count()))
+    published = {"cohort": cohort, "airport_pickup_counts": counts, "airport_pickup_choropleth": chor}
+    published |= {name: publish(name, table) for name, table in tables.items()}
+    manifest = [(name, store.path("airport", name), table.count()) for name, table in published.items()]
     return spark.createDataFrame(manifest, "table_name string, path string, rows bigint")
 
 

@@ -31,6 +31,8 @@ FIRST_LOAD = 0
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 TRIPS, STAGE, HOURLY, LOOKUP = "trips", "stage_trips", "hourly_revenue", "zone_lookup"
 HOURLY_STATE = "hourly_revenue_by_upload"
+# Parts that a merge has settled but not yet put in place, and which uploads they belong to.
+SETTLED, UNFINISHED = "settled_parts", "unfinished_parts"
 
 
 class ZoneLookupError(ValueError):
@@ -179,6 +181,19 @@ def staged_months(store: TableStore) -> list[str]:
     return sorted(r["m"] for r in rows)
 
 
+def finish_merge(store: TableStore) -> None:
+    """Put in place what a merge had settled before it was stopped; does nothing otherwise."""
+    if not store.exists(BRONZE, UNFINISHED):
+        return
+    unfinished = store.read(BRONZE, UNFINISHED)
+    parts = sorted(row[0] for row in unfinished.collect())
+    for upload_id in parts:
+        rows = store.read(BRONZE, SETTLED).where(F.col(UPLOAD) == upload_id).drop(UPLOAD)
+        _write_part(store, rows, BRONZE, TRIPS, upload_id, uuid.uuid4().hex, "lpep_pickup_datetime")
+    if parts:
+        store.overwrite(store.spark.createDataFrame([], unfinished.schema), BRONZE, UNFINISHED)
+
+
 def merge_bronze(store: TableStore, upload_id: int, without: int | None = None) -> None:
     """Make the staged rows this upload's part of bronze, by an insert-only merge.
 
@@ -186,7 +201,11 @@ def merge_bronze(store: TableStore, upload_id: int, without: int | None = None)
     uploads were loaded before, their rows with such a pair go out, as if all had come in
     order.  Only the months that the upload touches are read, which is exact because the
     pickup time is part of the key.  Rows of the upload ``without`` keep no other row out.
+
+    Replacing a part deletes it first.  Where parts of other uploads change, all new parts are
+    therefore written aside before any is replaced; the next merge finishes one that was stopped.
     """
+    finish_merge(store)
     staged = store.read(BRONZE, STAGE)
     bronze = store.read(BRONZE, TRIPS)
     if without is not None:
@@ -197,11 +216,14 @@ def merge_bronze(store: TableStore, upload_id: int, without: int | None = None)
     later = others.where(F.col(UPLOAD) > upload_id)
     overtaken = later.join(staged.select(*MERGE_KEY).distinct(), MERGE_KEY, "left_semi")
     overtaken = [row[0] for row in overtaken.select(UPLOAD).distinct().collect()]
-    _write_part(store, new, BRONZE, TRIPS, upload_id, uuid.uuid4().hex, "lpep_pickup_datetime")
-    for other in sorted(overtaken):
-        rows = bronze.where(F.col(UPLOAD) == other).drop(UPLOAD, VERSION, MONTH)
-        kept = store.overwrite(unmatched_rows(rows, staged, MERGE_KEY), BRONZE, f"{STAGE}_overtaken")
-        _write_part(store, kept, BRONZE, TRIPS, other, uuid.uuid4().hex, "lpep_pickup_datetime")
+    if not overtaken:
+        _write_part(store, new, BRONZE, TRIPS, upload_id, uuid.uuid4().hex, "lpep_pickup_datetime")
+        return
+    kept = unmatched_rows(bronze.where(F.col(UPLOAD).isin(overtaken)).drop(VERSION, MONTH), staged, MERGE_KEY)
+    store.overwrite(kept.unionByName(new.withColumn(UPLOAD, F.lit(upload_id))), BRONZE, SETTLED, [UPLOAD])
+    parts = [(part,) for part in [upload_id, *overtaken]]
+    store.overwrite(store.spark.createDataFrame(parts, "upload_id bigint"), BRONZE, UNFINISHED)
+    finish_merge(store)
 
 
 def upload_ids(uploads: DataFrame) -> list[int]:
