@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.frames import by_id, documents, folder
-from tripflow.llm import language, quality, queries
+from tripflow.llm import language, quality, queries, samples
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
@@ -35,5 +35,22 @@ def test_texts_without_words_or_letters(spark):
     labels = spark.createDataFrame([(0, 1), (1, 0), (2, 1), (3, None), (9, 1), (None, 1)], "doc_id long, quality int")
     scored = by_id(quality.score_quality(docs, quality.train_examples(docs, labels)))
     assert all(0 <= row.score <= 1 for row in scored.values()) and len(scored) == 6
-    with pytest.raises(ValueError):
-        quality.train_examples(docs, labels.where(F.lit(False)))
+
+
+def test_without_rows_or_labels(spark, tmp_path):
+    docs = documents(spark, ["one", None]).selectExpr("*", "cast(null as string) as lang", "'web' as source")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    for name, rows in (("none", docs.where("false")), ("unlabelled", docs)):
+        rows.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        scored = queries.quality_scores(spark, f"{tmp_path}/{name}").collect()
+        named = queries.document_languages(spark, f"{tmp_path}/{name}").collect()
+        assert len(scored) == len(named) == rows.count()
+        assert all(row.score == 0.5 for row in scored) and all(row.lang_pred == "und" for row in named)
+
+
+def test_repeated_rows_count_once_in_samples(spark):
+    docs = documents(spark, ["good text here"] * 2).withColumn("lang", F.lit("en"))
+    many = docs.selectExpr("*", "explode(sequence(1, 1000)) as copy").drop("copy")
+    sample = samples.labelled_sample(many, "lang", "doc_id", 10, 10)
+    assert sample.count() == 2 and samples.texts_of(many, sample, "lang").count() == 2

@@ -51,6 +51,16 @@ def test_notices_are_told_apart_by_their_names(spark):
     assert [got[i].labels for i in range(len(texts))] == list(texts.values()) and got[3].score == 0
 
 
+def test_prose_is_not_licensed(spark):
+    # Invented sentences that hold most words of a notice.
+    texts = ["Researchers at MIT released a study on Monday. Work under the programme will go on until June.",
+             "The Apache helicopter, version 2.0 of the model, is built under a license that was licensed to the army.",
+             "He was licensed to drive under the bridge by the CC in 4.0 days.",
+             "The GNU herd moved on. This work is under license, and the general public saw version 3 of it."]
+    got = by_id(licenses.scan_licenses(documents(spark, texts)))
+    assert [(got[i].labels, got[i].score) for i in range(len(texts))] == [("", 0)] * len(texts)
+
+
 def test_notices_are_found_across_line_breaks(spark):
     header = ("Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided"
               " that the following conditions are met")
@@ -154,6 +164,18 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(table, table.vec_id == 5).count() == 0
 
 
+def test_few_vectors_are_all_found(spark):
+    import numpy as np
+    for n in (2, 8, 20):
+        points = np.random.default_rng(n).normal(size=(n, 64))
+        table = spark.createDataFrame([(i, point.tolist()) for i, point in enumerate(points)], "vec_id long, embedding array<double>")
+        got = nearest_vectors(table, table.vec_id < 2).orderBy("query_id", "rank").collect()
+        for query in (0, 1):
+            order = np.argsort(((points - points[query]) ** 2).sum(axis=1))
+            found = [row.vec_id for row in got if row.query_id == query]
+            assert len(found) == min(10, n - 1) and (n > 11 or found == order[order != query].tolist())
+
+
 def test_vector_search_finds_most_true_neighbours(spark):
     import numpy as np
     rows = spark.read.parquet(f"{folder('sf0.1')}/embeddings.parquet").collect()

@@ -36,3 +36,13 @@ def test_matches_brute_force(spark):
 def test_nothing_to_remove(spark):
     assert remove_repeats(documents(spark, ["x"]).where("false")).count() == 0
     assert bytes(by_id(remove_repeats(documents(spark, ["short", "short"])))[0].kept) == b"short"
+
+
+def test_many_copies_of_a_row_and_their_surroundings(spark):
+    passage = "".join(f"{i * i} " for i in range(80))
+    texts = [f"{passage}{'before ' * 40}", f"{'after ' * 40}{passage}"]
+    docs = documents(spark, texts)
+    copies = docs.where("doc_id = 0").selectExpr("*", "explode(sequence(1, 1000)) as copy").drop("copy")
+    got = remove_repeats(copies.unionByName(docs.where("doc_id = 1"))).groupBy("doc_id", "kept").count().collect()
+    want = [kept for kept, _ in brute_force([texts[0]] * 2 + [texts[1]], 200)]
+    assert {(row.doc_id, bytes(row.kept), row["count"]) for row in got} == {(0, want[0], 1_000), (1, want[2], 1)}

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.samples import labelled_sample
+from tripflow.llm.samples import labelled_sample, texts_of
 from tripflow.llm.text import small_batches, utf8
 
 # Documents to learn from: at most so many of each language, and in all.
@@ -98,11 +98,12 @@ def calibrate(scores: np.ndarray, targets: np.ndarray, precision: float) -> tupl
 
 
 def train_languages(docs: DataFrame, examples: int = EXAMPLES, per_language: int = EXAMPLES_PER_LANGUAGE,
-                    precision: float = PRECISION) -> dict:
+                    precision: float = PRECISION) -> dict | None:
     """Learn the languages of ``docs`` from ``doc_id``, ``text`` and ``lang``.
 
     Takes at most ``per_language`` documents of each language and ``examples`` in all; every fifth
-    one is kept back to calibrate.  Rows without a language and texts without a letter are left out.
+    one is kept back to calibrate.  Rows without a language and texts without a letter are left out;
+    None if no other rows are left.
     """
     chosen = labelled_sample(docs.select("doc_id", "lang"), "lang", "doc_id", per_language, examples)
 
@@ -112,12 +113,10 @@ def train_languages(docs: DataFrame, examples: int = EXAMPLES, per_language: int
                     for text in utf8(batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(rows, pa.binary())], ["lang", "shares"])
 
-    # The sample's size is fixed, so its ids can be broadcast and its shares collected.
-    rows = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
-            .select("lang", "text").mapInArrow(count, "lang string, shares binary")
+    rows = (texts_of(docs.where("text is not null"), chosen, "lang").mapInArrow(count, "lang string, shares binary")
             .where("shares is not null").collect())
     if not rows:
-        raise ValueError("no documents with a language to learn from")
+        return None
     rows.sort(key=lambda row: (bytes(row.shares), row.lang))
     names = sorted({row.lang for row in rows})
     shares = np.frombuffer(b"".join(bytes(row.shares) for row in rows), np.float16).reshape(-1, BUCKETS).astype(np.float32)
@@ -132,13 +131,17 @@ def train_languages(docs: DataFrame, examples: int = EXAMPLES, per_language: int
             "least": least}
 
 
-def identify_language(docs: DataFrame, model: dict) -> DataFrame:
+def identify_language(docs: DataFrame, model: dict | None) -> DataFrame:
     """Add the language of every document, judged by its whole text.
 
     Adds ``lang_pred``, ``score`` (its calibrated probability) and ``accepted`` (whether that is high
     enough to rely on), replacing columns of those names.  A null text or one without a letter gets
-    ``und`` with score 0 and is not accepted.  Equal texts get equal results.
+    ``und`` with score 0 and is not accepted, and so does every text without a model.  Equal texts get
+    equal results.
     """
+    rows = docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "accepted": F.lit(False)})
+    if model is None:
+        return rows
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,5 +162,4 @@ def identify_language(docs: DataFrame, model: dict) -> DataFrame:
                 batch = batch.set_column(at, batch.schema.field(at), pa.array(values, batch.schema.field(at).type))
             yield batch
 
-    rows = docs.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "accepted": F.lit(False)})
     return rows.mapInArrow(judge, rows.schema)

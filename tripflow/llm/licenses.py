@@ -55,10 +55,11 @@ NOTICES = [
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
 ]
 
-# What tells a notice from those of other licenses and from other text.  A notice with such
-# words in a row is found only where all of them stand.
-NAMES = ["affero", "apache", "bsd", "cc by", "creative commons attribution", "gnu", "lesser", "mit", "mozilla", "nc",
-         "noncommercial", "sa", "sharealike"]
+# What tells a notice from those of other licenses and from other text.  A notice that holds such
+# words in a row is found only where they stand in a row too.
+NAMES = ["affero general public license", "apache license", "bsd license", "cc by", "cc by nc", "cc by sa",
+         "creative commons attribution", "gnu general public license", "lesser general public license", "mit license",
+         "mozilla public license", "noncommercial", "sharealike"]
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -89,12 +90,15 @@ def phrase_places(text: Column, phrases: dict[str, str]) -> Column:
     return F.when(reduce(or_, possible, F.lit(False)), places).otherwise(F.array().cast(PLACES))
 
 
-def word_runs(text: Column, length: int) -> Column:
-    """Overlapping runs of words; any ``length`` words in a row stand together in one of them."""
+def word_runs(text: Column, lengths: Sequence[int]) -> Column:
+    """Overlapping runs of words as (reach, words); any ``reach`` words in a row stand together in one, for each length."""
+    def cut(words: Column, length: int) -> Column:
+        last = F.greatest(F.ceil(F.size(words) / length) - 2, F.lit(0)).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
+            F.lit(length).alias("reach"), F.slice(words, i * length + 1, F.lit(2 * length)).alias("words")))
+
     # The array around the words makes Spark split the text once, not once for each run.
-    return F.transform(F.array(F.split(text, GAP)), lambda words: F.transform(
-        F.sequence(F.lit(0), F.greatest(F.ceil(F.size(words) / length) - 2, F.lit(0)).cast("int")),
-        lambda i: F.slice(words, i * length + 1, F.lit(2 * length))))[0]
+    return F.transform(F.array(F.split(text, GAP)), lambda words: F.flatten(F.array(*(cut(words, n) for n in lengths))))[0]
 
 
 def template_words(text: str) -> list[str]:
@@ -102,10 +106,10 @@ def template_words(text: str) -> list[str]:
     return sorted({word.lower() for word in re.findall(WORD_PATTERN, text)})
 
 
-def naming_words(text: str, names: Sequence[str]) -> list[str]:
-    """Distinct words of all ``names`` whose words stand in a row in a template."""
+def names_in(text: str, names: Sequence[str]) -> list[str]:
+    """Those ``names`` whose words stand in a row in a template."""
     body = f" {' '.join(re.findall(WORD_PATTERN, text.lower()))} "
-    return sorted({word for name in names if f" {name} " in body for word in name.split()})
+    return [name for name in names if f" {name} " in body]
 
 
 def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
@@ -117,46 +121,51 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     ``notice`` (number in the list), ``label`` and ``score``, the share of the notice's
     words that the line holds, at least ``containment``.  Null texts and empty lines match
     nothing, nor do notices without words.  Rows with equal keys count as one document.
-    Of a notice that holds some of ``names``, a line must have all words of those names.
+    Of ``names`` that a notice holds, a line must hold all, with their words in a row.
     With ``across_lines``, overlapping runs of words take the place of lines, long enough for
-    every notice with as many other words in between, wherever lines are broken.
+    the notice with about as many other words in between, wherever lines are broken.
     """
     spark = docs.sparkSession
     notices = NOTICES if notices is None else notices
-    sets = [(i, label, words, max(1, math.ceil(len(words) * containment - 1e-9)), naming_words(body, names))
+    # Runs reach twice as far as the notice, rounded up to a power of two to keep their lengths few.
+    reach = lambda body: 2 ** math.ceil(math.log2(2 * len(re.findall(WORD_PATTERN, body)))) if across_lines else 0
+    sets = [(i, label, words, max(1, math.ceil(len(words) * containment - 1e-9)), names_in(body, names), reach(body))
             for i, (label, body) in enumerate(notices)
             if (words := template_words(body))]
     vocabulary = sorted({word for _, _, words, *_ in sets for word in words})
-    least = min([need for *_, need, _ in sets], default=1)
+    least = min([one[3] for one in sets], default=1)
     as_array = lambda words: F.array(*map(F.lit, words)).cast("array<string>")
 
     # Only words of some notice can be shared, so lines keep no others.
     if across_lines:
-        longest = max([len(re.findall(WORD_PATTERN, body)) for _, body in notices], default=1)
-        blocks, words = word_runs(F.lower(text), max(1, 2 * longest)), F.col("_line")
+        blocks = word_runs(F.lower(text), sorted({one[-1] for one in sets}) or [1])
     else:
-        blocks, words = F.split(F.lower(text), "\n"), F.split("_line", GAP)
-    lines = docs.select(*keys, F.posexplode(blocks).alias("line", "_line"))
-    held = (lines.select(*keys, "line", F.array_intersect(words, as_array(vocabulary)).alias("held"))
-            .where(F.size("held") >= least))
+        blocks = F.transform(F.split(F.lower(text), "\n"), lambda line: F.struct(
+            F.lit(0).alias("reach"), F.split(line, GAP).alias("words")))
+    lines = docs.select(*keys, F.posexplode(blocks).alias("line", "_block"))
+    named = F.transform(F.array(F.concat(F.lit(" "), F.array_join("_block.words", " "), F.lit(" "))), lambda body: F.filter(
+        as_array(names), lambda name: F.contains(body, F.concat(F.lit(" "), name, F.lit(" ")))))[0]
+    held = (lines.withColumn("held", F.array_intersect("_block.words", as_array(vocabulary)))
+            .where(F.size("held") >= least)
+            .select(*keys, "line", "held", F.col("_block.reach").alias("_reach"), named.alias("_named")))
     held = TableStore.for_job(spark, "notices").overwrite(held, "steps", "held")
     counts = dict(held.select(F.explode("held").alias("word")).groupBy("word").count().collect())
     rarest_first = sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
-    rows = [(i, label, words, need, named, at, word) for i, label, words, need, named in sets
+    rows = [(i, label, words, need, named, reach, at, word) for i, label, words, need, named, reach in sets
             for at, word in enumerate(sorted(words, key=rarest_first.index)[:len(words) - need + 1])]
     # Most blocks of plain text hold none of the rare words by which notices are found.
-    held = (held.where(F.arrays_overlap("held", as_array(sorted({word for *_, word in rows}))))
+    held = (held.where(F.arrays_overlap("held", as_array(sorted({row[-1] for row in rows}))))
             .withColumn("held", F.array_intersect(as_array(rarest_first), "held")))
     heads = held.select("*", F.posexplode(F.slice("held", F.lit(1), F.size("held") - (least - 1))).alias("_at", "_word"))
-    known = spark.createDataFrame(
-        rows, "notice int, label string, words array<string>, need int, named array<string>, _place int, _word string")
+    known = spark.createDataFrame(rows, "notice int, label string, words array<string>, need int, named array<string>,"
+                                        " _reach int, _place int, _word string")
     rest = F.least(F.size("held") - F.col("_at"), F.size("words") - F.col("_place"))
     shared = F.size(F.array_intersect("held", "words"))
-    return (heads.join(F.broadcast(known), "_word")
+    return (heads.join(F.broadcast(known), ["_reach", "_word"])
             .where((F.size("held") >= F.col("need")) & (rest >= F.col("need")))
             .withColumn("_shared", shared).where(F.col("_shared") >= F.col("need"))
-            .where(F.size(F.array_except("named", "held")) == 0)
+            .where(F.size(F.array_except("named", "_named")) == 0)
             .select(*keys, "line", "notice", "label", (F.col("_shared") / F.size("words")).alias("score"))
             .distinct())
 
@@ -179,7 +188,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
                         places.alias("places"))
     # CC BY-NC holds all that names CC BY; where both match, only the notice that is named in full counts.
     notices = NOTICES if notices is None else notices
-    named = [set(naming_words(notice, NAMES)) for _, notice in notices]
+    named = [{word for name in names_in(notice, NAMES) for word in name.split()} for _, notice in notices]
     fuller = F.array(*(F.array(*(F.lit(i) for i, other in enumerate(named) if own and own < other)).cast("array<int>")
                        for own in named)).cast("array<array<int>>")
     outdone = lambda one, other: (other["score"] >= one["score"]) & F.array_contains(

@@ -84,12 +84,15 @@ def as_matrix(column: pa.Array) -> np.ndarray:
 
 
 def search_block(rows: DataFrame, queries: list, dimension: int, k: int, probes: int, seed: int) -> DataFrame:
-    """The ``k`` nearest rows of each query that one task has seen, for every task."""
+    """``query`` (place in ``queries``), its id, and ``rank``, ``vec_id`` and ``score`` of its ``k`` nearest rows.
+
+    With no ``probes``, queries are compared with all rows instead of those on the same axes.
+    """
     signs = rotation_signs(dimension, seed)
     points = np.array([query.vector for query in queries], np.float64)
     shared = rows.sparkSession.sparkContext.broadcast({
         "ids": np.array([query.id for query in queries], np.int64), "points": points, "signs": signs,
-        "looked": [probed_axes(rotate(points, table), probes) for table in signs]})
+        "looked": [probed_axes(rotate(points, table), probes) for table in signs] if probes else []})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = shared.value
@@ -99,7 +102,7 @@ def search_block(rows: DataFrame, queries: list, dimension: int, k: int, probes:
             for start in range(0, batch.num_rows, ROW_BLOCK):
                 part = batch.slice(start, ROW_BLOCK)
                 ids, vectors = part["id"].to_numpy(), as_matrix(part["vector"])
-                met = np.zeros((n, len(ids)), bool)
+                met = np.full((n, len(ids)), not block["looked"])
                 for table, looked in zip(block["signs"], block["looked"]):
                     met |= looked[:, nearest_axis(rotate(vectors, table))]
                 met &= ids != block["ids"][:, None]
@@ -121,7 +124,7 @@ def search_block(rows: DataFrame, queries: list, dimension: int, k: int, probes:
 
     found = rows.mapInArrow(search, "query long, query_id long, vec_id long, score double")
     place = F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id"))
-    return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", place).where(F.col("rank") <= k).select("query", "query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, probes: int = PROBES, seed: int = 0, *,
@@ -130,7 +133,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, probes: i
 
     ``is_query`` tells which rows of ``vectors`` are queries.  Returns ``query_id``, ``rank`` from
     1, ``vec_id`` and ``score`` (the distance), nearest first, ties by id.  Distances are exact; a
-    near vector can be missed, less often with more ``probes``.  Null or zero vectors, those with null
+    near vector can be missed, less often with more ``probes``.  Queries that meet fewer than ``k``
+    vectors on their axes are compared with all of them.  Null or zero vectors, those with null
     or non-finite components, another length than most queries or a null id take no part.  Every row
     is a candidate but those with the query's own id.
     """
@@ -147,7 +151,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, probes: i
     found = []
     for i in range(blocks):
         block = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == i).orderBy("id").collect()
-        if block:
-            result = search_block(rows, block, dimension, k, probes, seed)
-            found.append(store.overwrite(result, "block", str(i)) if blocks > 1 else result)
+        if not block:
+            continue
+        result = store.overwrite(search_block(rows, block, dimension, k, probes, seed), "block", str(i))
+        full = {row.query for row in result.where(F.col("rank") == k).select("query").collect()}
+        if lacking := [query for place, query in enumerate(block) if place not in full]:
+            result = result.join(result.where(F.col("rank") == k).select("query"), "query", "left_semi").unionByName(
+                search_block(rows, lacking, dimension, k, 0, seed))
+        found.append(result.drop("query"))
     return reduce(DataFrame.unionByName, found)

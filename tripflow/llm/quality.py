@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.samples import labelled_sample
+from tripflow.llm.samples import labelled_sample, texts_of
 from tripflow.llm.text import small_batches, utf8
 
 # Labelled documents that vote: at most so many of each label.
@@ -85,11 +85,11 @@ def vote(terms: np.ndarray, examples: dict) -> np.ndarray:
 
 
 def train_examples(docs: DataFrame, labels: DataFrame, label: str = "quality",
-                   per_label: int = EXAMPLES_PER_LABEL) -> dict:
+                   per_label: int = EXAMPLES_PER_LABEL) -> dict | None:
     """Learn from labelled documents: at most ``per_label`` of each label, 0 and 1.
 
     ``labels`` has ``doc_id`` and the label.  Other labels, nulls and ids without a document are
-    left out; a null text is empty.
+    left out; a null text is empty.  None if no labelled document is left.
     """
     chosen = labelled_sample(labels.select("doc_id", label).where(F.col(label).isin(0, 1)), label, "doc_id",
                              per_label, 2 * per_label)
@@ -103,24 +103,24 @@ def train_examples(docs: DataFrame, labels: DataFrame, label: str = "quality",
                  pa.array([row[place].tobytes() for row, place in zip(rows, places)], pa.binary())],
                 ["label", "places", "counts"])
 
-    # The sample's size is fixed, so its ids can be broadcast and its terms collected.
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select(F.col(label).cast("int").alias("label"), "text")
+    rows = (texts_of(docs, chosen, label).select(F.col(label).cast("int").alias("label"), "text")
             .mapInArrow(count, "label int, places binary, counts binary").collect())
     if not rows:
-        raise ValueError("no labelled documents to learn from")
+        return None
     terms = np.zeros((len(rows), N_TERMS), np.float32)
     for i, row in enumerate(rows):
         terms[i, np.frombuffer(row.places, np.int32)] = np.frombuffer(row.counts, np.float32)
     return fit_examples(terms, np.array([row.label for row in rows]))
 
 
-def score_quality(docs: DataFrame, examples: dict, score: str = "score") -> DataFrame:
+def score_quality(docs: DataFrame, examples: dict | None, score: str = "score") -> DataFrame:
     """Add how likely each document is good text, from 0 to 1, judged by its whole text.
 
     Replaces a column named like ``score``.  Null and empty texts are compared by their length
-    alone.  Equal texts get equal scores.
+    alone.  Equal texts get equal scores.  Without examples nothing is known: every score is 0.5.
     """
+    if examples is None:
+        return docs.withColumn(score, F.lit(0.5))
     shared = docs.sparkSession.sparkContext.broadcast(examples)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -241,8 +241,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, common: int = COMMON,
                     [pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()])],
                 ["anchor", "common", "doc", "size", "start", "offset", "body"])
 
+    # Repeated rows have equal marks and spans; as sets, these don't grow with the number of copies.
     marks = (spots.where("mixed").groupBy("doc", "size")
-             .agg(F.collect_list(F.struct("anchor", "common", "spot")).alias("marks")))
+             .agg(F.collect_set(F.struct("anchor", "common", "spot")).alias("marks")))
     stretches = texts.join(marks, ["doc", "size"]).select("doc_id", "doc", "size", "text", "marks").mapInArrow(
         cut, "anchor long, common boolean, doc long, size int, start int, offset int, body binary")
     if spots.where("mixed and common").isEmpty():
@@ -251,7 +252,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, common: int = COMMON,
         stretches = store.overwrite(stretches, "steps", "stretches")
         spans = (spans.unionByName(sort_stretches(stretches.where("not common"), length))
                  .unionByName(count_passages(stretches.where("common"), length)))
-    removed = spans.groupBy("doc", "size").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    removed = spans.groupBy("doc", "size").agg(F.collect_set(F.struct("start", "end")).alias("found"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
