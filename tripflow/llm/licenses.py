@@ -112,6 +112,19 @@ def names_in(text: str, names: Sequence[str]) -> list[str]:
     return [name for name in names if f" {name} " in body]
 
 
+def may_hold(text: Column, sets: Sequence[tuple[list[str], int, list[str]]]) -> Column:
+    """A quick test that every text passes which holds ``need`` of a notice's words and all its names.
+
+    Such a text holds at least one of any len(words) - need + 1 words; the longest are the rarest in prose.
+    """
+    def one(body: Column, words: list[str], need: int, names: list[str]) -> Column:
+        some = sorted(words, key=len, reverse=True)[:len(words) - need + 1]
+        has = lambda word: F.contains(body, F.lit(word))
+        return reduce(or_, map(has, some)) & reduce(and_, [has(word) for name in names for word in name.split()], F.lit(True))
+
+    return F.exists(F.array(F.lower(text)), lambda body: reduce(or_, [one(body, *notice) for notice in sets], F.lit(False)))
+
+
 def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
                  containment: float = CONTAINMENT, *, keys: list[str], text: str = "text",
                  names: Sequence[str] = (), across_lines: bool = False) -> DataFrame:
@@ -142,7 +155,8 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     else:
         blocks = F.transform(F.split(F.lower(text), "\n"), lambda line: F.struct(
             F.lit(0).alias("reach"), F.split(line, GAP).alias("words")))
-    lines = docs.select(*keys, F.posexplode(blocks).alias("line", "_block"))
+    likely = docs.where(may_hold(F.col(text), [(words, need, named) for _, _, words, need, named, _ in sets]))
+    lines = likely.select(*keys, F.posexplode(blocks).alias("line", "_block"))
     named = F.transform(F.array(F.concat(F.lit(" "), F.array_join("_block.words", " "), F.lit(" "))), lambda body: F.filter(
         as_array(names), lambda name: F.contains(body, F.concat(F.lit(" "), name, F.lit(" ")))))[0]
     held = (lines.withColumn("held", F.array_intersect("_block.words", as_array(vocabulary)))
