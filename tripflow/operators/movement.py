@@ -81,14 +81,15 @@ def zone_importance(bronze: DataFrame, store: TableStore, follow: float = 0.85,
 
     # Leaving out the random jumps from zones without trips only scales all weights, so each
     # step needs no sum over all zones.
-    start = zones.select("zone", F.lit(1.0).alias("weight"))
-    weights, turn = start, 0
+    jumps = zones.select("zone", F.lit(1.0).alias("weight"))
+    # If every zone had trips, the weights would add up to this from the first step on.
+    weights, turn = zones.select("zone", F.lit(1 / (1 - follow)).alias("weight")), 0
     while True:
         before = weights
         for _ in range(steps_stored):
             moved = weights.join(moves, F.col("zone") == F.col("from")).select(
                 F.col("to").alias("zone"), (F.col("weight") * F.col("share")).alias("weight"))
-            weights = moved.unionByName(start).groupBy("zone").agg(F.sum("weight").alias("weight"))
+            weights = moved.unionByName(jumps).groupBy("zone").agg(F.sum("weight").alias("weight"))
         weights, turn = store.overwrite(weights, "importance", f"step_{turn}"), turn + 1
         change = weights.join(before.withColumnRenamed("weight", "before"), "zone").agg(
             F.max(F.abs(F.col("weight") - F.col("before"))), F.sum("weight")).first()
