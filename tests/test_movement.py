@@ -63,7 +63,7 @@ def test_importance(spark, scratch_dir):
         if out:
             move[i] = 0.03 + 0.85 * np.bincount(out, minlength=5) / len(out)
     share = np.linalg.lstsq(np.vstack([move.T - np.eye(5), np.ones(5)]), np.array([0] * 5 + [1.0]), rcond=None)[0]
-    assert [got[zone].importance for zone in zones] == pytest.approx(share, abs=1e-9) and len(got) == 5
+    assert [got[zone].importance for zone in zones] == pytest.approx(share, abs=1e-7) and len(got) == 5
     assert (got[2].trips_out, got[2].trips_in) == (1, 4)
     pair = movement.zone_importance(bronze(spark, [(1, 1, 2, 0, 1, 1.0)]), TableStore(spark, scratch_dir + "/pair"))
     assert {row.LocationID: round(row.importance, 6) for row in pair.collect()} == {1: 0.350877, 2: 0.649123}

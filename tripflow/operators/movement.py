@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import metrics as M
+from tripflow.operators.dims import BROADCAST_MAX_ROWS
 from tripflow.sources.tables import TableStore
 
 PICKUP, DROPOFF = "lpep_pickup_datetime", "lpep_dropoff_datetime"
@@ -58,14 +59,14 @@ def near_repeats(bronze: DataFrame, seconds: int = 120) -> DataFrame:
             .select(*route, "first_pickup", "first_dropoff", "second_pickup", "second_dropoff", "first_fare", "second_fare"))
 
 
-def zone_importance(bronze: DataFrame, store: TableStore, follow: float = 0.85, steps_stored: int = 8,
-                    tolerance: float = 1e-12) -> DataFrame:
+def zone_importance(bronze: DataFrame, store: TableStore, follow: float = 0.85, steps_stored: int = 4,
+                    tolerance: float = 1e-8) -> DataFrame:
     """Share of its steps that a cab spends in each zone if it keeps taking trips.
 
     With probability ``follow`` the cab takes a random trip out of its zone; otherwise, and where no
     trip starts, it goes to a random zone.  Trips are reduced once to counts per pair of zones; each
     step then moves weights along those pairs.  Every ``steps_stored`` steps the weights are written
-    to ``store``, until the largest change, as a share of the whole, is below ``tolerance``.
+    to ``store``, until no zone's share changes by more than ``tolerance``.
     """
     pairs = (bronze.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
              .groupBy(F.col("PULocationID").alias("from"), F.col("DOLocationID").alias("to"))
@@ -79,25 +80,27 @@ def zone_importance(bronze: DataFrame, store: TableStore, follow: float = 0.85,
     moves = store.overwrite(pairs.join(zones, F.col("from") == F.col("zone")).select(
         "from", "to", (follow * F.col("trips") / F.col("trips_out")).alias("share")), "importance", "moves")
 
-    # Leaving out the random jumps from zones without trips only scales all weights, so each
-    # step needs no sum over all zones.
-    jumps = zones.select("zone", F.lit(1.0).alias("weight"))
-    # If every zone had trips, the weights would add up to this from the first step on.
-    weights, turn = zones.select("zone", F.lit(1 / (1 - follow)).alias("weight")), 0
+    n = zones.count()
+    still = zones.select("zone", F.lit(0.0).alias("weight"))
+    # One weight for each zone: sent to the moves where that is few.
+    send = F.broadcast if n <= BROADCAST_MAX_ROWS else lambda weights: weights
+    weights, turn = zones.select("zone", F.lit(1 / max(n, 1)).alias("weight")), 0
     while True:
         before = weights
         for _ in range(steps_stored):
-            moved = weights.join(moves, F.col("zone") == F.col("from")).select(
+            moved = moves.join(send(weights), F.col("zone") == F.col("from")).select(
                 F.col("to").alias("zone"), (F.col("weight") * F.col("share")).alias("weight"))
-            weights = moved.unionByName(jumps).groupBy("zone").agg(F.sum("weight").alias("weight"))
+            moved = moved.unionByName(still).groupBy("zone").agg(F.sum("weight").alias("weight"))
+            # All weights add up to 1; what no trip carries goes to all zones alike.
+            jumps = (1 - F.sum("weight").over(Window.partitionBy())) / max(n, 1)
+            weights = moved.select("zone", (F.col("weight") + jumps).alias("weight"))
         weights, turn = store.overwrite(weights, "importance", f"step_{turn}"), turn + 1
         change = weights.join(before.withColumnRenamed("weight", "before"), "zone").agg(
-            F.max(F.abs(F.col("weight") - F.col("before"))), F.sum("weight")).first()
-        if change[0] is None or change[0] <= tolerance * change[1]:
+            F.max(F.abs(F.col("weight") - F.col("before")))).first()[0]
+        if change is None or change <= tolerance:
             break
-    total = F.sum("weight").over(Window.partitionBy())
     return zones.join(weights, "zone").select(
-        F.col("zone").alias("LocationID"), "trips_out", "trips_in", (F.col("weight") / total).alias("importance"))
+        F.col("zone").alias("LocationID"), "trips_out", "trips_in", F.col("weight").alias("importance"))
 
 
 def publishable_groups(trips: DataFrame, store: TableStore, least: int = 5) -> DataFrame:
