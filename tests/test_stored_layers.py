@@ -12,6 +12,7 @@ from tripflow.operators.merge import newest_versions
 from tripflow.operators.reports import peak_trips_underway
 from tripflow.plans import loads, stored
 from tripflow.plans.layers import bronze_of
+from tripflow.schemas import SchemaError
 from tripflow.sources.tables import open_database, read_source
 
 
@@ -81,3 +82,28 @@ def test_forecast_beats_last_week(spark, sf001):
                      F.sum((F.col("naive") - F.col("actual")) ** 2), F.min("predicted")).first()
     assert found[0] == lookup.count() * 168 and found[3] >= 0
     assert found[1] <= 0.6 * found[2]
+
+
+def test_uploads_with_other_columns(spark, odd):
+    """New columns reach stored bronze, and uploads that don't fit change no table."""
+    database = stored.load_database(spark, odd, [1])
+    upload = read_source(spark, odd, "trip_uploads").where(F.col("upload_id") == 2).drop("upload_id")
+    before = spark.read.table(f"{database}.bronze_trips").count()
+    unfit = [upload.drop("extra"), upload.withColumn("passenger_count", F.lit(1.5)), upload.withColumn("VendorID", F.lit(2**40)),
+             upload.withColumn("fare_amount", F.array("fare_amount")), upload.withColumn("trip_type", F.lit("two"))]
+    for rows in unfit:
+        with pytest.raises(SchemaError):
+            stored.load_changed_uploads(spark, database, {2: rows})
+    assert spark.read.table(f"{database}.bronze_trips").count() == before
+
+    wider = upload.drop("ehail_fee").withColumnRenamed("VendorID", "VENDORID").withColumn("zone_fee", F.lit(0.5))
+    bronze = stored.load_changed_uploads(spark, database, {2: wider})
+    added = bronze.where(F.col("zone_fee") == 0.5).count()
+    assert bronze.columns[-1] == "zone_fee" and "VendorID" in bronze.columns and bronze.count() == before + added > before
+
+    # An upload in the old format, loaded late, leaves the new column of other uploads in place.
+    again = stored.load_changed_uploads(spark, database, {1: read_source(spark, odd, "trip_uploads").where(
+        F.col("upload_id") == 1).drop("upload_id")})
+    assert again.where(F.col("zone_fee") == 0.5).count() == added and again.count() == before + added
+    gold = spark.read.table(f"{database}.gold_trips").count()
+    assert gold == before + added

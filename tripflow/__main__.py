@@ -20,11 +20,12 @@ import sys
 from pyspark.sql import SparkSession
 
 from tripflow.plans import airport, approx, geometry, layers, loads, models, movement, quality, reports, stored
+from tripflow.streaming import alerts
 from tripflow.streaming import jobs as streaming
 
 # Parameters of jobs that can be given on the command line.
 OPTIONS = ("store_dir", "upload_id", "database")
-MODULES = (layers, loads, stored, reports, quality, airport, movement, geometry, approx, models, streaming)
+MODULES = (layers, loads, stored, reports, quality, airport, movement, geometry, approx, models, streaming, alerts)
 
 
 def _is_job(module, attr: str, fn) -> bool:

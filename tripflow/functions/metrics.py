@@ -110,5 +110,5 @@ def bin_values(value: Column, edges) -> Column:
 
 
 def exact_sum(amount: str) -> Column:
-    """Sum of an amount of money in whole cents; equal sums compare as equal."""
-    return F.sum(F.col(amount).cast("decimal(18,2)"))
+    """Sum of an amount of money, exact to a millionth of a cent; equal sums compare as equal."""
+    return F.sum(F.col(amount).cast("decimal(28,8)"))

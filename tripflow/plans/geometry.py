@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.geometry import LambertConic
 from tripflow.operators import shapes as S
+from tripflow.operators.borders import neighbours
 from tripflow.operators.dims import zone_attributes
 from tripflow.sources.tables import read_source
 
@@ -39,6 +40,11 @@ def zone_shape_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.shape_violations(_shapes(spark, data_dir))
 
 
+def zone_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones at most 200 m apart, with the gap between them and the length of their common border."""
+    return neighbours(_shapes(spark, data_dir))
+
+
 def shape_lookup_name_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone names of the lookup and the shapes compared id by id."""
     return S.name_check(read_source(spark, data_dir, "zone_lookup"),

@@ -11,19 +11,21 @@ name the zone lookup, so a changed lookup renews all of gold.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.functions import metrics as M
 
 from tripflow.operators.cleaning import drop_incomplete
 from tripflow.operators.layers import gold_trips, silver_trips
 from tripflow.operators.merge import scope_to_dates, unmatched_rows
-from tripflow.schemas import MERGE_KEY, validate_trip_schema
+from tripflow.schemas import MERGE_KEY, fit_columns, validate_trip_schema
 from tripflow.sources.tables import TableStore, read_source
 
 UPLOAD, VERSION, MONTH = "_upload", "_version", "_month"
@@ -33,15 +35,30 @@ TRIPS, STAGE, HOURLY, LOOKUP = "trips", "stage_trips", "hourly_revenue", "zone_l
 HOURLY_STATE = "hourly_revenue_by_upload"
 # Parts that a merge has settled but not yet put in place, and which uploads they belong to.
 SETTLED, UNFINISHED = "settled_parts", "unfinished_parts"
+# Every column list that bronze has had since uploads brought new columns.
+COLUMNS = "trips_columns"
 
 
 class ZoneLookupError(ValueError):
     """The zone lookup has a NULL or repeated LocationID."""
 
 
+def read_bronze(store: TableStore) -> DataFrame:
+    """Stored bronze with the columns that part it.
+
+    Columns that uploads added are NULL in parts written before; those files stay as they are.
+    """
+    if not store.exists(BRONZE, COLUMNS):
+        return store.read(BRONZE, TRIPS)
+    columns = store.read(BRONZE, COLUMNS).agg(F.max_by("schema", "columns")).first()[0]
+    reader = store.spark.read.format(store.fmt).schema(T.StructType.fromJson(json.loads(columns)))
+    return reader.load(store.path(BRONZE, TRIPS))
+
+
 def read_layer(store: TableStore, layer: str, name: str) -> DataFrame:
     """A stored trip table without the columns that part it."""
-    return store.read(layer, name).drop(UPLOAD, VERSION, MONTH)
+    table = read_bronze(store) if (layer, name) == (BRONZE, TRIPS) else store.read(layer, name)
+    return table.drop(UPLOAD, VERSION, MONTH)
 
 
 def _write_part(store: TableStore, df: DataFrame, layer: str, name: str, upload_id: int, version: str,
@@ -207,7 +224,7 @@ def merge_bronze(store: TableStore, upload_id: int, without: int | None = None)
     """
     finish_merge(store)
     staged = store.read(BRONZE, STAGE)
-    bronze = store.read(BRONZE, TRIPS)
+    bronze = read_bronze(store)
     if without is not None:
         bronze = bronze.where(F.col(UPLOAD) != without)
     others = bronze.where(F.col(MONTH).isin(staged_months(store)))
@@ -220,7 +237,7 @@ def merge_bronze(store: TableStore, upload_id: int, without: int | None = None)
         _write_part(store, new, BRONZE, TRIPS, upload_id, uuid.uuid4().hex, "lpep_pickup_datetime")
         return
     kept = unmatched_rows(bronze.where(F.col(UPLOAD).isin(overtaken)).drop(VERSION, MONTH), staged, MERGE_KEY)
-    store.overwrite(kept.unionByName(new.withColumn(UPLOAD, F.lit(upload_id))), BRONZE, SETTLED, [UPLOAD])
+    store.overwrite(kept.unionByName(new.withColumn(UPLOAD, F.lit(upload_id)), allowMissingColumns=True), BRONZE, SETTLED, [UPLOAD])
     parts = [(part,) for part in [upload_id, *overtaken]]
     store.overwrite(store.spark.createDataFrame(parts, "upload_id bigint"), BRONZE, UNFINISHED)
     finish_merge(store)
@@ -252,6 +269,23 @@ def incremental_load(uploads: DataFrame, lookup: DataFrame, store: TableStore,
     return read_layer(store, GOLD, TRIPS)
 
 
+def load_changed_upload(upload: DataFrame, upload_id: int, lookup: DataFrame, store: TableStore) -> DataFrame:
+    """Load one upload whose columns may differ from those of stored bronze; returns the new bronze.
+
+    New columns are added to bronze.  An upload that does not fit raises SchemaError before any
+    table changes.
+    """
+    own = [c for c in upload.columns if c.lower() in ("upload_id", UPLOAD, VERSION, MONTH)]
+    stored = read_layer(store, BRONZE, TRIPS).schema
+    fitted = fit_columns(upload.drop(*own), stored)
+    if len(fitted.columns) > len(stored):
+        # A list is only ever added, never replaced, so a stopped run leaves a valid one.
+        row = (len(fitted.columns), fitted.schema.json())
+        store.append(store.spark.createDataFrame([row], "columns int, schema string"), BRONZE, COLUMNS)
+    apply_upload(fitted.withColumn("upload_id", F.lit(upload_id)), upload_id, store, lookup)
+    return read_layer(store, BRONZE, TRIPS)
+
+
 def withdraw(uploads: DataFrame, upload_id: int, lookup: DataFrame, store: TableStore) -> DataFrame:
     """Take one of the loaded ``uploads`` out of all layers, as if it had never come; returns gold.
 

@@ -88,6 +88,24 @@ def add_upload_to_stored_layers(spark: SparkSession, data_dir: str, database: st
             .drop(UPLOAD, VERSION, MONTH))
 
 
+def load_changed_uploads(spark: SparkSession, database: str, uploads: dict[int, DataFrame]) -> DataFrame:
+    """Load uploads with columns of their own into ``database``, in ascending order; returns bronze.
+
+    Columns match by name, ignoring case.  New ones are added to ``bronze_trips``.
+    """
+    store = open_database(spark, database)
+    for upload_id in sorted(uploads):
+        loads.load_changed_upload(uploads[upload_id], upload_id, store.read(GOLD, LOOKUP), store)
+        table = f"`{database}`.`bronze_trips`"
+        named = {column.lower() for column in spark.read.table(table).columns}
+        new = [f"`{f.name}` {f.dataType.simpleString()}" for f in read_layer(store, BRONZE, TRIPS).schema.fields
+               if f.name.lower() not in named]
+        if new:
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(new)})")
+    register_tables(store, database, LAYERS)
+    return spark.read.table(f"{database}.bronze_trips").drop(UPLOAD, VERSION, MONTH)
+
+
 def withdraw_upload(spark: SparkSession, data_dir: str, database: str | None = None,
                     upload_id: int = 2) -> DataFrame:
     """Take a wrongly loaded upload out of all layers of ``database``; returns gold without it.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Raw trip columns in upload order.
@@ -105,3 +108,40 @@ def validate_trip_schema(schema: T.StructType) -> None:
     if bad:
         detail = ", ".join(f"{n} ({t or 'missing'})" for n, t in bad)
         raise SchemaError(f"raw trips are not loadable: {detail}")
+
+
+def fit_columns(upload: DataFrame, stored: T.StructType) -> DataFrame:
+    """An upload's rows with the ``stored`` columns in their order and types, then its new columns.
+
+    Names match ignoring case; a stored column that the upload lacks is NULL.  Raises SchemaError if
+    the upload lacks a column the loads need, names one twice, or holds a value that its stored type
+    would change.  Values are only read where a type differs.
+    """
+    given = {f.name.lower(): f for f in upload.schema.fields}
+    if len(given) < len(upload.columns):
+        raise SchemaError("upload names a column twice")
+    absent = [name for name in LOAD_COLUMN_KINDS if name.lower() not in given]
+    if absent:
+        raise SchemaError(f"upload lacks {', '.join(absent)}")
+    known, columns, changes = {f.name.lower() for f in stored.fields}, [], {}
+    for field in stored.fields:
+        found = given.get(field.name.lower())
+        if found is None:
+            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        value = upload[found.name]
+        kept = value
+        if found.dataType != field.dataType:
+            kept = value.try_cast(field.dataType)
+            changes[field.name] = value.isNotNull() & ~value.eqNullSafe(kept.try_cast(found.dataType))
+        columns.append(kept.alias(field.name))
+    columns += [upload[f.name] for name, f in given.items() if name not in known]
+    try:
+        fitted = upload.select(*columns)
+        changed = upload.agg(*[F.max(c).alias(name) for name, c in changes.items()]) if changes else None
+    except AnalysisException as error:
+        raise SchemaError(f"upload has a column of an unusable type: {error}") from error
+    bad = [name for name, found in changed.first().asDict().items() if found] if changes else []
+    if bad:
+        raise SchemaError(f"upload holds values that the stored types would change: {', '.join(bad)}")
+    return fitted
