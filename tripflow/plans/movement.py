@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions import metrics as M
-from tripflow.operators import levels, movement
+from tripflow.operators import levels, movement, rebalancing
 from tripflow.operators.cleaning import drop_incomplete
 from tripflow.operators.dims import attach_lookup
 from tripflow.operators.layers import silver_trips
 from tripflow.operators.quality import flagged_uploads
+from tripflow.operators.shapes import zone_centroids
 from tripflow.plans.layers import BRONZE_TRIPS_SQL, bronze_of, silver_cte
 from tripflow.plans.loads import upload_ids
 from tripflow.plans.quality import FINAL_BRONZE_SQL
@@ -44,6 +45,11 @@ def zone_network_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.zone_importance(bronze_of(spark, data_dir), TableStore.for_job(spark, "zone_network_importance"))
 
 
+def empty_cab_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty cabs to move between zones in each three-hour slot, so that no zone is left short."""
+    return rebalancing.empty_cab_moves(bronze_of(spark, data_dir), zone_centroids(read_source(spark, data_dir, "zone_shapes")))
+
+
 def trips_for_publication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips summed up until every published place and time covers at least five of them."""
     lookup = read_source(spark, data_dir, "zone_lookup")
