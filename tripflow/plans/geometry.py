@@ -9,7 +9,8 @@ from tripflow.functions.geometry import LambertConic
 from tripflow.operators import shapes as S
 from tripflow.operators.borders import neighbours
 from tripflow.operators.dims import zone_attributes
-from tripflow.sources.tables import read_source
+from tripflow.operators.simplify import simplified_shapes
+from tripflow.sources.tables import TableStore, read_source
 
 # Conic parameters of the stored stand-in projection: Clarke 1866 ellipsoid
 # semi-major axis and eccentricity squared, standard parallels, origin.
@@ -45,6 +46,11 @@ def zone_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours(_shapes(spark, data_dir))
 
 
+def zone_shapes_simplified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone shapes with fewer vertices whose common borders still fit together."""
+    return simplified_shapes(_shapes(spark, data_dir), TableStore.for_job(spark, "zone_shapes_simplified"))
+
+
 def shape_lookup_name_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone names of the lookup and the shapes compared id by id."""
     return S.name_check(read_source(spark, data_dir, "zone_lookup"),
