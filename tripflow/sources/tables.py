@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -33,6 +36,28 @@ def shared_dir(spark: SparkSession) -> str:
     raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
 
 
+# Stores opened by the jobs of the innermost ``steps_removed`` block.
+_opened: ContextVar[list[TableStore] | None] = ContextVar("opened", default=None)
+
+
+@contextmanager
+def steps_removed() -> Iterator[None]:
+    """Remove the fresh stores that jobs open inside this block when it ends.
+
+    Write what is to stay into a store from outside the block first: a frame that still reads a
+    removed step fails.
+    """
+    stores: list[TableStore] = []
+    token = _opened.set(stores)
+    try:
+        yield
+    finally:
+        _opened.reset(token)
+        for store in stores:
+            root = store.spark._jvm.org.apache.hadoop.fs.Path(store.root)
+            root.getFileSystem(store.spark._jsc.hadoopConfiguration()).delete(root, True)
+
+
 class TableStore:
     """Path-addressed tables grouped in layers under one root.
 
@@ -49,7 +74,10 @@ class TableStore:
     @classmethod
     def for_job(cls, spark: SparkSession, job: str) -> "TableStore":
         """A fresh store for one run of ``job`` in the shared folder."""
-        return cls(spark, f"{shared_dir(spark)}/tripflow/{job}-{uuid.uuid4().hex[:12]}")
+        store = cls(spark, f"{shared_dir(spark)}/tripflow/{job}-{uuid.uuid4().hex[:12]}")
+        if (opened := _opened.get()) is not None:
+            opened.append(store)
+        return store
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
