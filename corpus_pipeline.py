@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm import decontamination, mixing, quality, sharding, simhash
 from tripflow.llm.queries import LEAST_QUALITY, SHARDS, SOURCE_WEIGHTS, train_quality
-from tripflow.sources.tables import TableStore, read_source
+from tripflow.sources.tables import TableStore, read_source, steps_removed
 
 
 def count_characters(docs: DataFrame) -> DataFrame:
@@ -58,9 +58,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir`` and return the sharded corpus."""
-    store = TableStore.for_job(spark, "corpus")
+    """Apply all stages to the documents in ``sf_dir`` and return the sharded corpus.
+
+    Only the corpus itself stays in the shared folder; what led to it is removed.
+    """
+    result = TableStore.for_job(spark, "corpus")
     docs = read_source(spark, sf_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES, 1):
-        docs = store.overwrite(stage(spark, docs, sf_dir), "stages", str(number))
+    with steps_removed():
+        stages = TableStore.for_job(spark, "corpus-stages")
+        for number, (_, stage) in enumerate(STAGES, 1):
+            store = result if number == len(STAGES) else stages
+            with steps_removed():
+                docs = store.overwrite(stage(spark, docs, sf_dir), "stages", str(number))
     return docs

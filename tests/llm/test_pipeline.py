@@ -1,5 +1,6 @@
 """The stages of the corpus pipeline, run together on a small corpus."""
 
+import pathlib
 import random
 
 import corpus_pipeline
@@ -24,7 +25,10 @@ def test_each_stage_takes_effect(spark, tmp_path):
     docs += [(200, docs[0][1], "a"), (201, f"{prose(40)} {passage} {prose(40)}", "a"), (None, None, None)]
     labels = [(i, 1, 0) for i in range(60)] + [(100 + i, 0, 0) for i in range(30)]
     write_corpus(spark, tmp_path, docs, [("item", passage)], labels)
+    shared = pathlib.Path(spark.conf.get("spark.checkpoint.dir"), "tripflow")
+    before = set(shared.glob("*"))
     got = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(set(shared.glob("*")) - before) == 1
     rows = got.collect()
     ids = {row.doc_id for row in rows}
     # The mix wants more of source a than there is and less of source b.
