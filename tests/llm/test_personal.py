@@ -62,3 +62,14 @@ def test_judge_finds_numbers_without_a_plus(spark):
         "redacted", personal.redact(F.col("text"), F.col("spans"))))
     assert got[600].redacted == "Please call [number] today" and got[0].redacted == "Please call [phone] today"
     assert got[600].spans[0].score < 1 and got[601].redacted == texts[601] and got[602].redacted == texts[602]
+
+
+def test_rare_data_among_many_other_numbers_is_learned(spark):
+    # Invented numbers and order codes: so few phone numbers that a part of all proposals would not do to learn them.
+    draw = random.Random(5)
+    number = lambda: f"1 (555) 010-{draw.randrange(10_000):04}"
+    orders = " ".join(f"order={draw.randrange(10**11, 10**12)}x" for _ in range(100))
+    texts = [f"Please call {number()} today"] + [f"Please call +{number()} today" for _ in range(36)] + [orders] * 650
+    got = by_id(personal.find_personal_data(documents(spark, texts)))
+    assert [span.kind for span in got[0].spans] == ["number"] and got[0].spans[0].score < 1
+    assert not got[40].spans or all(span.kind in personal.FORMATS for span in got[40].spans)
