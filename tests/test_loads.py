@@ -98,6 +98,25 @@ def test_stop_between_bronze_and_silver_is_repaired(spark, sf0001, scratch_dir):
     assert multiset(gold) == multiset(clean)
 
 
+def test_silver_and_gold_are_written_where_their_source_is_read(spark, sf0001, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    lookup = loads.load_zone_lookup(read_source(spark, sf0001, "zone_lookup"), store)
+    loads.load_bronze(read_source(spark, sf0001, "trips"), store)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    spark.sparkContext.setJobGroup(scratch_dir, "derive silver")
+    loads.refresh_silver(store)
+    spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(scratch_dir)]
+    # A shuffle would add a stage.
+    assert jobs and all(len(job.stageIds) == 1 for job in jobs)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    gold = loads.refresh_gold(store, lookup)
+    for layer, time in (("silver", F.date_format("pickup_datetime", "yyyy-MM")), ("gold", F.date_format("pickup_date", "yyyy-MM"))):
+        assert store.read(layer, "trips").where(time != F.col("_month").cast("string")).isEmpty()
+    assert multiset(gold) == multiset(gold_trips(silver_trips(loads.read_layer(store, "bronze", "trips")), lookup))
+
+
 def test_stored_hourly_revenue_equals_recomputed(spark, sf0001, scratch_dir):
     from tripflow.operators.layers import hourly_revenue
     store = TableStore(spark, scratch_dir)

@@ -15,6 +15,7 @@ import json
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tripflow.operators.cleaning import drop_incomplete
 from tripflow.operators.layers import gold_trips, silver_trips
 from tripflow.operators.merge import scope_to_dates, unmatched_rows
 from tripflow.schemas import MERGE_KEY, fit_columns, validate_trip_schema
-from tripflow.sources.tables import TableStore, read_source
+from tripflow.sources.tables import TableStore, read_source, unsorted_writes
 
 UPLOAD, VERSION, MONTH = "_upload", "_version", "_month"
 FIRST_LOAD = 0
@@ -62,22 +63,26 @@ def read_layer(store: TableStore, layer: str, name: str) -> DataFrame:
 
 
 def _write_part(store: TableStore, df: DataFrame, layer: str, name: str, upload_id: int, version: str,
-                ts: str | None = None) -> None:
+                ts: str | None = None, gathered: bool = False) -> None:
     """Replace one upload's part of a table, or the whole table by the first load.
 
     With ``ts``, rows are parted by pickup month too: the rebalance gathers each month in a few
-    files and splits large ones, and sorted rows let later time filters skip row groups.
+    files and splits large ones, and sorted rows let later time filters skip row groups.  Rows that
+    come ``gathered`` from such files are written where they are read, in the order they have.
     """
     path, parts = store.path(layer, name), [VERSION]
     df = df.withColumn(VERSION, F.lit(version))
     if ts:
         parts.append(MONTH)
-        df = df.withColumn(MONTH, M.month_of(F.col(ts))).hint("rebalance", F.col(MONTH)).sortWithinPartitions(MONTH, ts)
+        df = df.withColumn(MONTH, M.month_of(F.col(ts)))
+        if not gathered:
+            df = df.hint("rebalance", F.col(MONTH)).sortWithinPartitions(MONTH, ts)
     if upload_id == FIRST_LOAD:
         df, parts = df.withColumn(UPLOAD, F.lit(upload_id)), [UPLOAD, *parts]
     else:
         path = f"{path}/{UPLOAD}={upload_id}"
-    df.write.format(store.fmt).mode("overwrite").partitionBy(*parts).save(path)
+    with unsorted_writes(df.sparkSession) if gathered else nullcontext():
+        df.write.format(store.fmt).mode("overwrite").partitionBy(*parts).save(path)
 
 
 def part_versions(store: TableStore, layer: str, name: str) -> dict[int, str]:
@@ -94,14 +99,15 @@ def derive_layer(store: TableStore, source: tuple[str, str], target: tuple[str,
                  build: Callable[[DataFrame], DataFrame], ts: str | None = None, suffix: str = "") -> None:
     """Bring every part of ``target`` to the version that ``source`` holds.
 
-    ``suffix`` ends the target's versions; another one renews all parts.
+    ``suffix`` ends the target's versions; another one renews all parts.  With ``ts``, ``build`` must leave
+    each row in its pickup month: the target then takes over how the source's rows lie in files.
     """
     wanted = {upload_id: version + suffix for upload_id, version in part_versions(store, *source).items()}
     held = part_versions(store, *target)
     for upload_id in sorted(wanted.keys() | held.keys()):
         if wanted.get(upload_id) != held.get(upload_id):
             rows = store.read(*source).where(F.col(UPLOAD) == upload_id).drop(UPLOAD, VERSION, MONTH)
-            _write_part(store, build(rows), *target, upload_id, wanted.get(upload_id, "none"), ts)
+            _write_part(store, build(rows), *target, upload_id, wanted.get(upload_id, "none"), ts, ts is not None)
 
 
 # ---------------------------------------------------------------- zone lookup

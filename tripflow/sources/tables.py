@@ -58,6 +58,21 @@ def steps_removed() -> Iterator[None]:
             root.getFileSystem(store.spark._jsc.hadoopConfiguration()).delete(root, True)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, files: int = 64) -> Iterator[None]:
+    """Let tasks write up to ``files`` parts of a table side by side inside this block.
+
+    Spark otherwise sorts all rows of a task by part first, which needs memory for all of them.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, files)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class TableStore:
     """Path-addressed tables grouped in layers under one root.
 
