@@ -177,12 +177,18 @@ def create_views(spark: SparkSession, database: str) -> None:
 def _month_digests(gold: DataFrame, side: str) -> DataFrame:
     """Rows per pickup month and two sums of row hashes, which tell equal sets of rows.
 
-    Which values are null is hashed as well, since a hash skips nulls.
+    Which values are null is hashed as well, since a hash skips nulls.  Rows are summed by date first, each
+    hash in two halves whose sums fit a bigint; only the few dates need months and wide numbers.
     """
     values = [F.col(c) for c in GOLD_COLUMNS] + [F.col(c).isNull() for c in GOLD_COLUMNS]
-    return gold.groupBy(M.month_of(F.col("pickup_date")).alias("pickup_month")).agg(
-        F.count(F.lit(1)).alias(f"{side}_rows"),
-        F.struct(*[F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(38,0)")) for seed in (1, 2)])
+    once = F.xxhash64(*values)
+    hashes = [once, F.xxhash64(once)]
+    halves = [half for one in hashes for half in (F.shiftright(one, 32), one.bitwiseAND(F.lit(0xFFFFFFFF)))]
+    dates = gold.groupBy("pickup_date").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.sum(half).alias(f"half_{i}") for i, half in enumerate(halves)])
+    return dates.groupBy(M.month_of(F.col("pickup_date")).alias("pickup_month")).agg(
+        F.sum("rows").alias(f"{side}_rows"),
+        F.struct(*[F.sum(F.col(f"half_{i}").cast("decimal(38,0)")) for i in range(len(halves))])
         .alias(f"{side}_digest"))
 
 
