@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripflow.operators.merge import flag_first_inserts
+from tripflow.operators.quality import duplicate_rows
 from tripflow.plans import airport, layers, quality, reports
+from tripflow.sources.tables import read_source
 
 
 def plan_text(df) -> str:
@@ -93,3 +95,14 @@ def test_rows_of_a_hot_merge_key_are_split(spark):
             else:
                 spark.conf.set(name, value)
     assert hot == {0: (20_000, 10_000), 1: (1, 0), 2: (1, 0)}
+
+
+def test_only_rows_whose_hash_comes_again_are_compared_whole(spark):
+    # Invented trips: two copies with nulls, NaN and both zeros, and two that differ in what is null.
+    nan, columns = float("nan"), ("lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, PULocationID int, "
+                                  "DOLocationID int, fare_amount double, total_amount double")
+    rows = [(None, None, None, 4, nan, 0.0), (None, None, None, 4, nan, -0.0), (None, None, 7, None, 1.0, 1.0),
+            (None, None, None, 7, 1.0, 1.0)]
+    found = duplicate_rows(spark.createDataFrame(rows, columns))
+    assert [(row.DOLocationID, row.copies) for row in found.collect()] == [(4, 2)]
+    assert "Join type: LeftSemi" in plan_text(found)

@@ -92,8 +92,15 @@ def merge_key_collisions(bronze: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows that occur two or more times, with their number of copies."""
-    full = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Distinct raw rows that occur two or more times, with their number of copies.
+
+    Hashes of the rows are counted first, so that only rows whose hash comes again, few as a rule, are
+    held and compared whole.
+    """
+    hashed = raw.withColumn("_row_hash", F.xxhash64(*raw.columns))
+    again = hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_row_hash")
+    full = (hashed.join(again, "_row_hash", "left_semi")
+            .groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")))
     return full.where(F.col("copies") > 1).select(
         "lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID", "DOLocationID",
         "fare_amount", "total_amount", "copies")
