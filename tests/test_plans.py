@@ -106,3 +106,9 @@ def test_only_rows_whose_hash_comes_again_are_compared_whole(spark):
     found = duplicate_rows(spark.createDataFrame(rows, columns))
     assert [(row.DOLocationID, row.copies) for row in found.collect()] == [(4, 2)]
     assert "Join type: LeftSemi" in plan_text(found)
+
+
+def test_each_month_of_silver_is_gathered_in_one_file(spark, sf0001, scratch_dir):
+    read_source(spark, sf0001, "trips").repartition(6).write.parquet(f"{scratch_dir}/trips.parquet")
+    months = reports.silver_monthly_partitions(spark, scratch_dir)
+    assert len(months.inputFiles()) == months.count()

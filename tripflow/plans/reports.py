@@ -160,10 +160,13 @@ def trip_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write silver partitioned by pickup month; report rows and revenue per partition."""
+    """Write silver partitioned by pickup month; report rows and revenue per partition.
+
+    The rebalance gathers each month in a few files and gives a task a bounded share of the rows to sort.
+    """
     store = TableStore.for_job(spark, "silver_monthly_partitions")
     silver = silver_of(spark, data_dir).withColumn(
-        "pickup_month", M.month_of(F.col("pickup_datetime")))
+        "pickup_month", M.month_of(F.col("pickup_datetime"))).hint("rebalance", F.col("pickup_month"))
     stored = store.overwrite(silver, "silver", "trips_by_month", partition_by=["pickup_month"])
     return (stored.groupBy(F.col("pickup_month").cast("string").alias("pickup_month"))
             .agg(F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("revenue")))
