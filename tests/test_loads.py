@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.cleaning import drop_incomplete
 from tripflow.operators.layers import gold_trips, silver_trips
-from tripflow.operators.merge import flag_first_inserts
+from tripflow.operators.merge import flag_first_inserts, scope_to_seconds
 from tripflow.operators.quality import unmatched_upload_rows
 from tripflow.plans import loads
 from tripflow.schemas import MERGE_KEY, SchemaError
@@ -33,6 +33,24 @@ def test_merge_keeps_target_and_all_new_repeats(spark):
     assert got == {(1, "x"): False, (1, "c"): True, (1, "d"): True, (2, "e"): False, (2, "f"): True}
 
 
+def test_merge_reads_only_history_of_the_same_seconds(spark):
+    day, old = dt.datetime(2024, 3, 10), dt.datetime(1969, 12, 31, 23, 59, 58)
+    times = [day + dt.timedelta(seconds=s) for s in range(0, 86400, 600)]
+    schema = f"{MERGE_KEY[0]} timestamp_ntz, id int"
+    history = spark.createDataFrame([*((t, i) for i, t in enumerate(times)), (old, -1), (None, -2),
+                                     (times[9] + dt.timedelta(microseconds=5), -3)], schema)
+    # Two late rows and an old one; the other trips of their dates cannot match.
+    batch = spark.createDataFrame([(times[9], 0), (times[143], 0), (times[20] + dt.timedelta(seconds=1), 0), (old, 0), (None, 0)], schema)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # 02:30 on this date is skipped by the clocks of New York.
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert sorted(r.id for r in scope_to_seconds(history, batch, MERGE_KEY[0]).collect()) == [-3, -1, 9, 143]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_lookup_rejects_null_and_repeated_ids(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
     bad = spark.createDataFrame([(1, "A", "z", "s"), (1, "B", "y", "s")], "LocationID bigint, Borough string, Zone string, service_zone string")

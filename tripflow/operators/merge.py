@@ -10,7 +10,7 @@ is absent from the starting target and from every batch j < k.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,17 +24,23 @@ def unmatched_rows(source: DataFrame, target_keys: DataFrame, keys: list[str]) -
     return source.join(target_keys.select(*keys).distinct(), keys, "left_anti")
 
 
-def scope_to_dates(history: DataFrame, batches: DataFrame, ts_col: str) -> DataFrame:
-    """History rows on the calendar dates of ``batches[ts_col]``.
+def scope_to_seconds(history: DataFrame, batches: DataFrame, ts_col: str) -> DataFrame:
+    """History rows in those seconds of the calendar in which ``batches[ts_col]`` has rows.
 
-    Exact for merges whose key contains ``ts_col``: a history row on another
-    date cannot match.  The distinct dates are few (bounded by the calendar),
-    so adaptive execution turns this semi join into a broadcast from their
-    measured size, and the history is filtered where it is read instead of
-    being shuffled whole.
+    Exact for merges whose key contains ``ts_col``: a history row in another
+    second cannot match.  The seconds are kept as one number of 60 bits for each minute,
+    so a month of batches takes about 1 MB however many rows it has.  They are sent to
+    all tasks, and the history is filtered where it is read instead of being shuffled whole;
+    a few late rows on every date no longer bring in all trips of those dates.
     """
-    dates = batches.select(F.to_date(F.col(ts_col)).alias("_scope_date")).distinct()
-    return history.join(dates, F.to_date(F.col(ts_col)) == F.col("_scope_date"), "left_semi")
+    def minute(ts: Column) -> Column:
+        return F.unix_date(F.to_date(ts)).cast("bigint") * 1440 + F.hour(ts) * 60 + F.minute(ts)
+
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.second(ts_col))
+    seconds = batches.groupBy(minute(F.col(ts_col)).alias("_minute")).agg(F.bit_or(bit).alias("_seconds"))
+    ts = F.col(ts_col)
+    return history.join(F.broadcast(seconds), (minute(ts) == F.col("_minute"))
+                        & (F.getbit("_seconds", F.second(ts)) == 1), "left_semi")
 
 
 def flag_first_inserts(history: DataFrame, batches: DataFrame, keys: list[str],
@@ -48,7 +54,7 @@ def flag_first_inserts(history: DataFrame, batches: DataFrame, keys: list[str],
     execution split the rows of a hot key over several tasks.
     """
     first = batches.groupBy(*keys).agg(F.min(batch_col).alias("_first_batch"))
-    seen = (scope_to_dates(history.select(*keys), batches, keys[0])
+    seen = (scope_to_seconds(history.select(*keys), batches, keys[0])
             .distinct().withColumn("_in_history", F.lit(True)))
     key_state = first.join(seen, keys, "left").withColumn("_key_hash", F.xxhash64(*keys))
     flagged = batches.withColumn("_key_hash", F.xxhash64(*keys)).join(key_state, [*keys, "_key_hash"], "inner")

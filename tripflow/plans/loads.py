@@ -25,7 +25,7 @@ from tripflow.functions import metrics as M
 
 from tripflow.operators.cleaning import drop_incomplete
 from tripflow.operators.layers import gold_trips, silver_trips
-from tripflow.operators.merge import scope_to_dates, unmatched_rows
+from tripflow.operators.merge import scope_to_seconds, unmatched_rows
 from tripflow.schemas import MERGE_KEY, fit_columns, validate_trip_schema
 from tripflow.sources.tables import TableStore, read_source, unsorted_writes
 
@@ -234,7 +234,7 @@ def merge_bronze(store: TableStore, upload_id: int, without: int | None = None)
     if without is not None:
         bronze = bronze.where(F.col(UPLOAD) != without)
     others = bronze.where(F.col(MONTH).isin(staged_months(store)))
-    earlier = scope_to_dates(others.where(F.col(UPLOAD) < upload_id).select(*MERGE_KEY), staged, MERGE_KEY[0])
+    earlier = scope_to_seconds(others.where(F.col(UPLOAD) < upload_id).select(*MERGE_KEY), staged, MERGE_KEY[0])
     new = unmatched_rows(staged, earlier, MERGE_KEY)
     later = others.where(F.col(UPLOAD) > upload_id)
     overtaken = later.join(staged.select(*MERGE_KEY).distinct(), MERGE_KEY, "left_semi")
