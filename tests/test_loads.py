@@ -51,6 +51,18 @@ def test_merge_reads_only_history_of_the_same_seconds(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
+def test_bronze_files_hold_one_month_in_time_order(spark, sf0001, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    loads.load_bronze(read_source(spark, sf0001, "trips"), store)
+    rows = store.read("bronze", "trips").select(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("at"),
+                                                "_month", "lpep_pickup_datetime")
+    files = {}
+    for r in rows.orderBy("at").collect():
+        assert f"{r.lpep_pickup_datetime:%Y-%m}" == str(r._month)[:7]
+        files.setdefault(r.file, []).append(r.lpep_pickup_datetime)
+    assert all(times == sorted(times) for times in files.values())
+
+
 def test_lookup_rejects_null_and_repeated_ids(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
     bad = spark.createDataFrame([(1, "A", "z", "s"), (1, "B", "y", "s")], "LocationID bigint, Borough string, Zone string, service_zone string")

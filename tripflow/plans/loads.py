@@ -76,12 +76,13 @@ def _write_part(store: TableStore, df: DataFrame, layer: str, name: str, upload_
         parts.append(MONTH)
         df = df.withColumn(MONTH, M.month_of(F.col(ts)))
         if not gathered:
-            df = df.hint("rebalance", F.col(MONTH)).sortWithinPartitions(MONTH, ts)
+            # Sorted by time, rows are in the order of their months too.
+            df = df.hint("rebalance", F.col(MONTH)).sortWithinPartitions(ts)
     if upload_id == FIRST_LOAD:
         df, parts = df.withColumn(UPLOAD, F.lit(upload_id)), [UPLOAD, *parts]
     else:
         path = f"{path}/{UPLOAD}={upload_id}"
-    with unsorted_writes(df.sparkSession) if gathered else nullcontext():
+    with unsorted_writes(df.sparkSession) if ts else nullcontext():
         df.write.format(store.fmt).mode("overwrite").partitionBy(*parts).save(path)
 
 
