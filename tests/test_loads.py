@@ -1,13 +1,16 @@
 """Insert-only merge semantics, replay and restart of the layered loads."""
 
 import datetime as dt
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tripflow.operators.cleaning import drop_incomplete
 from tripflow.operators.layers import gold_trips, silver_trips
-from tripflow.operators.merge import flag_first_inserts, scope_to_seconds
+from tripflow.operators import merge
+from tripflow.operators.merge import flag_first_inserts, insertable_rows, scope_to_seconds, unmatched_rows
 from tripflow.operators.quality import unmatched_upload_rows
 from tripflow.plans import loads
 from tripflow.schemas import MERGE_KEY, SchemaError
@@ -51,6 +54,34 @@ def test_merge_reads_only_history_of_the_same_seconds(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
+def test_only_staged_rows_in_seconds_with_held_keys_are_joined(spark, monkeypatch):
+    schema = f"v int, {MERGE_KEY[0]} timestamp_ntz, {MERGE_KEY[1]} timestamp_ntz"
+    held = spark.createDataFrame([(0, ts(1), ts(2)), (0, ts(1), ts(2)), (0, None, ts(2))], schema).select(*MERGE_KEY)
+    staged = spark.createDataFrame([(1, ts(1), ts(2)), (2, ts(1), ts(3)), (3, ts(4), ts(5)), (3, ts(4), ts(5)),
+                                    (4, ts(5), ts(6)), (5, None, ts(2))], schema)
+    joined = []
+
+    def watched(source, *rest):
+        joined.extend(r.v for r in source.collect())
+        return unmatched_rows(source, *rest)
+
+    want = multiset(unmatched_rows(staged, held, MERGE_KEY), staged.columns)
+    monkeypatch.setattr(merge, "unmatched_rows", watched)
+    found = insertable_rows(staged, held, MERGE_KEY)
+    assert found.columns == staged.columns and sorted(joined) == [1, 2]
+    assert sorted(r.v for r in found.collect()) == [2, 3, 3, 4, 5] and multiset(found) == want
+
+
+def test_stored_trips_are_compressed_well(spark, sf0001, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    lookup = loads.load_zone_lookup(read_source(spark, sf0001, "zone_lookup"), store)
+    loads.first_load(read_source(spark, sf0001, "trips"), lookup, store)
+    loads.incremental_load(read_source(spark, sf0001, "trip_uploads"), lookup, store, [1])
+    for layer, name in (("bronze", "stage_trips"), ("bronze", "trips"), ("silver", "trips"), ("gold", "trips")):
+        files = list(Path(store.path(layer, name)).rglob("*.parquet"))
+        assert files and {pq.read_metadata(f).row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
 def test_bronze_files_hold_one_month_in_time_order(spark, sf0001, scratch_dir):
     store = TableStore(spark, scratch_dir)
     loads.load_bronze(read_source(spark, sf0001, "trips"), store)

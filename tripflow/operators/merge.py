@@ -24,9 +24,11 @@ def unmatched_rows(source: DataFrame, target_keys: DataFrame, keys: list[str]) -
     return source.join(target_keys.select(*keys).distinct(), keys, "left_anti")
 
 
-def scope_to_seconds(history: DataFrame, batches: DataFrame, ts_col: str) -> DataFrame:
+def scope_to_seconds(history: DataFrame, batches: DataFrame, ts_col: str, inside: bool = True) -> DataFrame:
     """History rows in those seconds of the calendar in which ``batches[ts_col]`` has rows.
 
+    With ``inside`` false, all other history rows instead, also those without a time.
+
     Exact for merges whose key contains ``ts_col``: a history row in another
     second cannot match.  The seconds are kept as one number of 60 bits for each minute,
     so a month of batches takes about 1 MB however many rows it has.  They are sent to
@@ -40,7 +42,18 @@ def scope_to_seconds(history: DataFrame, batches: DataFrame, ts_col: str) -> Dat
     seconds = batches.groupBy(minute(F.col(ts_col)).alias("_minute")).agg(F.bit_or(bit).alias("_seconds"))
     ts = F.col(ts_col)
     return history.join(F.broadcast(seconds), (minute(ts) == F.col("_minute"))
-                        & (F.getbit("_seconds", F.second(ts)) == 1), "left_semi")
+                        & (F.getbit("_seconds", F.second(ts)) == 1), "left_semi" if inside else "left_anti")
+
+
+def insertable_rows(staged: DataFrame, held: DataFrame, keys: list[str]) -> DataFrame:
+    """Staged rows whose key is not ``held``; the same rows as ``unmatched_rows`` gives.
+
+    Most of an upload is newer than all history.  Only staged rows in seconds with held keys are
+    joined by key; the others go in as they are read, so a join too large for a broadcast does
+    not shuffle the whole upload.  ``held`` is read several times and is best a stored table.
+    """
+    return scope_to_seconds(staged, held, keys[0], inside=False).unionByName(
+        unmatched_rows(scope_to_seconds(staged, held, keys[0]), held, keys))
 
 
 def flag_first_inserts(history: DataFrame, batches: DataFrame, keys: list[str],

@@ -25,7 +25,7 @@ from tripflow.functions import metrics as M
 
 from tripflow.operators.cleaning import drop_incomplete
 from tripflow.operators.layers import gold_trips, silver_trips
-from tripflow.operators.merge import scope_to_seconds, unmatched_rows
+from tripflow.operators.merge import insertable_rows, scope_to_seconds, unmatched_rows
 from tripflow.schemas import MERGE_KEY, fit_columns, validate_trip_schema
 from tripflow.sources.tables import TableStore, read_source, unsorted_writes
 
@@ -34,6 +34,8 @@ FIRST_LOAD = 0
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 TRIPS, STAGE, HOURLY, LOOKUP = "trips", "stage_trips", "hourly_revenue", "zone_lookup"
 HOURLY_STATE = "hourly_revenue_by_upload"
+# Keys of earlier trips in the seconds in which the staged upload has pickups.
+HELD = "held_keys"
 # Parts that a merge has settled but not yet put in place, and which uploads they belong to.
 SETTLED, UNFINISHED = "settled_parts", "unfinished_parts"
 # Every column list that bronze has had since uploads brought new columns.
@@ -83,7 +85,7 @@ def _write_part(store: TableStore, df: DataFrame, layer: str, name: str, upload_
     else:
         path = f"{path}/{UPLOAD}={upload_id}"
     with unsorted_writes(df.sparkSession) if ts else nullcontext():
-        df.write.format(store.fmt).mode("overwrite").partitionBy(*parts).save(path)
+        store.writer(df).mode("overwrite").partitionBy(*parts).save(path)
 
 
 def part_versions(store: TableStore, layer: str, name: str) -> dict[int, str]:
@@ -236,10 +238,12 @@ def merge_bronze(store: TableStore, upload_id: int, without: int | None = None)
         bronze = bronze.where(F.col(UPLOAD) != without)
     others = bronze.where(F.col(MONTH).isin(staged_months(store)))
     earlier = scope_to_seconds(others.where(F.col(UPLOAD) < upload_id).select(*MERGE_KEY), staged, MERGE_KEY[0])
-    new = unmatched_rows(staged, earlier, MERGE_KEY)
-    later = others.where(F.col(UPLOAD) > upload_id)
-    overtaken = later.join(staged.select(*MERGE_KEY).distinct(), MERGE_KEY, "left_semi")
-    overtaken = [row[0] for row in overtaken.select(UPLOAD).distinct().collect()]
+    new = insertable_rows(staged, store.overwrite(earlier.distinct(), BRONZE, HELD), MERGE_KEY)
+    overtaken = []
+    if any(part > upload_id for part in part_versions(store, BRONZE, TRIPS)):
+        later = scope_to_seconds(others.where(F.col(UPLOAD) > upload_id), staged, MERGE_KEY[0])
+        matched = later.join(staged.select(*MERGE_KEY).distinct(), MERGE_KEY, "left_semi")
+        overtaken = [row[0] for row in matched.select(UPLOAD).distinct().collect()]
     if not overtaken:
         _write_part(store, new, BRONZE, TRIPS, upload_id, uuid.uuid4().hex, "lpep_pickup_datetime")
         return

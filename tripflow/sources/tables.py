@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
@@ -100,6 +100,10 @@ class TableStore:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path(layer, name))
 
+    def writer(self, df: DataFrame) -> DataFrameWriter:
+        """Writes files that take less room than with Spark's default compression."""
+        return df.write.format(self.fmt).option("compression", "zstd")
+
     def exists(self, layer: str, name: str) -> bool:
         try:
             self.read(layer, name).schema
@@ -110,7 +114,7 @@ class TableStore:
     def overwrite(self, df: DataFrame, layer: str, name: str,
                   partition_by: list[str] | None = None) -> DataFrame:
         """Create the table or replace all its rows; returns the stored table."""
-        writer = df.write.format(self.fmt).mode("overwrite")
+        writer = self.writer(df).mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(layer, name))
@@ -118,7 +122,7 @@ class TableStore:
 
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Append rows; returns the stored table."""
-        df.write.format(self.fmt).mode("append").save(self.path(layer, name))
+        self.writer(df).mode("append").save(self.path(layer, name))
         return self.read(layer, name)
 
     def publish_view(self, layer: str, name: str) -> DataFrame:

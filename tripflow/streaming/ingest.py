@@ -37,7 +37,7 @@ def upload_stream(spark: SparkSession, path: str, schema,
 def land_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Write one micro-batch's cleaned rows under its upload ids; idempotent per batch id."""
     cleaned = drop_incomplete(batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
-    (cleaned.write.format(store.fmt).mode("overwrite")
+    (store.writer(cleaned).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("upload_id", "batch").save(store.path(*LANDING)))
 
